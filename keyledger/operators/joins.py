@@ -67,14 +67,23 @@ def cogroup(
     counted per (key, side, value) before the single shuffle, so a popular key costs
     one row per distinct value rather than one per input row.
     """
-    tagged = left.select(key, F.lit(0).alias("_side"), F.col(left_value).alias("_v")).unionByName(
-        right.select(key, F.lit(1).alias("_side"), F.col(right_value).alias("_v"))
+    left_type = left.schema[left_value].dataType
+    right_type = right.schema[right_value].dataType
+    tagged = left.select(
+        key, F.lit(0).alias("_side"), F.col(left_value).alias("_lv"), F.lit(None).cast(right_type).alias("_rv")
+    ).unionByName(
+        right.select(
+            key, F.lit(1).alias("_side"), F.lit(None).cast(left_type).alias("_lv"), F.col(right_value).alias("_rv")
+        )
     )
-    counted = tagged.groupBy(key, "_side", "_v").agg(F.count(F.lit(1)).alias("n"))
-    pair = F.struct(F.col("_v").alias("v"), F.col("n"))
+    counted = tagged.groupBy(key, "_side", "_lv", "_rv").agg(F.count(F.lit(1)).alias("n"))
     grouped = counted.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 0, pair))).alias("_l"),
-        F.sort_array(F.collect_list(F.when(F.col("_side") == 1, pair))).alias("_r"),
+        F.sort_array(
+            F.collect_list(F.when(F.col("_side") == 0, F.struct(F.col("_lv").alias("v"), F.col("n"))))
+        ).alias("_l"),
+        F.sort_array(
+            F.collect_list(F.when(F.col("_side") == 1, F.struct(F.col("_rv").alias("v"), F.col("n"))))
+        ).alias("_r"),
     )
     return grouped.select(
         key,
