@@ -28,8 +28,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+_REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def literal_regex(sep: str) -> str:
-    """A Java regular expression that matches ``sep`` literally."""
+    """A Java regular expression that matches ``sep`` literally.
+
+    A single character is written as itself, or escaped with one backslash when it is a
+    regex metacharacter: both forms take the JVM's split fast path, which does not
+    compile a pattern for every line.
+    """
+    if len(sep) == 1:
+        return "\\" + sep if sep in _REGEX_META else sep
     if "\\E" not in sep:
         return "\\Q" + sep + "\\E"
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)

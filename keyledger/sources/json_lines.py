@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.json_members import json_int_member, json_object, json_string_member
+from keyledger.sources.text_records import observed
 
 log = logging.getLogger(__name__)
 
@@ -33,4 +34,4 @@ def parse_json_lines(lines: DataFrame, members: dict[str, str], column: str = "l
         else:
             raise ValueError(f"unknown member kind {kind!r}; expected one of {KINDS}")
     reason = F.when(F.col("_doc").isNull(), F.lit("malformed"))
-    return docs.select("line", *typed, reason.alias("reason"))
+    return observed(docs.select("line", *typed, reason.alias("reason")), "json_lines")

@@ -8,6 +8,8 @@ no line is silently lost: accepted plus quarantined lines equal the input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ from keyledger.sources.sinks import write_quarantine
 VISIT_FIELDS = ("day", "visitor", "url", "amount")
 
 
+def observed(parsed: DataFrame, label: str) -> DataFrame:
+    """Attach data-quality metrics (lines read, lines rejected) to a parsed DataFrame.
+
+    The metrics node also marks the end of parsing for the optimizer: a later filter
+    on ``reason`` stays above it instead of being pushed into the parse, where it would
+    re-evaluate the split and number parsing once per reference to a field.
+    """
+    return parsed.observe(
+        f"{label}_{uuid.uuid4().hex[:12]}",
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.col("reason")).alias("rejected"),
+    )
+
+
 def parse_visit_lines(lines: DataFrame) -> DataFrame:
     """Shop access-log lines ``day,visitor,url,amount`` as typed columns plus ``reason``.
 
@@ -41,7 +57,7 @@ def parse_visit_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("visitor").isNull(), "visitor")
         .when(F.col("amount").isNull(), "amount")
     )
-    return typed.select("line", *VISIT_FIELDS, reason.alias("reason"))
+    return observed(typed.select("line", *VISIT_FIELDS, reason.alias("reason")), "visit_lines")
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
@@ -56,7 +72,7 @@ def parse_score_lines(lines: DataFrame) -> DataFrame:
         F.get("f", 0).alias("name"),
         parse_int32(F.get("f", 1), trim=False).alias("score"),
     )
-    return typed.withColumn("reason", F.when(F.col("score").isNull(), "score"))
+    return observed(typed.withColumn("reason", F.when(F.col("score").isNull(), "score")), "score_lines")
 
 
 def parse_int_pairs(lines: DataFrame) -> DataFrame:
@@ -72,7 +88,7 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
         parse_int32(F.get("f", 1)).alias("second"),
     )
     reason = F.when(F.col("first").isNull() | F.col("second").isNull(), "not two integers")
-    return typed.withColumn("reason", reason)
+    return observed(typed.withColumn("reason", reason), "pair_lines")
 
 
 def tokens(lines: DataFrame, sep: str = "\t", with_position: bool = False) -> DataFrame:
