@@ -17,9 +17,9 @@ from keyledger.operators.joins import join_on
 from keyledger.plans.people import BOUND
 from keyledger.session import run_dir
 from keyledger.sources.json_lines import parse_json_lines
-from keyledger.sources.sinks import read_quarantine, write_json_lines
+from keyledger.sources.sinks import write_json_lines
 from keyledger.sources.tables import read_lines
-from keyledger.sources.text_records import accept
+from keyledger.sources.text_records import accept, quarantine
 from keyledger.sources.warehouse import create_delimited_table, load_lines, save_table
 
 log = logging.getLogger(__name__)
@@ -27,16 +27,16 @@ log = logging.getLogger(__name__)
 
 def json_records(
     spark: SparkSession, data_dir: str, table: str, members: dict[str, str], job: str,
-    quarantine_path: str | None = None,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Typed members of the JSON lines of ``table``; malformed lines are quarantined."""
     parsed = parse_json_lines(read_lines(spark, data_dir, table), members)
-    return accept(spark, parsed, f"{job}/{table}", quarantine_path)
+    return accept(spark, parsed, f"{job}/{table}", work_path)
 
 
-def read_score_json(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def read_score_json(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """(name, score) of every JSON score line; score null unless a JSON integer."""
-    return json_records(spark, data_dir, "score_json", {"name": "string", "score": "int64"}, "read_score_json", quarantine_path)
+    return json_records(spark, data_dir, "score_json", {"name": "string", "score": "int64"}, "read_score_json", work_path)
 
 
 def _json_sql(table: str, member: str, bits: int) -> str:
@@ -53,11 +53,11 @@ FROM {table} WHERE json_valid(line) AND json_type(line) = 'OBJECT')"""
 READ_SCORE_JSON_SQL = f"SELECT name, score FROM {_json_sql('score_json', 'score', 64)}"
 
 
-def parse_age_json(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def parse_age_json(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """(name, age) of every JSON age document; logs how many documents were malformed."""
-    path = quarantine_path or run_dir(spark, "quarantine/parse_age_json")
+    path = work_path or run_dir(spark, "parsed/parse_age_json")
     rows = json_records(spark, data_dir, "age_json", {"name": "string", "age": "int64"}, "parse_age_json", path)
-    log.warning("parse_age_json: %d malformed documents quarantined in %s", read_quarantine(spark, path).count(), path)
+    log.warning("parse_age_json: %d malformed documents quarantined in %s", quarantine(spark, path).count(), path)
     return rows
 
 

@@ -22,7 +22,7 @@ PARSE_PAIR_INTS_SQL = f"""SELECT line, {int32_sql('f[1]')} AS first, {int32_sql(
 FROM {_PAIR_FIELDS}"""
 
 
-def secondary_sort(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def secondary_sort(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Valid pair lines ordered by first, then second, both descending, in numeric order.
 
     Lines without two integers are quarantined.  The global sort range-partitions the
@@ -30,7 +30,7 @@ def secondary_sort(spark: SparkSession, data_dir: str, quarantine_path: str | No
     value, spread over several sort tasks.
     """
     parsed = parse_int_pairs(read_lines(spark, data_dir, "pair_lines"))
-    valid = accept(spark, parsed, "secondary_sort", quarantine_path, keep_line=True)
+    valid = accept(spark, parsed, "secondary_sort", work_path, keep_line=True)
     ordered = sort_spread(valid, [F.col("first").desc(), F.col("second").desc()])
     return ordered.select("first", "second", "line")
 

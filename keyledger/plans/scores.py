@@ -21,10 +21,10 @@ from keyledger.sources.text_records import accept, parse_score_lines
 TOP_N = 5
 
 
-def named_scores(spark: SparkSession, data_dir: str, job: str, quarantine_path: str | None = None) -> DataFrame:
+def named_scores(spark: SparkSession, data_dir: str, job: str, work_path: str | None = None) -> DataFrame:
     """Valid (name, score) rows of the score lines; invalid lines are quarantined."""
     parsed = parse_score_lines(read_lines(spark, data_dir, "group_score_lines"))
-    return accept(spark, parsed, job, quarantine_path)
+    return accept(spark, parsed, job, work_path)
 
 
 def leaderboard(scores: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -34,9 +34,9 @@ def leaderboard(scores: DataFrame, n: int = TOP_N) -> DataFrame:
     return grouped.orderBy("name")
 
 
-def group_leaderboard(spark: SparkSession, data_dir: str, n: int = TOP_N, quarantine_path: str | None = None) -> DataFrame:
+def group_leaderboard(spark: SparkSession, data_dir: str, n: int = TOP_N, work_path: str | None = None) -> DataFrame:
     """The ``n`` highest scores of every name, names ascending."""
-    return leaderboard(named_scores(spark, data_dir, "group_leaderboard", quarantine_path), n)
+    return leaderboard(named_scores(spark, data_dir, "group_leaderboard", work_path), n)
 
 
 GROUP_LEADERBOARD_SQL = f"""WITH {NAMED_SCORES}
@@ -50,18 +50,18 @@ def largest_five(values: np.ndarray) -> list[int]:
     return [int(x) for x in np.sort(np.asarray(values, dtype="int64"))[::-1][:TOP_N]]
 
 
-def udf_group_top_n(spark: SparkSession, data_dir: str, fn=largest_five, quarantine_path: str | None = None) -> DataFrame:
+def udf_group_top_n(spark: SparkSession, data_dir: str, fn=largest_five, work_path: str | None = None) -> DataFrame:
     """Per name, the user function applied to all its scores (combinable, so reduced per task first)."""
-    scores = named_scores(spark, data_dir, "udf_group_top_n", quarantine_path)
+    scores = named_scores(spark, data_dir, "udf_group_top_n", work_path)
     return apply_grouped(scores, "name", "score", fn, "int", "top", combinable=True)
 
 
 UDF_GROUP_TOP_N_SQL = GROUP_LEADERBOARD_SQL
 
 
-def score_stats_per_name(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def score_stats_per_name(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per name: row count, minimum, maximum, exact 64-bit total and mean score."""
-    scores = named_scores(spark, data_dir, "score_stats_per_name", quarantine_path)
+    scores = named_scores(spark, data_dir, "score_stats_per_name", work_path)
     stats = scores.groupBy("name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("score").alias("min_score"),

@@ -24,10 +24,10 @@ from keyledger.sources.text_records import accept, parse_visit_lines
 DATE_PATTERN = "yyyy-M-d"  # a year-month-day date, zero padding optional
 
 
-def visits(spark: SparkSession, data_dir: str, job: str, quarantine_path: str | None = None) -> DataFrame:
+def visits(spark: SparkSession, data_dir: str, job: str, work_path: str | None = None) -> DataFrame:
     """Accepted access-log records (day, visitor, url, amount); rejects are quarantined."""
     parsed = parse_visit_lines(read_lines(spark, data_dir, "visit_log"))
-    return accept(spark, parsed, job, quarantine_path)
+    return accept(spark, parsed, job, work_path)
 
 
 def with_date(df: DataFrame) -> DataFrame:
@@ -35,17 +35,17 @@ def with_date(df: DataFrame) -> DataFrame:
     return df.withColumn("date", F.try_to_date("day", DATE_PATTERN))
 
 
-def parse_visit_log(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def parse_visit_log(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Typed rows of every valid access-log line; invalid lines go to the quarantine."""
-    return visits(spark, data_dir, "parse_visit_log", quarantine_path)
+    return visits(spark, data_dir, "parse_visit_log", work_path)
 
 
 PARSE_VISIT_LOG_SQL = f"WITH {VISITS_PARSED} SELECT day, visitor, url, amount FROM visits"
 
 
-def daily_metrics(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def daily_metrics(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Distinct visitors and total sales per day as written."""
-    return daily_totals(visits(spark, data_dir, "daily_metrics", quarantine_path))
+    return daily_totals(visits(spark, data_dir, "daily_metrics", work_path))
 
 
 def daily_totals(valid: DataFrame) -> DataFrame:
@@ -61,14 +61,14 @@ FROM visits GROUP BY day"""
 
 
 def approx_daily_visitors(
-    spark: SparkSession, data_dir: str, quarantine_path: str | None = None, rsd: float = 0.01
+    spark: SparkSession, data_dir: str, work_path: str | None = None, rsd: float = 0.01
 ) -> DataFrame:
     """Estimated distinct visitors per day (HyperLogLog++, relative error ``rsd``).
 
     Each task keeps a fixed-size sketch per day, so memory does not grow with the
     number of visitors.
     """
-    valid = visits(spark, data_dir, "approx_daily_visitors", quarantine_path)
+    valid = visits(spark, data_dir, "approx_daily_visitors", work_path)
     return valid.groupBy("day").agg(
         F.approx_count_distinct("visitor", rsd).cast("double").alias("visitors_est")
     )
@@ -80,9 +80,9 @@ def host_of(url: str) -> F.Column:
     return F.when(F.instr(u, "//") > 0, F.lower(F.regexp_extract(u, r"//([^/?]*)", 1)))
 
 
-def daily_metrics_per_shop(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def daily_metrics_per_shop(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Visits, distinct visitors and sales per day and shop host."""
-    valid = visits(spark, data_dir, "daily_metrics_per_shop", quarantine_path)
+    valid = visits(spark, data_dir, "daily_metrics_per_shop", work_path)
     return valid.withColumn("host", host_of("url")).groupBy("day", "host").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("visitor").alias("visitors"),
@@ -96,9 +96,9 @@ SELECT day, CASE WHEN strpos(url, '//') > 0 THEN lower(regexp_extract(url, '//([
 FROM visits GROUP BY 1, 2"""
 
 
-def daily_new_visitors(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def daily_new_visitors(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Number of visitors whose earliest calendar date over the whole log is each day."""
-    dated = with_date(visits(spark, data_dir, "daily_new_visitors", quarantine_path))
+    dated = with_date(visits(spark, data_dir, "daily_new_visitors", work_path))
     first = dated.where(F.col("date").isNotNull()).groupBy("visitor").agg(F.min("date").alias("day"))
     return first.groupBy("day").agg(F.count(F.lit(1)).alias("new_visitors"))
 
@@ -109,9 +109,9 @@ SELECT day, count(*) AS new_visitors FROM (
 GROUP BY day"""
 
 
-def monthly_metrics(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def monthly_metrics(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Visits, distinct visitors and sales per calendar month (yyyy-MM)."""
-    dated = with_date(visits(spark, data_dir, "monthly_metrics", quarantine_path))
+    dated = with_date(visits(spark, data_dir, "monthly_metrics", work_path))
     return (
         dated.where(F.col("date").isNotNull())
         .withColumn("month", F.date_format("date", "yyyy-MM"))
@@ -130,9 +130,9 @@ SELECT strftime(date, '%Y-%m') AS month, count(*) AS visits, count(DISTINCT visi
 FROM dated_visits WHERE date IS NOT NULL GROUP BY 1"""
 
 
-def visitor_summary(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def visitor_summary(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per visitor: visits, distinct active dates, sales, first and last date."""
-    dated = with_date(visits(spark, data_dir, "visitor_summary", quarantine_path))
+    dated = with_date(visits(spark, data_dir, "visitor_summary", work_path))
     return dated.groupBy("visitor").agg(
         F.count(F.lit(1)).alias("visits"),
         F.count_distinct("date").alias("active_days"),
@@ -149,10 +149,10 @@ FROM dated_visits GROUP BY visitor"""
 
 
 def top_visitors_per_day(
-    spark: SparkSession, data_dir: str, n: int = 3, quarantine_path: str | None = None
+    spark: SparkSession, data_dir: str, n: int = 3, work_path: str | None = None
 ) -> DataFrame:
     """The ``n`` visitors with the highest sales on each day; ties by visitor ascending."""
-    valid = visits(spark, data_dir, "top_visitors_per_day", quarantine_path)
+    valid = visits(spark, data_dir, "top_visitors_per_day", work_path)
     per_visitor = valid.groupBy("day", "visitor").agg(F.sum(F.col("amount").cast("long")).alias("sales"))
     ranked = top_n_per_group(per_visitor, ["day"], [F.col("sales").desc(), F.col("visitor").asc()], n)
     return ranked.select("day", "rank", "visitor", "sales")
@@ -165,9 +165,9 @@ SELECT day, CAST(rank AS INTEGER) AS rank, visitor, sales FROM (
 WHERE rank <= 3"""
 
 
-def top_urls(spark: SparkSession, data_dir: str, k: int = 10, quarantine_path: str | None = None) -> DataFrame:
+def top_urls(spark: SparkSession, data_dir: str, k: int = 10, work_path: str | None = None) -> DataFrame:
     """The ``k`` most visited URLs; ties by URL ascending."""
-    valid = visits(spark, data_dir, "top_urls", quarantine_path)
+    valid = visits(spark, data_dir, "top_urls", work_path)
     counts = valid.groupBy("url").agg(F.count(F.lit(1)).alias("visits"))
     return top_k(counts, [F.col("visits").desc(), F.col("url").asc()], k).select("rank", "url", "visits")
 

@@ -1,13 +1,10 @@
-"""Writers: JSON lines, quarantine folders, previews and per-slice exports."""
+"""Writers: JSON lines, previews and per-slice exports."""
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-log = logging.getLogger(__name__)
+from pyspark.sql import DataFrame, Row
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -19,19 +16,6 @@ def write_json_lines(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").json(path)
 
 
-def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Write rejected input rows (their original text and the reason) to ``path``.
-
-    The folder is new for every run, so a re-run never mixes with an earlier one.
-    """
-    rejected.write.mode("errorifexists").parquet(path)
-    log.info("quarantine written to %s", path)
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
     """At most ``n`` rows of ``df`` for display; Spark stops reading once it has them."""
     return df.limit(n)

@@ -1,9 +1,10 @@
 """Typed records from raw text lines, with a quarantine for lines that do not parse.
 
 Each parser adds a ``reason`` column: null for a line that parses, otherwise a short
-word naming the first rule it breaks.  ``accept`` writes the rejected lines to a
-quarantine folder (their original text and reason) and returns the accepted records, so
-no line is silently lost: accepted plus quarantined lines equal the input.
+word naming the first rule it breaks.  ``accept`` writes the parse once, split into
+accepted records and quarantined lines (their original text and reason), and returns
+the accepted records, so no line is silently lost: accepted plus quarantined lines
+equal the input.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from keyledger.functions.text import parse_int32, split_fields
 from keyledger.session import run_dir
-from keyledger.sources.sinks import write_quarantine
 
 VISIT_FIELDS = ("day", "visitor", "url", "amount")
 
@@ -107,20 +107,37 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("reason", "line")
 
 
+STATUS = "status"
+
+
 def accept(
     spark: SparkSession,
     parsed: DataFrame,
     job: str,
-    quarantine_path: str | None = None,
+    work_path: str | None = None,
     keep_line: bool = False,
 ) -> DataFrame:
-    """Quarantine the rejected lines of ``parsed`` and return its accepted records.
-
-    The quarantine is written at once (one pass over the input that keeps only the bad
-    lines); the accepted records stay lazy.  ``quarantine_path`` defaults to a new
-    folder for this run below the shared checkpoint folder.
+    """Write ``parsed`` once, split into accepted and rejected rows, and return the accepted.
+
+    The input is parsed in a single pass into a table partitioned by ``status``; the
+    rejected lines (their text and reason) form the quarantine at
+    ``<work_path>/status=rejected`` and the accepted records are read back from
+    ``status=accepted``, so later steps start from the written table instead of the
+    raw text (lineage is cut there).  The original text of accepted lines is kept only
+    with ``keep_line``.  ``work_path`` defaults to a new folder for this run below the
+    shared checkpoint folder.
     """
-    path = quarantine_path or run_dir(spark, f"quarantine/{job}")
-    write_quarantine(rejected(parsed), path)
-    good = parsed.where(F.col("reason").isNull()).drop("reason")
+    root = work_path or run_dir(spark, f"parsed/{job}")
+    keep = F.lit(True) if keep_line else F.col("reason").isNotNull()
+    table = parsed.withColumn("line", F.when(keep, F.col("line"))).withColumn(
+        STATUS, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    )
+    table.write.mode("errorifexists").partitionBy(STATUS).parquet(root)
+    stored = spark.read.schema(table.schema).parquet(root)
+    good = stored.where(F.col(STATUS) == "accepted").drop(STATUS, "reason")
     return good if keep_line else good.drop("line")
+
+
+def quarantine(spark: SparkSession, work_path: str) -> DataFrame:
+    """The rejected lines (text and reason) of a parse written by ``accept``."""
+    return spark.read.parquet(work_path).where(F.col(STATUS) == "rejected").select("line", "reason")

@@ -30,9 +30,11 @@ def test_visit_jobs_match_sql_on_odd_rows(spark, name, sql):
 
 def test_quarantine_plus_valid_equals_input(spark, sf_small, scratch_dir):
     q = os.path.join(scratch_dir, "q")
-    valid = visits.parse_visit_log(spark, sf_small, quarantine_path=q)
+    valid = visits.parse_visit_log(spark, sf_small, work_path=q)
     total = spark.read.parquet(f"{sf_small}/visit_log.parquet").count()
-    assert valid.count() + spark.read.parquet(q).count() == total
+    from keyledger.sources.text_records import quarantine
+
+    assert valid.count() + quarantine(spark, q).count() == total
 
 
 def test_parse_rules_on_made_up_lines(spark, scratch_dir):
