@@ -20,7 +20,7 @@ from keyledger.sources.json_lines import parse_json_lines
 from keyledger.sources.sinks import write_json_lines
 from keyledger.sources.tables import read_lines
 from keyledger.sources.text_records import accept, quarantine
-from keyledger.sources.warehouse import create_delimited_table, load_lines, save_table
+from keyledger.sources.warehouse import create_delimited_table, in_database, load_lines, save_table
 
 log = logging.getLogger(__name__)
 
@@ -109,19 +109,26 @@ def warehouse_enrich(
     people_table: str = "people_table",
     score_table: str = "score_table",
     result_table: str = "high_scorers_with_age",
+    database: str | None = None,
 ) -> DataFrame:
     """Rebuild both delimited tables, join scores above ``bound`` with ages in SQL,
-    replace ``result_table`` with the pairs and read it back."""
-    create_delimited_table(spark, people_table, [("name", "string"), ("age", "int")])
-    load_lines(read_lines(spark, data_dir, "person_tsv"), people_table)
-    create_delimited_table(spark, score_table, [("name", "string"), ("score", "int")])
-    load_lines(read_lines(spark, data_dir, "score_tsv"), score_table)
-    pairs = spark.sql(
-        "SELECT p.name, p.age, s.score FROM IDENTIFIER(:scores) s "
-        "JOIN IDENTIFIER(:people) p ON s.name = p.name WHERE s.score > :bound",
-        args={"scores": score_table, "people": people_table, "bound": bound},
-    )
-    return save_table(pairs, result_table)
+    replace ``result_table`` with the pairs and read it back.
+
+    With ``database`` the tables live in that database (created when missing); the
+    session's current database is restored afterwards.
+    """
+    with in_database(spark, database):
+        create_delimited_table(spark, people_table, [("name", "string"), ("age", "int")])
+        load_lines(read_lines(spark, data_dir, "person_tsv"), people_table)
+        create_delimited_table(spark, score_table, [("name", "string"), ("score", "int")])
+        load_lines(read_lines(spark, data_dir, "score_tsv"), score_table)
+        pairs = spark.sql(
+            "SELECT p.name, p.age, s.score FROM IDENTIFIER(:scores) s "
+            "JOIN IDENTIFIER(:people) p ON s.name = p.name WHERE s.score > :bound",
+            args={"scores": score_table, "people": people_table, "bound": bound},
+        )
+        qualified = f"{spark.catalog.currentDatabase()}.{result_table}"
+        return save_table(pairs, qualified)
 
 
 WAREHOUSE_ENRICH_SQL = f"""SELECT p.name, p.age, s.score FROM {_delimited_sql('score_tsv', 'score')} s

@@ -35,3 +35,10 @@ def parse_json_lines(lines: DataFrame, members: dict[str, str], column: str = "l
             raise ValueError(f"unknown member kind {kind!r}; expected one of {KINDS}")
     reason = F.when(F.col("_doc").isNull(), F.lit("malformed"))
     return observed(docs.select("line", *typed, reason.alias("reason")), "json_lines")
+
+
+def read_json_files(spark, path: str, members: dict[str, str]) -> DataFrame:
+    """JSON-lines files at ``path`` parsed with the same typing and quarantine rules."""
+    from keyledger.sources.tables import read_text_lines
+
+    return parse_json_lines(read_text_lines(spark, path), members)

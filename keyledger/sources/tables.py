@@ -27,6 +27,14 @@ def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name, "line")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Text files at ``path`` (a file, folder or glob) as one row per line, column ``line``.
+
+    Only a line feed ends a line, so a carriage return inside a line stays part of it.
+    """
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
 def _stream_glob(path: str) -> str:
     """A glob that matches exactly ``path``.
 

@@ -13,7 +13,8 @@ which copies the file without parsing it) in a text table ``<name>_lines``, and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -67,3 +68,18 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     """Replace the managed table ``name`` with ``df`` and return the table as stored."""
     df.write.mode("overwrite").saveAsTable(name)
     return df.sparkSession.table(name)
+
+
+@contextmanager
+def in_database(spark: SparkSession, database: str | None) -> Iterator[None]:
+    """Run the enclosed statements with ``database`` as the current database, then restore it."""
+    if database is None:
+        yield
+        return
+    previous = spark.catalog.currentDatabase()
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db)", args={"db": database})
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        yield
+    finally:
+        spark.catalog.setCurrentDatabase(previous)

@@ -126,3 +126,26 @@ def test_udf_group_top_n_reduces_before_shuffle(spark):
     assert got == {"hot": [96, 96, 96, 96, 96], "cold": [5, 5]}
     whole = apply_grouped(df, "name", "score", scores.largest_five, "int", "top", combinable=False).collect()
     assert {r.name: r.top for r in whole} == got
+
+
+def test_warehouse_enrich_in_named_database_restores_current(spark):
+    before = spark.catalog.currentDatabase()
+    got = enrich.warehouse_enrich(spark, ODD(), database="shop_case")
+    assert spark.catalog.currentDatabase() == before
+    assert spark.catalog.tableExists("shop_case.high_scorers_with_age")
+    assert got.count() == spark.table("shop_case.high_scorers_with_age").count()
+
+
+def test_json_files_and_text_files_read_line_by_line(spark, scratch_dir):
+    from keyledger.sources.json_lines import read_json_files
+    from keyledger.sources.tables import read_text_lines
+
+    path = os.path.join(scratch_dir, "docs.json")
+    # Made-up documents: a valid one, a quoted number, a broken line and a carriage return.
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"name":"A","age":3}\n{"name":"B","age":"4"}\n{"name":\n{"name":"C\\r","age":5}\n')
+    rows = {r.line: (r.name, r.age, r.reason) for r in read_json_files(spark, path, {"name": "string", "age": "int64"}).collect()}
+    assert rows['{"name":"A","age":3}'] == ("A", 3, None)
+    assert rows['{"name":"B","age":"4"}'] == ("B", None, None)
+    assert rows['{"name":'][2] == "malformed"
+    assert read_text_lines(spark, path).count() == 4
