@@ -12,7 +12,7 @@ holding a tenth (or a third) of the lines costs one row per task in each shuffle
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.operators.ranking import top_k, top_n_per_group
@@ -208,3 +208,66 @@ WHERE reason IS NOT NULL GROUP BY reason"""
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """A few log lines for display; the scan stops as soon as ``n`` lines are read."""
     return preview(read_lines(spark, data_dir, "visit_log"), n)
+
+
+def daily_refunds(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Per day as written: the number of refund lines (negative amounts) and the cents refunded."""
+    valid = visits(spark, data_dir, "daily_refunds", work_path)
+    return (
+        valid.where(F.col("amount") < 0)
+        .groupBy("day")
+        .agg(F.count(F.lit(1)).alias("refunds"), (-F.sum(F.col("amount").cast("long"))).alias("refunded"))
+    )
+
+
+DAILY_REFUNDS_SQL = f"""WITH {VISITS_PARSED}
+SELECT day, count(*) AS refunds, CAST(-sum(amount) AS BIGINT) AS refunded FROM visits WHERE amount < 0 GROUP BY day"""
+
+
+def daily_returning_visitors(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
+    """Per calendar date: distinct visitors, and how many of them were first seen on an earlier date.
+
+    Lines are reduced to distinct (visitor, date) pairs first, so a visitor with a
+    third of all lines is at most one row per date when its first date is computed.
+    """
+    dated = with_date(visits(spark, data_dir, "daily_returning_visitors", work_path))
+    pairs = dated.where(F.col("date").isNotNull()).select("visitor", "date").distinct()
+    first = pairs.withColumn("first", F.min("date").over(Window.partitionBy("visitor")))
+    return first.groupBy(F.col("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("visitors"),
+        F.count(F.when(F.col("date") > F.col("first"), 1)).alias("returning"),
+    )
+
+
+DAILY_RETURNING_VISITORS_SQL = f"""WITH {VISITS_PARSED},
+pairs AS (SELECT DISTINCT visitor, date FROM dated_visits WHERE date IS NOT NULL),
+firsts AS (SELECT visitor, min(date) AS first FROM pairs GROUP BY visitor)
+SELECT p.date AS day, count(*) AS visitors, count(CASE WHEN p.date > f.first THEN 1 END) AS returning
+FROM pairs p JOIN firsts f USING (visitor) GROUP BY p.date"""
+
+
+def top_hosts_per_month(spark: SparkSession, data_dir: str, n: int = 3, work_path: str | None = None) -> DataFrame:
+    """Per calendar month: the ``n`` shop hosts with the highest sales; ties by host ascending.
+
+    Lines without a host or a date are left out.
+    """
+    dated = with_date(visits(spark, data_dir, "top_hosts_per_month", work_path))
+    per_host = (
+        dated.where(F.col("date").isNotNull())
+        .withColumn("host", host_of("url"))
+        .where(F.col("host").isNotNull())
+        .groupBy(F.date_format("date", "yyyy-MM").alias("month"), "host")
+        .agg(F.sum(F.col("amount").cast("long")).alias("sales"))
+    )
+    ranked = top_n_per_group(per_host, ["month"], [F.col("sales").desc(), F.col("host").asc()], n)
+    return ranked.select("month", "rank", "host", "sales")
+
+
+TOP_HOSTS_PER_MONTH_SQL = f"""WITH {VISITS_PARSED},
+per_host AS (
+  SELECT strftime(date, '%Y-%m') AS month, lower(regexp_extract(url, '//([^/?]*)', 1)) AS host,
+         CAST(sum(amount) AS BIGINT) AS sales
+  FROM dated_visits WHERE date IS NOT NULL AND strpos(url, '//') > 0 GROUP BY 1, 2)
+SELECT month, CAST(rank AS INTEGER) AS rank, host, sales FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY sales DESC, host ASC) AS rank FROM per_host)
+WHERE rank <= 3"""

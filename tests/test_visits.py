@@ -19,6 +19,9 @@ CASES = [
     ("top_urls", visits.TOP_URLS_SQL),
     ("dedup_visit_log", visits.DEDUP_VISIT_LOG_SQL),
     ("bad_line_report", visits.BAD_LINE_REPORT_SQL),
+    ("daily_refunds", visits.DAILY_REFUNDS_SQL),
+    ("daily_returning_visitors", visits.DAILY_RETURNING_VISITORS_SQL),
+    ("top_hosts_per_month", visits.TOP_HOSTS_PER_MONTH_SQL),
 ]
 
 
