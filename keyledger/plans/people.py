@@ -18,6 +18,7 @@ from keyledger.operators.ranking import top_n_per_group
 from keyledger.session import run_dir
 from keyledger.sources.sinks import export_partitions, write_json_lines
 from keyledger.sources.tables import read_table
+from keyledger.sources.warehouse import append_table
 
 BOUND = 90  # scores strictly above this bound count as high
 
@@ -42,7 +43,7 @@ def high_scores(spark: SparkSession, data_dir: str, bound: int = BOUND) -> DataF
 HIGH_SCORES_SQL = "SELECT name, score FROM person_scores WHERE score > 90"
 
 
-def sql_over_views(spark: SparkSession, data_dir: str, bound: int = BOUND, view: str = "person_scores") -> DataFrame:
+def sql_over_views(spark: SparkSession, data_dir: str, bound: int = BOUND, view: str = "person_scores_view") -> DataFrame:
     """High scorers selected in SQL over a temporary view; the bound is a query parameter."""
     scores(spark, data_dir).createOrReplaceTempView(view)
     return spark.sql(
@@ -153,10 +154,7 @@ def append_to_table(df: DataFrame, table: str, staging_path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(staging_path)
     staged = df.sparkSession.read.parquet(staging_path)
-    if df.sparkSession.catalog.tableExists(table):
-        staged.write.insertInto(table)
-    else:
-        staged.write.saveAsTable(table)
+    append_table(staged, table)
     return staged
 
 

@@ -17,6 +17,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
+
+from keyledger.session import run_dir, shared_dir
 
 _DECIMAL_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
 
@@ -39,13 +42,28 @@ def lines_table(name: str) -> str:
 
 
 def create_delimited_table(
-    spark: SparkSession, name: str, columns: Sequence[tuple[str, str]], sep: str = "\t"
+    spark: SparkSession,
+    name: str,
+    columns: Sequence[tuple[str, str]],
+    sep: str = "\t",
+    location: str | None = None,
 ) -> None:
-    """Drop and recreate the delimited table ``name`` with ``columns`` (name, 'string'|'int')."""
+    """Drop and recreate the delimited table ``name`` with ``columns`` (name, 'string'|'int').
+
+    The lines live at ``location`` (by default a new folder of this run below the shared
+    checkpoint folder), so a table recreated in a later session never meets files left
+    by an earlier one, and dropping the table never deletes data.
+    """
     if len(sep) != 1:
         raise ValueError("the separator must be one character")
     drop_delimited_table(spark, name)
-    spark.sql(f"CREATE TABLE {lines_table(name)} (line STRING) USING text OPTIONS (lineSep '\\n')")
+    spark.catalog.createTable(
+        lines_table(name),
+        path=location or run_dir(spark, f"tables/{name}"),
+        source="text",
+        schema=StructType([StructField("line", StringType())]),
+        lineSep="\n",
+    )
     sep_sql = "\\t" if sep == "\t" else sep.replace("'", "\\'")
     fields = ", ".join(f"{_field_sql(i, kind)} AS {col}" for i, (col, kind) in enumerate(columns))
     spark.sql(
@@ -64,10 +82,30 @@ def load_lines(lines: DataFrame, name: str, column: str = "line") -> None:
     lines.select(column).write.insertInto(lines_table(name))
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Replace the managed table ``name`` with ``df`` and return the table as stored."""
-    df.write.mode("overwrite").saveAsTable(name)
-    return df.sparkSession.table(name)
+def save_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with ``df`` and return the table as stored.
+
+    The rows are written to ``location`` (by default a new folder of this run below the
+    shared checkpoint folder) and the table is pointed at it; the previous rows stay
+    where they were, untouched.
+    """
+    spark = df.sparkSession
+    path = location or run_dir(spark, f"tables/{name}")
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
+def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
+    """Append ``df`` to the table ``name``, creating it over ``location`` when it is missing.
+
+    The default location is fixed per table name below the shared checkpoint folder, so
+    a new session finds the rows appended by earlier ones.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(name):
+        path = location or f"{shared_dir(spark)}/keyledger/tables/{name.replace('.', '/')}"
+        spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    df.write.insertInto(name)
 
 
 @contextmanager
