@@ -21,7 +21,7 @@ def _data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="keyledger-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[4,2]")
         .appName("keyledger-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
