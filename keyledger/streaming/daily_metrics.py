@@ -22,22 +22,30 @@ from keyledger.streaming.common import run_until_done, start, write_batch
 
 
 def daily_increments(lines: DataFrame) -> DataFrame:
-    """The tagged rows of a log stream: first (day, visitor) pairs, sales and bad lines."""
+    """The tagged rows of a log stream: first (day, visitor) pairs, then sales and bad lines.
+
+    Two branches read the stream: the deduplicated pairs, and one pass that tags every
+    other line as a sale or a bad line.
+    """
     parsed = parse_visit_lines(lines)
-    valid = parsed.where(F.col("reason").isNull())
-    firsts = valid.select("day", "visitor").dropDuplicates(["day", "visitor"]).select(
-        "day", F.lit("visitor").alias("kind"), F.lit(1).cast("long").alias("v"),
-        F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
-    )
-    sales = valid.select(
-        "day", F.lit("sales").alias("kind"), F.col("amount").cast("long").alias("v"),
-        F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
+    firsts = (
+        parsed.where(F.col("reason").isNull())
+        .select("day", "visitor")
+        .dropDuplicates(["day", "visitor"])
+        .select(
+            "day", F.lit("visitor").alias("kind"), F.lit(1).cast("long").alias("v"),
+            F.lit(None).cast("string").alias("line"), F.lit(None).cast("string").alias("reason"),
+        )
     )
-    bad = parsed.where(F.col("reason").isNotNull()).select(
-        F.lit(None).cast("string").alias("day"), F.lit("bad").alias("kind"), F.lit(0).cast("long").alias("v"),
-        "line", "reason",
+    good = F.col("reason").isNull()
+    rest = parsed.select(
+        F.when(good, F.col("day")).alias("day"),
+        F.when(good, F.lit("sales")).otherwise(F.lit("bad")).alias("kind"),
+        F.when(good, F.col("amount").cast("long")).otherwise(F.lit(0).cast("long")).alias("v"),
+        F.when(~good, F.col("line")).alias("line"),
+        "reason",
     )
-    return firsts.unionByName(sales).unionByName(bad)
+    return firsts.unionByName(rest)
 
 
 def start_daily_metrics(
