@@ -95,7 +95,8 @@ def apply_grouped(
         for batch in batches:
             _apply_to_groups(batch[value], batch[key], fn, state)
         if state:
-            yield pd.DataFrame({key: list(state.keys()), "_partial": list(state.values())})
+            keys = [None if isinstance(k, float) and k != k else k for k in state]
+            yield pd.DataFrame({key: keys, "_partial": list(state.values())})
 
     partials = df.select(key, value).mapInPandas(local, f"{key} {key_type}, _partial {out_type}")
     combined = partials.groupBy(key).agg(F.flatten(F.collect_list("_partial")).alias("_all"))

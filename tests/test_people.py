@@ -55,6 +55,7 @@ def test_warehouse_enrich_twice_gives_same_table(spark):
 def test_delimited_rules_on_made_up_lines(spark):
     from keyledger.sources.warehouse import create_delimited_table, load_lines
 
+    # Made-up delimited lines, one per reading rule.
     lines = ["B\tx", "C", "D\t4\textra", "\\N\t5", '"E"\t6', "G\t 8", "\t7", "", "F\t1.5", "H\t-3.9", "I\t1e3"]
     create_delimited_table(spark, "rules_case", [("name", "string"), ("age", "int")])
     load_lines(spark.createDataFrame([(x,) for x in lines], "line string"), "rules_case")
@@ -89,6 +90,7 @@ def test_names_in_list_edge_cases(spark):
 def test_cogroup_keeps_null_values_and_empty_sides(spark):
     from keyledger.operators.joins import cogroup
 
+    # Made-up pairs with a missing side, a null key and a null value.
     left = spark.createDataFrame([(1, "hadoop"), (2, "hbase"), (3, "spark"), (None, "x"), (5, None)], "id int, name string")
     right = spark.createDataFrame([(1, 100), (1, 90), (2, 90), (2, 800), (3, 70), (3, 80), (4, 60), (4, 70), (None, 1)],
                                   "id int, score int")
@@ -149,3 +151,12 @@ def test_json_files_and_text_files_read_line_by_line(spark, scratch_dir):
     assert rows['{"name":"B","age":"4"}'] == ("B", None, None)
     assert rows['{"name":'][2] == "malformed"
     assert read_text_lines(spark, path).count() == 4
+
+
+def test_grouped_user_function_keeps_a_null_key(spark):
+    from keyledger.operators.udfs import apply_grouped
+
+    # Made-up rows: a null key next to an ordinary one.
+    df = spark.createDataFrame([(None, 3), (None, 9), ("a", 1)], "name string, score int")
+    got = {r.name: r.top for r in apply_grouped(df, "name", "score", scores.largest_five, "int", "top").collect()}
+    assert got == {None: [9, 3], "a": [1]}

@@ -78,6 +78,7 @@ def test_split_matches_jvm_rules(spark):
 
 
 def test_two_level_aggregate_depends_on_buckets_only(spark):
+    # Made-up keyed rows, one slice per bucket as four slices would load them.
     rows = [(1, 3, 0), (1, 2, 1), (1, 4, 2), (2, 1, 3), (2, 4, 3)]
     from keyledger.operators.aggregates import two_level_aggregate
 
