@@ -49,7 +49,10 @@ def split_fields(line: Column | str, sep: str) -> Column:
     """Split ``line`` on the literal ``sep`` and drop trailing empty fields."""
     line = _col(line)
     pattern = literal_regex(sep)
-    trimmed = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
+    if len(sep) == 1:
+        trimmed = F.rtrim(line, F.lit(sep))
+    else:
+        trimmed = F.regexp_replace(line, f"(?:{pattern})+\\z", "")
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(trimmed == "", F.array().cast("array<string>"))

@@ -117,13 +117,14 @@ def accept(
     work_path: str | None = None,
     keep_line: bool = False,
 ) -> DataFrame:
-    """Write ``parsed`` once, split into accepted and rejected rows, and return the accepted.
-
-    The input is parsed in a single pass into a table partitioned by ``status``; the
-    rejected lines (their text and reason) form the quarantine at
-    ``<work_path>/status=rejected`` and the accepted records are read back from
-    ``status=accepted``, so later steps start from the written table instead of the
-    raw text (lineage is cut there).  The original text of accepted lines is kept only
+    """Write ``parsed`` once, marked accepted or rejected, and return the accepted records.
+
+    The input is parsed in a single pass into a table at ``work_path`` with a
+    ``status`` column; its rejected rows (original text and reason) are the quarantine
+    and the accepted records are read back from it, so later steps start from the
+    written table instead of the raw text (lineage is cut there).  ``status`` is a plain
+    column rather than a folder partition, which would make every task sort its rows
+    before writing.  The original text of accepted lines is kept only
     with ``keep_line``.  ``work_path`` defaults to a new folder for this run below the
     shared checkpoint folder.
     """
@@ -132,7 +133,7 @@ def accept(
     table = parsed.withColumn("line", F.when(keep, F.col("line"))).withColumn(
         STATUS, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
-    table.write.mode("errorifexists").partitionBy(STATUS).parquet(root)
+    table.write.mode("errorifexists").parquet(root)
     stored = spark.read.schema(table.schema).parquet(root)
     good = stored.where(F.col(STATUS) == "accepted").drop(STATUS, "reason")
     return good if keep_line else good.drop("line")

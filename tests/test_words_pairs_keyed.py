@@ -148,3 +148,13 @@ def test_approx_token_estimates_within_bounds(spark):
         assert exact[r.word] >= c10 - 0.002 * total - total / 201
     returned = {r.word for r in top}
     assert all(w in returned for w, n in exact.items() if n > c10 + 0.002 * total + total / 201)
+
+
+def test_split_with_a_longer_or_special_separator(spark):
+    from keyledger.functions.text import split_fields
+
+    df = spark.createDataFrame([("a::b::::",), ("::",), ("",), ("x|y||",)], "line string")
+    got = [r.f for r in df.select(split_fields("line", "::").alias("f")).collect()]
+    assert got == [["a", "b"], [], [""], ["x|y||"]]
+    piped = [r.f for r in df.select(split_fields("line", "|").alias("f")).collect()]
+    assert piped == [["a::b::::"], ["::"], [""], ["x", "y"]]
