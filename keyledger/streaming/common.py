@@ -2,12 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id"
 
 
+def stream_session(spark: SparkSession) -> SparkSession:
+    """The session a stateful stream is built in.
+
+    The number of state partitions of a stream is fixed when it first starts, from
+    ``spark.sql.shuffle.partitions``.  On a cluster that setting is used as it is.  In
+    local mode the stream is built in a child session (same SparkContext, own SQL
+    settings) with one state partition per core, since more only adds per-batch
+    overhead there; the caller's session is left unchanged.
+    """
+    if not spark.sparkContext.master.startswith("local"):
+        return spark
+    cores = spark.sparkContext.defaultParallelism
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cores:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(cores))
+    return child
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write ``df`` as the partition ``batch_id=<batch_id>`` of the table at ``root``.
 

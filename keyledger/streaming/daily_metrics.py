@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_visit_lines
-from keyledger.streaming.common import run_until_done, start, write_batch
+from keyledger.streaming.common import run_until_done, start, stream_session, write_batch
 
 
 def daily_increments(lines: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def start_daily_metrics(
         finally:
             batch.unpersist()
 
-    lines = stream_lines(spark, source, max_files_per_trigger)
+    lines = stream_lines(stream_session(spark), source, max_files_per_trigger)
     return start(daily_increments(lines), checkpoint, per_batch, processing_time=processing_time)
 
 

@@ -12,13 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
-from keyledger.streaming.common import run_until_done
+from keyledger.streaming.common import run_until_done, stream_session
 
 
 def start_dedup(
     spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    firsts = stream_lines(spark, source, max_files_per_trigger).dropDuplicates(["line"])
+    firsts = stream_lines(stream_session(spark), source, max_files_per_trigger).dropDuplicates(["line"])
     return (
         firsts.writeStream.format("parquet")
         .option("path", out_path)

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_score_lines
-from keyledger.streaming.common import BATCH, run_until_done, start, write_batch
+from keyledger.streaming.common import BATCH, run_until_done, start, stream_session, write_batch
 
 
 def _merge_top(n: int):
@@ -43,7 +43,7 @@ def start_leaderboard(
     n: int = 5,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    parsed = parse_score_lines(stream_lines(spark, source, max_files_per_trigger))
+    parsed = parse_score_lines(stream_lines(stream_session(spark), source, max_files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).select("name", "score")
     tops = valid.groupBy("name").applyInPandasWithState(
         _merge_top(n),

@@ -15,13 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import tokens
-from keyledger.streaming.common import run_until_done, start, write_batch
+from keyledger.streaming.common import run_until_done, start, stream_session, write_batch
 
 
 def start_word_count(
     spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
 ) -> StreamingQuery:
-    counts = tokens(stream_lines(spark, source, max_files_per_trigger)).groupBy(
+    counts = tokens(stream_lines(stream_session(spark), source, max_files_per_trigger)).groupBy(
         F.col("token").alias("word")
     ).agg(F.count(F.lit(1)).alias("n"))
 
