@@ -91,6 +91,47 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
     return observed(typed.withColumn("reason", reason), "pair_lines")
 
 
+_TEXT_READERS = {
+    "string": lambda f: f,
+    "int": lambda f: parse_int32(f),
+    "bigint": lambda f: F.when(F.trim(f).rlike(r"^[+-]?[0-9]+\z"), F.trim(f).try_cast("bigint")),
+    "double": lambda f: F.when(
+        F.trim(f).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"), F.trim(f).try_cast("double")
+    ),
+    "date": lambda f: F.try_to_date(F.trim(f), "yyyy-M-d"),
+}
+
+
+def parse_delimited(lines: DataFrame, sep: str, schema: str, min_fields: int | None = None) -> DataFrame:
+    """Delimited lines typed by position: columns ``line``, one per schema field, ``reason``.
+
+    ``schema`` is a DDL list such as ``"day string, visitor int, amount bigint"``; field
+    types are string, int, bigint, double and date (year-month-day, padding optional).
+    Fields are split on the literal ``sep`` with trailing empty fields dropped; numbers
+    and dates are read after trimming spaces.  A line with fewer than ``min_fields``
+    fields (default: all of them) is rejected as ``short``; otherwise a line is
+    rejected with the name of its first present field that does not read.  Missing
+    optional fields are null.
+    """
+    columns = [tuple(part.strip().split(None, 1)) for part in schema.split(",")]
+    for name, kind in columns:
+        if kind not in _TEXT_READERS:
+            raise ValueError(f"unsupported field type {kind!r} for {name!r}")
+    required = len(columns) if min_fields is None else min_fields
+    fields = lines.select("line", split_fields("line", sep).alias("f"))
+    typed = fields.select(
+        "line",
+        F.size("f").alias("_n"),
+        *[F.get("f", i).alias(f"_raw_{i}") for i in range(len(columns))],
+        *[_TEXT_READERS[kind](F.get("f", i)).alias(name) for i, (name, kind) in enumerate(columns)],
+    )
+    reason = F.when(F.col("_n") < required, F.lit("short"))
+    for i, (name, _) in enumerate(columns):
+        reason = reason.when(F.col(f"_raw_{i}").isNotNull() & F.col(name).isNull(), F.lit(name))
+    result = typed.select("line", *[name for name, _ in columns], reason.alias("reason"))
+    return observed(result, "delimited_lines")
+
+
 def tokens(lines: DataFrame, sep: str = "\t", with_position: bool = False) -> DataFrame:
     """One row per field of every line (column ``token``; ``pos`` when asked)."""
     parts = split_fields("line", sep)

@@ -74,3 +74,34 @@ def test_preview_is_bounded_and_drawn_from_input(spark, sf_small):
     all_lines = spark.read.parquet(f"{sf_small}/visit_log.parquet").groupBy("line").count()
     got = spark.createDataFrame(rows).groupBy("line").count().withColumnRenamed("count", "c")
     assert got.join(all_lines, "line").where(F.col("c") > F.col("count")).count() == 0
+
+
+def test_generic_delimited_parser_equals_the_log_parser(spark):
+    from keyledger.sources.text_records import accepted, parse_delimited, parse_visit_lines
+
+    lines = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/odd/visit_log.parquet")
+    generic = parse_delimited(lines, ",", "day string, visitor int, url string, amount int")
+    specific = parse_visit_lines(lines)
+
+    def rows(df):
+        return sorted(map(tuple, accepted(df).collect()), key=repr)
+
+    assert rows(generic) == rows(specific)
+
+
+def test_generic_delimited_parser_types_and_reasons(spark):
+    from keyledger.sources.text_records import parse_delimited
+
+    # Made-up semicolon lines covering each type and each rejection.
+    lines = ["a;1;2;2.5;2023-3-7", "b; 7 ;9999999999;1e3;2023-03-07", "c;x;1;1;2023-1-1", "d;1;1;1;2023-2-30",
+             "e;1", "f;2;3;;"]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    got = {r.line: tuple(r)[1:] for r in parse_delimited(df, ";", "k string, i int, b bigint, d double, dt date", 2).collect()}
+    import datetime as dt
+
+    assert got[lines[0]] == ("a", 1, 2, 2.5, dt.date(2023, 3, 7), None)
+    assert got[lines[1]] == ("b", 7, 9999999999, 1000.0, dt.date(2023, 3, 7), None)
+    assert got[lines[2]][-1] == "i"
+    assert got[lines[3]][-1] == "dt"
+    assert got[lines[4]] == ("e", 1, None, None, None, None)
+    assert got[lines[5]] == ("f", 2, 3, None, None, None)
