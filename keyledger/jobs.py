@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "daily_refunds": visits.daily_refunds,
     "top_visitors_per_day": visits.top_visitors_per_day,
     "top_hosts_per_month": visits.top_hosts_per_month,
+    "shop_conversion": visits.shop_conversion,
     "top_urls": visits.top_urls,
     "dedup_visit_log": visits.dedup_visit_log,
     "bad_line_report": visits.bad_line_report,

@@ -22,6 +22,7 @@ CASES = [
     ("daily_refunds", visits.DAILY_REFUNDS_SQL),
     ("daily_returning_visitors", visits.DAILY_RETURNING_VISITORS_SQL),
     ("top_hosts_per_month", visits.TOP_HOSTS_PER_MONTH_SQL),
+    ("shop_conversion", visits.SHOP_CONVERSION_SQL),
 ]
 
 
@@ -105,3 +106,20 @@ def test_generic_delimited_parser_types_and_reasons(spark):
     assert got[lines[3]][-1] == "dt"
     assert got[lines[4]] == ("e", 1, None, None, None, None)
     assert got[lines[5]] == ("f", 2, 3, None, None, None)
+
+
+def test_one_parse_feeds_every_metric(spark, scratch_dir):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    records = visits.parse_visit_log(spark, odd, work_path=os.path.join(scratch_dir, "parsed"))
+    pairs = [
+        (visits.daily_totals, visits.daily_metrics),
+        (visits.per_shop_of, visits.daily_metrics_per_shop),
+        (visits.monthly_of, visits.monthly_metrics),
+        (visits.visitor_summary_of, visits.visitor_summary),
+        (visits.top_urls_of, visits.top_urls),
+        (visits.conversion_of, visits.shop_conversion),
+    ]
+    for metric, job in pairs:
+        assert sorted(map(tuple, metric(records).collect()), key=repr) == sorted(
+            map(tuple, job(spark, odd).collect()), key=repr
+        )
