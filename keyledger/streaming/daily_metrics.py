@@ -11,6 +11,8 @@ or counted twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,8 +57,14 @@ def start_daily_metrics(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the log files at ``source``; outputs go below ``out_root``."""
+    """Start the stream over the log files at ``source``; outputs go below ``out_root``.
+
+    ``on_batch(batch_id)`` is called after a batch's outputs are written and before
+    Spark commits the batch, e.g. to report progress.  If it raises, the query stops
+    and the batch is replayed on restart, rewriting the same outputs.
+    """
     increments_root = f"{out_root}/increments"
     quarantine_root = f"{out_root}/quarantine"
 
@@ -72,6 +80,8 @@ def start_daily_metrics(
             write_batch(batch.where(F.col("kind") == "bad").select("line", "reason"), quarantine_root, batch_id)
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     lines = stream_lines(stream_session(spark), source, max_files_per_trigger)
     return start(daily_increments(lines), checkpoint, per_batch, processing_time=processing_time)

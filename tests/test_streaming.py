@@ -86,3 +86,22 @@ def test_dedup_over_many_batches(spark, scratch_dir):
     run_until_done(dedup.start_dedup(spark, src, os.path.join(root, "lines"), os.path.join(root, "ckpt"), max_files_per_trigger=1))
     got = spark.read.parquet(os.path.join(root, "lines"))
     assert got.count() == got.distinct().count() == spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct().count()
+
+
+def test_daily_metrics_batch_failing_after_its_writes_is_replayed_once(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    split_into_files(spark, "visit_log", src, files=4)
+    root = os.path.join(scratch_dir, "out")
+    ckpt = os.path.join(root, "ckpt")
+
+    def fail_on_second_batch(batch_id):
+        if batch_id == 1:
+            raise RuntimeError("made-up crash after the batch's outputs were written")
+
+    first = daily_metrics.start_daily_metrics(spark, src, root, ckpt, max_files_per_trigger=1, on_batch=fail_on_second_batch)
+    with pytest.raises(Exception):
+        run_until_done(first)
+    run_until_done(daily_metrics.start_daily_metrics(spark, src, root, ckpt, max_files_per_trigger=1))
+    assert same_rows(daily_metrics.daily_metrics_result(spark, root), visits.daily_metrics(spark, ODD()))
+    bad = spark.read.parquet(f"{ODD()}/visit_log.parquet").count() - visits.parse_visit_log(spark, ODD()).count()
+    assert daily_metrics.quarantined_lines(spark, root).count() == bad
