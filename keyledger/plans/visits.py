@@ -27,10 +27,20 @@ from keyledger.sources.text_records import accept, parse_visit_lines
 DATE_PATTERN = "yyyy-M-d"  # a year-month-day date, zero padding optional
 
 
-def visits(spark: SparkSession, data_dir: str, job: str, work_path: str | None = None) -> DataFrame:
-    """Accepted access-log records (day, visitor, url, amount); rejects are quarantined."""
+def visits(
+    spark: SparkSession, data_dir: str, job: str, work_path: str | None = None, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """Accepted access-log records (day, visitor, url, amount, or ``columns`` of them).
+
+    Rejected lines are quarantined; only ``columns`` are stored for accepted records.
+    """
     parsed = parse_visit_lines(read_lines(spark, data_dir, "visit_log"))
-    return accept(spark, parsed, job, work_path)
+    return accept(spark, parsed, job, work_path, columns=columns)
+
+
+# Record columns each job reads, so the parsed table stores nothing else.
+DAY_VISITOR = ("day", "visitor")
+DAY_VISITOR_AMOUNT = ("day", "visitor", "amount")
 
 
 def with_date(df: DataFrame) -> DataFrame:
@@ -56,7 +66,7 @@ def daily_totals(valid: DataFrame) -> DataFrame:
 
 def daily_metrics(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Distinct visitors and total sales per day as written."""
-    return daily_totals(visits(spark, data_dir, "daily_metrics", work_path))
+    return daily_totals(visits(spark, data_dir, "daily_metrics", work_path, DAY_VISITOR_AMOUNT))
 
 
 DAILY_METRICS_SQL = f"""WITH {VISITS_PARSED}
@@ -72,7 +82,7 @@ def approx_daily_visitors(
     Each task keeps a fixed-size sketch per day, so memory does not grow with the
     number of visitors.
     """
-    valid = visits(spark, data_dir, "approx_daily_visitors", work_path)
+    valid = visits(spark, data_dir, "approx_daily_visitors", work_path, DAY_VISITOR)
     return valid.groupBy("day").agg(
         F.approx_count_distinct("visitor", rsd).cast("double").alias("visitors_est")
     )
@@ -113,7 +123,7 @@ def new_visitors_of(valid: DataFrame) -> DataFrame:
 
 def daily_new_visitors(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Number of visitors whose earliest calendar date over the whole log is each day."""
-    return new_visitors_of(visits(spark, data_dir, "daily_new_visitors", work_path))
+    return new_visitors_of(visits(spark, data_dir, "daily_new_visitors", work_path, DAY_VISITOR))
 
 
 DAILY_NEW_VISITORS_SQL = f"""WITH {VISITS_PARSED}
@@ -139,7 +149,7 @@ def monthly_of(valid: DataFrame) -> DataFrame:
 
 def monthly_metrics(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Visits, distinct visitors and sales per calendar month (yyyy-MM)."""
-    return monthly_of(visits(spark, data_dir, "monthly_metrics", work_path))
+    return monthly_of(visits(spark, data_dir, "monthly_metrics", work_path, DAY_VISITOR_AMOUNT))
 
 
 MONTHLY_METRICS_SQL = f"""WITH {VISITS_PARSED}
@@ -161,7 +171,7 @@ def visitor_summary_of(valid: DataFrame) -> DataFrame:
 
 def visitor_summary(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per visitor: visits, distinct active dates, sales, first and last date."""
-    return visitor_summary_of(visits(spark, data_dir, "visitor_summary", work_path))
+    return visitor_summary_of(visits(spark, data_dir, "visitor_summary", work_path, DAY_VISITOR_AMOUNT))
 
 
 VISITOR_SUMMARY_SQL = f"""WITH {VISITS_PARSED}
@@ -181,7 +191,7 @@ def top_visitors_per_day(
     spark: SparkSession, data_dir: str, n: int = 3, work_path: str | None = None
 ) -> DataFrame:
     """The ``n`` visitors with the highest sales on each day; ties by visitor ascending."""
-    return top_visitors_of(visits(spark, data_dir, "top_visitors_per_day", work_path), n)
+    return top_visitors_of(visits(spark, data_dir, "top_visitors_per_day", work_path, DAY_VISITOR_AMOUNT), n)
 
 
 TOP_VISITORS_PER_DAY_SQL = f"""WITH {VISITS_PARSED}
@@ -199,7 +209,7 @@ def top_urls_of(valid: DataFrame, k: int = 10) -> DataFrame:
 
 def top_urls(spark: SparkSession, data_dir: str, k: int = 10, work_path: str | None = None) -> DataFrame:
     """The ``k`` most visited URLs; ties by URL ascending."""
-    return top_urls_of(visits(spark, data_dir, "top_urls", work_path), k)
+    return top_urls_of(visits(spark, data_dir, "top_urls", work_path, ("url",)), k)
 
 
 TOP_URLS_SQL = f"""WITH {VISITS_PARSED}
@@ -251,7 +261,7 @@ def refunds_of(valid: DataFrame) -> DataFrame:
 
 def daily_refunds(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per day as written: the number of refund lines (negative amounts) and the cents refunded."""
-    return refunds_of(visits(spark, data_dir, "daily_refunds", work_path))
+    return refunds_of(visits(spark, data_dir, "daily_refunds", work_path, ("day", "amount")))
 
 
 DAILY_REFUNDS_SQL = f"""WITH {VISITS_PARSED}
@@ -274,7 +284,7 @@ def returning_visitors_of(valid: DataFrame) -> DataFrame:
 
 def daily_returning_visitors(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per calendar date: distinct visitors, and how many of them were first seen on an earlier date."""
-    return returning_visitors_of(visits(spark, data_dir, "daily_returning_visitors", work_path))
+    return returning_visitors_of(visits(spark, data_dir, "daily_returning_visitors", work_path, DAY_VISITOR))
 
 
 DAILY_RETURNING_VISITORS_SQL = f"""WITH {VISITS_PARSED},
@@ -303,7 +313,7 @@ def top_hosts_of(valid: DataFrame, n: int = 3) -> DataFrame:
 
 def top_hosts_per_month(spark: SparkSession, data_dir: str, n: int = 3, work_path: str | None = None) -> DataFrame:
     """Per calendar month: the ``n`` shop hosts with the highest sales; ties by host ascending."""
-    return top_hosts_of(visits(spark, data_dir, "top_hosts_per_month", work_path), n)
+    return top_hosts_of(visits(spark, data_dir, "top_hosts_per_month", work_path, ("day", "url", "amount")), n)
 
 
 TOP_HOSTS_PER_MONTH_SQL = f"""WITH {VISITS_PARSED},
@@ -334,7 +344,7 @@ def conversion_of(valid: DataFrame) -> DataFrame:
 
 def shop_conversion(spark: SparkSession, data_dir: str, work_path: str | None = None) -> DataFrame:
     """Per shop host: visits, visits with a purchase, conversion rate and net sales."""
-    return conversion_of(visits(spark, data_dir, "shop_conversion", work_path))
+    return conversion_of(visits(spark, data_dir, "shop_conversion", work_path, ("url", "amount")))
 
 
 SHOP_CONVERSION_SQL = f"""WITH {VISITS_PARSED}

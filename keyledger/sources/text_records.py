@@ -157,9 +157,13 @@ def accept(
     job: str,
     work_path: str | None = None,
     keep_line: bool = False,
+    columns: list[str] | tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Write ``parsed`` once, marked accepted or rejected, and return the accepted records.
 
+    With ``columns`` only those record columns are written (besides the quarantine's
+    text and reason), so a job that needs three fields does not store the rest.
+
     The input is parsed in a single pass into a table at ``work_path`` with a
     ``status`` column; its rejected rows (original text and reason) are the quarantine
     and the accepted records are read back from it, so later steps start from the
@@ -171,6 +175,8 @@ def accept(
     """
     root = work_path or run_dir(spark, f"parsed/{job}")
     keep = F.lit(True) if keep_line else F.col("reason").isNotNull()
+    if columns is not None:
+        parsed = parsed.select(*columns, "line", "reason")
     table = parsed.withColumn("line", F.when(keep, F.col("line"))).withColumn(
         STATUS, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )
