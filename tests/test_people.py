@@ -77,8 +77,9 @@ def test_export_json_fails_on_existing_folder(spark, sf_small, scratch_dir):
 def test_database_enrich_appends(spark, sf_small):
     table = "enrich_append_case"
     first = people.database_enrich(spark, sf_small, target=table).count()
+    held = spark.table(table).count()
     second = people.database_enrich(spark, sf_small, target=table).count()
-    assert first == second and spark.table(table).count() == 2 * first
+    assert first == second > 0 and spark.table(table).count() == held + second
 
 
 def test_names_in_list_edge_cases(spark):
