@@ -123,3 +123,14 @@ def test_one_parse_feeds_every_metric(spark, scratch_dir):
         assert sorted(map(tuple, metric(records).collect()), key=repr) == sorted(
             map(tuple, job(spark, odd).collect()), key=repr
         )
+
+
+def test_approx_daily_visitors_within_five_percent(spark):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    exact = {r.day: r.visitors for r in visits.daily_metrics(spark, odd).collect()}
+    approx = {r.day: r.visitors_est for r in visits.approx_daily_visitors(spark, odd).collect()}
+    assert set(exact) == set(approx)
+    for day, n in exact.items():
+        assert abs(approx[day] - n) <= 0.05 * n, day
+        if n == 1:
+            assert approx[day] == 1
