@@ -16,7 +16,7 @@ from keyledger.operators.approx import approx_quantiles
 from keyledger.operators.joins import anti_join, cogroup, filter_in_list, join_on, semi_join
 from keyledger.operators.ranking import top_n_per_group
 from keyledger.session import run_dir
-from keyledger.sources.sinks import export_partitions, write_json_lines
+from keyledger.sources.sinks import FolderStore, export_partitions, write_json_lines
 from keyledger.sources.tables import read_table
 from keyledger.sources.warehouse import append_table
 
@@ -182,39 +182,6 @@ def export_json(spark: SparkSession, data_dir: str, out_path: str | None = None)
 EXPORT_JSON_SQL = "SELECT name, score FROM person_scores"
 
 
-class FolderStore:
-    """A small outside store: one JSON-lines file per slice in a shared folder.
-
-    ``open`` starts a private file for the slice's attempt and ``close`` renames it to
-    the slice's final name, so a retried slice replaces its earlier delivery.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
-
-    def open(self, slice_id: int):
-        import os
-        import uuid
-
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".slice-{slice_id:05d}-{uuid.uuid4().hex}.tmp")
-        return {"slice": slice_id, "tmp": tmp, "fh": open(tmp, "w", encoding="utf-8")}
-
-    @staticmethod
-    def write(conn, rows) -> None:
-        import json
-
-        for row in rows:
-            record = {k: v for k, v in row.asDict().items() if v is not None}
-            conn["fh"].write(json.dumps(record, ensure_ascii=False) + "\n")
-
-    def close(self, conn) -> None:
-        import os
-
-        conn["fh"].close()
-        os.replace(conn["tmp"], os.path.join(self.folder, f"slice-{conn['slice']:05d}.json"))
-
-
 def per_partition_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Hand every slice of the score table to a per-slice connection of a folder store.
 

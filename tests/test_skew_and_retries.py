@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keyledger.operators.aggregates import collect_sorted, two_level_aggregate
 from keyledger.operators.ranking import sort_spread, top_n_per_group
-from keyledger.plans.people import FolderStore
+from keyledger.sources.sinks import FolderStore
 from keyledger.sources.sinks import export_partitions
 
 
