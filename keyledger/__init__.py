@@ -12,4 +12,13 @@ Layout:
     streaming  Structured Streaming versions of the jobs, with checkpointed state
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Python functions of this package that run on executors (pandas UDFs, grouped and
+# per-partition functions) travel with the task by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
