@@ -8,16 +8,12 @@ otherwise reads as null.  Extra members are ignored.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keyledger.functions.json_members import json_int_member, json_object, json_string_member
 from keyledger.sources.text_records import observed
 
-log = logging.getLogger(__name__)
-
 # Member kinds: JSON string, JSON integer within 32 bits, JSON integer within 64 bits.
 KINDS = ("string", "int32", "int64")
 
