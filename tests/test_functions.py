@@ -51,3 +51,13 @@ def test_json_members_count_only_their_own_type(spark):
     for r in rows:
         assert (r.ok, r.name, r.score) == docs[r.line], r.line
         assert r.s32 == (r.score if r.score is not None and abs(r.score) < 2**31 else None)
+
+
+def test_array_top_n_and_pair_rendering(spark):
+    from keyledger.functions.text import format_pair, top_n_desc
+
+    df = spark.createDataFrame([([65, 99, 60, 98, 97, 96, 69], "Hadoop", 3), ([5], "x", 1), ([], "", 0)],
+                               "v array<int>, k string, n bigint")
+    rows = df.select(top_n_desc("v", 5).alias("top"), format_pair("k", "===", "n").alias("line")).collect()
+    assert [r.top for r in rows] == [[99, 98, 97, 96, 69], [5], []]
+    assert [r.line for r in rows] == ["Hadoop===3", "x===1", "===0"]
