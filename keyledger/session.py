@@ -7,6 +7,7 @@ fresh sub-folder, so concurrent runs never collide and nothing is ever deleted.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -15,6 +16,17 @@ from pyspark.sql import SparkSession
 _PACKAGE_FOLDER = "keyledger"
 
 
+def local_cores(spark: SparkSession) -> int | None:
+    """The number of task threads when Spark runs in local mode, else None."""
+    master = spark.conf.get("spark.master", "") or ""
+    if not master.startswith("local"):
+        return None
+    if master == "local":
+        return 1
+    inside = master[master.index("[") + 1 : master.index("]")].split(",")[0]
+    return (os.cpu_count() or 1) if inside == "*" else int(inside)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -29,8 +41,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if local_cores(spark) is None:
         raise RuntimeError(
             "spark.checkpoint.dir must name a folder shared by all executors"
         )

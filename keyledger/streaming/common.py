@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from keyledger.session import local_cores
+
 BATCH = "batch_id"
 
 
@@ -17,10 +19,8 @@ def stream_session(spark: SparkSession) -> SparkSession:
     settings) with one state partition per core, since more only adds per-batch
     overhead there; the caller's session is left unchanged.
     """
-    if not spark.sparkContext.master.startswith("local"):
-        return spark
-    cores = spark.sparkContext.defaultParallelism
-    if int(spark.conf.get("spark.sql.shuffle.partitions")) <= cores:
+    cores = local_cores(spark)
+    if cores is None or int(spark.conf.get("spark.sql.shuffle.partitions")) <= cores:
         return spark
     child = spark.newSession()
     child.conf.set("spark.sql.shuffle.partitions", str(cores))
