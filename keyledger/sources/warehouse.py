@@ -95,6 +95,19 @@ def save_table(df: DataFrame, name: str, location: str | None = None) -> DataFra
     return spark.table(name)
 
 
+def save_bucketed(df: DataFrame, name: str, key: str, buckets: int, location: str | None = None) -> DataFrame:
+    """Replace the table ``name`` with ``df`` hashed into ``buckets`` files by ``key``, sorted by it.
+
+    Two tables bucketed the same way on the join key join without a shuffle and without
+    a sort: each task reads the matching bucket of both sides.  Worth it for tables
+    joined again and again on the same key, such as people and their scores by name.
+    """
+    spark = df.sparkSession
+    path = location or run_dir(spark, f"tables/{name}")
+    df.write.mode("overwrite").option("path", path).bucketBy(buckets, key).sortBy(key).saveAsTable(name)
+    return spark.table(name)
+
+
 def append_table(df: DataFrame, name: str, location: str | None = None) -> None:
     """Append ``df`` to the table ``name``, creating it over ``location`` when it is missing.
 

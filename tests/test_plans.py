@@ -77,3 +77,22 @@ def test_results_do_not_depend_on_partitioning(spark, parts):
     )
     ordered = [r.k for r in sort_spread(spread, [F.col("k").asc()]).collect()]
     assert ordered == sorted(ordered)
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark):
+    from keyledger.operators.joins import join_on
+    from keyledger.sources.warehouse import save_bucketed
+
+    ages = save_bucketed(spark.read.parquet(f"{ODD()}/person_ages.parquet"), "ages_by_name", "name", 8)
+    scores = save_bucketed(spark.read.parquet(f"{ODD()}/person_scores.parquet"), "scores_by_name", "name", 8)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_on(scores, ages, "name")
+        plan = plan_of(joined)
+        rows = joined.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    expected = join_on(spark.read.parquet(f"{ODD()}/person_scores.parquet"),
+                       spark.read.parquet(f"{ODD()}/person_ages.parquet"), "name").count()
+    assert rows == expected
