@@ -62,3 +62,22 @@ def test_per_slice_export_survives_a_failed_attempt(spark, scratch_dir):
     export_partitions(df, store.open, flaky_write, store.close)
     back = spark.read.schema("name string, score int").json(folder + "/slice-*.json")
     assert back.count() == 1000 and back.select("score").distinct().count() == 1000
+
+
+def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
+    from keyledger.operators.joins import join_on, salted_join
+
+    left = hot_key_rows(spark)
+    right = spark.range(1000).select(F.col("id").cast("int").alias("k"), (F.col("id") * 10).alias("w"))
+    right = right.unionByName(right.where(F.col("k") == 7))  # a key with two matches
+    plain = sorted(map(tuple, join_on(left, right, "k").collect()))
+    salted = salted_join(left, right, "k", 8)
+    assert sorted(map(tuple, salted.collect())) == plain
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = salted_join(left, right, "k", 8).where(F.col("k") == 7).select(F.spark_partition_id().alias("p"))
+        assert tasks.distinct().count() > 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
