@@ -61,3 +61,17 @@ def test_array_top_n_and_pair_rendering(spark):
     rows = df.select(top_n_desc("v", 5).alias("top"), format_pair("k", "===", "n").alias("line")).collect()
     assert [r.top for r in rows] == [[99, 98, 97, 96, 69], [5], []]
     assert [r.line for r in rows] == ["Hadoop===3", "x===1", "===0"]
+
+
+def test_user_scalar_function_per_value_and_vectorized(spark):
+    from keyledger.operators.udfs import apply_scalar
+
+    df = spark.createDataFrame([(1, 2147483647), (2, None), (3, -2147483648)], "k int, v int")
+
+    def double_or_none(v):
+        return None if v is None else 2 * int(v)
+
+    per_value = {r.k: r.d for r in apply_scalar(df, "v", double_or_none, "long", "d").collect()}
+    assert per_value == {1: 4294967294, 2: None, 3: -4294967296}
+    vectorized = {r.k: r.d for r in apply_scalar(df, "v", lambda s: s.astype("Int64") * 2, "long", "d", vectorized=True).collect()}
+    assert vectorized == per_value
