@@ -26,8 +26,8 @@ from keyledger.streaming.common import run_until_done, start, stream_session, wr
 def daily_increments(lines: DataFrame) -> DataFrame:
     """The tagged rows of a log stream: first (day, visitor) pairs, then sales and bad lines.
 
-    Two branches read the stream: the deduplicated pairs, and one pass that tags every
-    other line as a sale or a bad line.
+    Two branches read the stream: the deduplicated pairs, and one pass that tags each
+    line as a sale (valid) or a bad line (quarantined).
     """
     parsed = parse_visit_lines(lines)
     firsts = (
