@@ -42,6 +42,7 @@ def start_leaderboard(
     checkpoint: str,
     n: int = 5,
     max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     parsed = parse_score_lines(stream_lines(stream_session(spark), source, max_files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).select("name", "score")
@@ -66,7 +67,7 @@ def start_leaderboard(
         finally:
             batch.unpersist()
 
-    return start(tagged, checkpoint, per_batch, output_mode="update")
+    return start(tagged, checkpoint, per_batch, output_mode="update", processing_time=processing_time)
 
 
 def leaderboard_result(spark: SparkSession, out_root: str) -> DataFrame:

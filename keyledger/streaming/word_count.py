@@ -19,7 +19,12 @@ from keyledger.streaming.common import run_until_done, start, stream_session, wr
 
 
 def start_word_count(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
     counts = tokens(stream_lines(stream_session(spark), source, max_files_per_trigger)).groupBy(
         F.col("token").alias("word")
@@ -28,7 +33,7 @@ def start_word_count(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_root}/updates", batch_id)
 
-    return start(counts, checkpoint, per_batch, output_mode="update")
+    return start(counts, checkpoint, per_batch, output_mode="update", processing_time=processing_time)
 
 
 def word_count_result(spark: SparkSession, out_root: str) -> DataFrame:

@@ -105,3 +105,44 @@ def test_daily_metrics_batch_failing_after_its_writes_is_replayed_once(spark, sc
     assert same_rows(daily_metrics.daily_metrics_result(spark, root), visits.daily_metrics(spark, ODD()))
     bad = spark.read.parquet(f"{ODD()}/visit_log.parquet").count() - visits.parse_visit_log(spark, ODD()).count()
     assert daily_metrics.quarantined_lines(spark, root).count() == bad
+
+
+def _stop_after_first_batch(query):
+    import time
+
+    deadline = time.time() + 120
+    while time.time() < deadline and query.isActive:
+        if any(p.get("numInputRows", 0) > 0 for p in query.recentProgress):
+            break
+        time.sleep(0.05)
+    query.stop()
+
+
+def test_word_count_and_leaderboard_resume_after_a_stop(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "words")
+    split_into_files(spark, "word_lines", src, files=4)
+    root = os.path.join(scratch_dir, "wc")
+    ckpt = os.path.join(root, "ckpt")
+    _stop_after_first_batch(word_count.start_word_count(spark, src, root, ckpt, 1, processing_time="0 seconds"))
+    run_until_done(word_count.start_word_count(spark, src, root, ckpt, 1))
+    assert same_rows(word_count.word_count_result(spark, root), words.count_tokens(spark.read.parquet(f"{ODD()}/word_lines.parquet")))
+
+    src = os.path.join(scratch_dir, "scores")
+    split_into_files(spark, "group_score_lines", src, files=4)
+    root = os.path.join(scratch_dir, "lb")
+    ckpt = os.path.join(root, "ckpt")
+    _stop_after_first_batch(leaderboard.start_leaderboard(spark, src, root, ckpt, max_files_per_trigger=1, processing_time="0 seconds"))
+    run_until_done(leaderboard.start_leaderboard(spark, src, root, ckpt, max_files_per_trigger=1))
+    assert same_rows(leaderboard.leaderboard_result(spark, root), scores.group_leaderboard(spark, ODD()))
+
+
+def test_dedup_resumes_without_emitting_a_line_twice(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    split_into_files(spark, "visit_log", src, files=4)
+    root = os.path.join(scratch_dir, "dd")
+    first = dedup.start_dedup(spark, src, os.path.join(root, "lines"), os.path.join(root, "ckpt"), max_files_per_trigger=1)
+    first.awaitTermination(timeout=2)
+    first.stop()
+    run_until_done(dedup.start_dedup(spark, src, os.path.join(root, "lines"), os.path.join(root, "ckpt"), max_files_per_trigger=1))
+    got = spark.read.parquet(os.path.join(root, "lines"))
+    assert got.count() == got.distinct().count() == spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct().count()
