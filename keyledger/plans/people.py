@@ -16,7 +16,7 @@ from keyledger.operators.approx import approx_quantiles
 from keyledger.operators.joins import anti_join, cogroup, filter_in_list, join_on, semi_join
 from keyledger.operators.ranking import top_n_per_group
 from keyledger.session import run_dir
-from keyledger.sources.sinks import FolderStore, export_partitions, write_json_lines
+from keyledger.sources.sinks import FolderStore, export_batches, write_json_lines
 from keyledger.sources.tables import read_table
 from keyledger.sources.warehouse import append_table
 
@@ -183,12 +183,12 @@ EXPORT_JSON_SQL = "SELECT name, score FROM person_scores"
 
 
 def per_partition_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Hand every slice of the score table to a per-slice connection of a folder store.
+    """Hand every slice of the score table, in Arrow batches, to a per-slice connection of a folder store.
 
     Returns the rows the store holds afterwards, read back as JSON lines.
     """
     store = FolderStore(folder or run_dir(spark, "per_partition_export"))
-    export_partitions(scores(spark, data_dir), store.open, FolderStore.write, store.close)
+    export_batches(scores(spark, data_dir), store.open, FolderStore.write_frame, store.close)
     return spark.read.schema("name string, score int").json(store.folder + "/slice-*.json")
 
 

@@ -47,6 +47,41 @@ def export_partitions(
     df.foreachPartition(run_slice)
 
 
+def export_batches(
+    df: DataFrame,
+    open_connection: Callable[[int], object],
+    write_frame: Callable[[object, object], None],
+    close_connection: Callable[[object], None],
+) -> int:
+    """Like ``export_partitions``, but ``write_frame(conn, frame)`` receives the slice's
+    rows as pandas DataFrames (Arrow batches) instead of one row at a time.
+
+    Returns the number of rows exported.  Connections, retries and errors behave as in
+    ``export_partitions``.
+    """
+    import pandas as pd
+    from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType
+
+    integral = [f.name for f in df.schema.fields if isinstance(f.dataType, (ByteType, ShortType, IntegerType, LongType))]
+
+    def run_slice(frames):
+        from pyspark import TaskContext
+
+        conn = open_connection(TaskContext.get().partitionId())
+        rows = 0
+        for frame in frames:
+            # Integer columns with nulls arrive as floats; keep them integers.
+            for name in integral:
+                frame[name] = frame[name].astype("Int64")
+            write_frame(conn, frame)
+            rows += len(frame)
+        close_connection(conn)
+        yield pd.DataFrame({"rows": [rows]})
+
+    counts = df.mapInPandas(run_slice, "rows long").agg({"rows": "sum"}).first()[0]
+    return int(counts or 0)
+
+
 class FolderStore:
     """A small outside store: one JSON-lines file per slice in a shared folder.
 
@@ -73,6 +108,21 @@ class FolderStore:
             record = {k: v for k, v in row.asDict().items() if v is not None}
             conn["fh"].write(json.dumps(record, ensure_ascii=False) + "\n")
 
+    @staticmethod
+    def write_frame(conn, frame) -> None:
+        import json
+
+        import pandas as pd
+
+        def present(v) -> bool:
+            if v is None or v is pd.NA:
+                return False
+            return not (isinstance(v, float) and v != v)
+
+        for record in frame.to_dict(orient="records"):
+            clean = {k: v for k, v in record.items() if present(v)}
+            conn["fh"].write(json.dumps(clean, ensure_ascii=False, default=int) + "\n")
+
     def close(self, conn) -> None:
         import os
 

@@ -81,3 +81,24 @@ def test_salted_join_equals_plain_join_and_spreads_a_hot_key(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_batched_slice_export_survives_a_failed_attempt(spark, scratch_dir):
+    from keyledger.sources.sinks import export_batches
+
+    folder = os.path.join(scratch_dir, "store")
+    store = FolderStore(folder)
+
+    def flaky_write(conn, frame):
+        from pyspark import TaskContext
+
+        FolderStore.write_frame(conn, frame)
+        if TaskContext.get().attemptNumber() == 0 and conn["slice"] == 1:
+            raise RuntimeError("made-up failure after writing, to force a retry")
+
+    # Made-up rows with null scores and null names.
+    rows = [(None if i % 7 == 0 else f"n{i}", None if i % 5 == 0 else i) for i in range(1000)]
+    df = spark.createDataFrame(rows, "name string, score int").repartition(4)
+    assert export_batches(df, store.open, flaky_write, store.close) == 1000
+    back = spark.read.schema("name string, score int").json(folder + "/slice-*.json")
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
