@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from keyledger.plans import enrich, keyed, pairs, people, scores, visits, words
-from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, word_count
+from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, visitor_summary, word_count
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -86,4 +86,5 @@ JOBS: dict[str, Job] = {
     "streaming_dedup_visits": dedup.streaming_dedup_visits,
     "streaming_json_enrich": json_enrich.streaming_json_enrich,
     "streaming_leaderboard": leaderboard.streaming_leaderboard,
+    "streaming_visitor_summary": visitor_summary.streaming_visitor_summary,
 }

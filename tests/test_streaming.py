@@ -146,3 +146,14 @@ def test_dedup_resumes_without_emitting_a_line_twice(spark, scratch_dir):
     run_until_done(dedup.start_dedup(spark, src, os.path.join(root, "lines"), os.path.join(root, "ckpt"), max_files_per_trigger=1))
     got = spark.read.parquet(os.path.join(root, "lines"))
     assert got.count() == got.distinct().count() == spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct().count()
+
+
+def test_visitor_summary_stream_over_many_batches_equals_batch_job(spark, scratch_dir):
+    from keyledger.streaming import visitor_summary
+
+    src = os.path.join(scratch_dir, "src")
+    split_into_files(spark, "visit_log", src, files=5)
+    root = os.path.join(scratch_dir, "vs")
+    run_until_done(visitor_summary.start_visitor_summary(spark, src, root, os.path.join(root, "ckpt"), 1))
+    assert same_rows(visitor_summary.visitor_summary_result(spark, root), visits.visitor_summary(spark, ODD()))
+    assert_matches_sql(visitor_summary.streaming_visitor_summary(spark, ODD()), ODD(), visits.VISITOR_SUMMARY_SQL)
