@@ -21,7 +21,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from keyledger.session import run_dir, shared_dir
 
-_DECIMAL_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$'"
+# A decimal number over the whole field; \z (not $) so a trailing line break never matches.
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)\\z'"
 
 
 def _field_sql(index: int, kind: str) -> str:

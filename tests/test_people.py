@@ -161,3 +161,12 @@ def test_grouped_user_function_keeps_a_null_key(spark):
     df = spark.createDataFrame([(None, 3), (None, 9), ("a", 1)], "name string, score int")
     got = {r.name: r.top for r in apply_grouped(df, "name", "score", scores.largest_five, "int", "top").collect()}
     assert got == {None: [9, 3], "a": [1]}
+
+
+def test_delimited_int_rejects_a_trailing_carriage_return(spark):
+    from keyledger.sources.warehouse import create_delimited_table, load_lines
+
+    create_delimited_table(spark, "cr_case", [("name", "string"), ("age", "int")])
+    # Made-up line ending in a carriage return, as a Windows-written file would have.
+    load_lines(spark.createDataFrame([("A\t95\r",), ("B\t7",)], "line string"), "cr_case")
+    assert sorted(map(tuple, spark.table("cr_case").collect())) == [("A", None), ("B", 7)]
