@@ -30,13 +30,13 @@ def join_on(left: DataFrame, right: DataFrame, key: str, null_safe: bool = False
 def salted_join(left: DataFrame, right: DataFrame, key: str, salts: int) -> DataFrame:
     """Inner equi-join on ``key`` that spreads every key of ``left`` over ``salts`` tasks.
 
-    Each left row takes one of ``salts`` salt values from its position in its input
-    split; the right side is repeated once per salt value, and the join runs on (key,
-    salt).  A key holding a third of the left rows is then split over ``salts`` tasks
+    Each left row takes one of ``salts`` salt values from a hash of the whole row (the
+    same on every task attempt, so a recomputed task routes rows as before); the right
+    side is repeated once per salt value, and the join runs on (key, salt).  A key holding a third of the left rows is then split over ``salts`` tasks
     even where adaptive skew handling is off.  The right side grows ``salts`` times, so
     use it when the right side is the smaller one.  The result equals ``join_on``.
     """
-    salted_left = left.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
+    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts)))
     salted_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)).cast("array<bigint>")))
     return salted_left.join(salted_right, [key, "_salt"], "inner").drop("_salt")
 

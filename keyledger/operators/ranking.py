@@ -7,8 +7,8 @@
   a WindowGroupLimit before the shuffle, so even a key holding a third of all rows sends
   at most n rows per task.
 * ``sort_spread`` is a global sort whose range partitions can split a hot key: a
-  per-row tie-breaker goes last in the sort key, so rows sharing a key are spread over
-  several sort tasks instead of landing in one.
+  per-row tie-breaker (a hash of the row) goes last in the sort key, so rows sharing a
+  key are spread over several sort tasks instead of landing in one.
 """
 
 from __future__ import annotations
@@ -44,11 +44,13 @@ def top_n_per_group(
 def sort_spread(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` sorted globally by ``order``; rows equal on ``order`` come in any order.
 
-    The tie-breaker is the row's position in its input split, which is the same when
-    Spark recomputes a lost split, so a retried task produces the same ranges.
+    The tie-breaker is a hash of the whole row, so it is the same on every attempt of a
+    task, wherever the rows come from: a task recomputed after a lost executor sends
+    every row to the same range as before.  Only exact duplicates of one row share a
+    tie value, and those are interchangeable.
     """
     return (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
         .orderBy(*order, F.col(_TIE))
         .drop(_TIE)
     )

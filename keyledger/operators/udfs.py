@@ -133,6 +133,9 @@ def user_fold(
     as the greater of two for a maximum), each bucket is folded in chunks of at most
     ``chunk_rows`` consecutive input rows and the chunk results are combined, so no
     list longer than a chunk is ever built.  Without it a bucket is folded as one list.
+    Chunks follow the row order of the input splits, which is stable when ``df`` is read
+    from files; a combine such as the greater of two gives the same result however rows
+    are chunked.
     """
     seed_col = F.lit(seed).cast("long")
     if combine is None:
