@@ -8,6 +8,7 @@ sink, whose log makes the output exactly-once across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.session import run_dir
@@ -16,9 +17,24 @@ from keyledger.streaming.common import run_until_done, stream_session
 
 
 def start_dedup(
-    spark: SparkSession, source: str, out_path: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_path: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    by_digest: bool = False,
 ) -> StreamingQuery:
-    firsts = stream_lines(stream_session(spark), source, max_files_per_trigger).dropDuplicates(["line"])
+    """Start the deduplicating stream over the line files at ``source``.
+
+    By default the state holds every distinct line.  With ``by_digest`` it holds the
+    lines' SHA-256 digests instead (32 bytes per line however long the line is); two
+    different lines would only be taken for one on a digest collision.
+    """
+    lines = stream_lines(stream_session(spark), source, max_files_per_trigger)
+    if by_digest:
+        firsts = lines.withColumn("_digest", F.sha2("line", 256)).dropDuplicates(["_digest"]).drop("_digest")
+    else:
+        firsts = lines.dropDuplicates(["line"])
     return (
         firsts.writeStream.format("parquet")
         .option("path", out_path)

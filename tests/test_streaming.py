@@ -157,3 +157,14 @@ def test_visitor_summary_stream_over_many_batches_equals_batch_job(spark, scratc
     run_until_done(visitor_summary.start_visitor_summary(spark, src, root, os.path.join(root, "ckpt"), 1))
     assert same_rows(visitor_summary.visitor_summary_result(spark, root), visits.visitor_summary(spark, ODD()))
     assert_matches_sql(visitor_summary.streaming_visitor_summary(spark, ODD()), ODD(), visits.VISITOR_SUMMARY_SQL)
+
+
+def test_dedup_by_digest_emits_the_same_lines(spark, scratch_dir):
+    src = os.path.join(scratch_dir, "src")
+    split_into_files(spark, "visit_log", src, files=3)
+    root = os.path.join(scratch_dir, "dd")
+    run_until_done(dedup.start_dedup(spark, src, os.path.join(root, "lines"), os.path.join(root, "ckpt"),
+                                     max_files_per_trigger=1, by_digest=True))
+    got = spark.read.parquet(os.path.join(root, "lines"))
+    expected = spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct()
+    assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
