@@ -9,6 +9,8 @@ quarantine under the same batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,9 @@ def start_json_enrich(
     checkpoint: str,
     bound: int = BOUND,
     max_files_per_trigger: int | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
+    """Start the enrichment stream; ``on_batch(batch_id)`` runs after each batch's writes."""
     parsed = parse_json_lines(stream_lines(spark, source, max_files_per_trigger), {"name": "string", "score": "int32"})
     pairs = enrich_high_scores(parsed.where(F.col("reason").isNull()), age_rows, bound)
     tagged = pairs.withColumn("line", F.lit(None).cast("string")).unionByName(
@@ -47,6 +51,8 @@ def start_json_enrich(
             write_batch(batch.where(F.col("line").isNotNull()).select("line"), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     return start(tagged, checkpoint, per_batch)
 

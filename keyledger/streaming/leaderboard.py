@@ -9,6 +9,8 @@ a quarantine under the same batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,7 +45,9 @@ def start_leaderboard(
     n: int = 5,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
+    """Start the leaderboard stream; ``on_batch(batch_id)`` runs after each batch's writes."""
     parsed = parse_score_lines(stream_lines(stream_session(spark), source, max_files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).select("name", "score")
     tops = valid.groupBy("name").applyInPandasWithState(
@@ -66,6 +70,8 @@ def start_leaderboard(
             write_batch(batch.where(F.col("line").isNotNull()).select("line"), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     return start(tagged, checkpoint, per_batch, output_mode="update", processing_time=processing_time)
 

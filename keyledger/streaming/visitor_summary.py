@@ -10,6 +10,8 @@ same batch id.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,9 +46,17 @@ def visitor_increments(lines: DataFrame) -> DataFrame:
 
 
 def start_visitor_summary(
-    spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
-    """Start the stream over the log files at ``source``; outputs go below ``out_root``."""
+    """Start the stream over the log files at ``source``; outputs go below ``out_root``.
+
+    ``on_batch(batch_id)`` runs after each batch's writes, before Spark commits it.
+    """
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -66,6 +76,8 @@ def start_visitor_summary(
             write_batch(batch.where(F.col("kind") == "bad").select("line", "reason"), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
+        if on_batch is not None:
+            on_batch(batch_id)
 
     lines = stream_lines(stream_session(spark), source, max_files_per_trigger)
     return start(visitor_increments(lines), checkpoint, per_batch)

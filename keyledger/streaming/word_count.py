@@ -8,6 +8,8 @@ token, its latest total (totals only grow, so the latest is the largest).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,13 +27,17 @@ def start_word_count(
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     processing_time: str | None = None,
+    on_batch: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
+    """Start the token-count stream; ``on_batch(batch_id)`` runs after each batch's writes."""
     counts = tokens(stream_lines(stream_session(spark), source, max_files_per_trigger)).groupBy(
         F.col("token").alias("word")
     ).agg(F.count(F.lit(1)).alias("n"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_root}/updates", batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
 
     return start(counts, checkpoint, per_batch, output_mode="update", processing_time=processing_time)
 
