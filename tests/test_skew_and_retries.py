@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from keyledger.operators.aggregates import collect_sorted, two_level_aggregate
@@ -102,3 +104,28 @@ def test_batched_slice_export_survives_a_failed_attempt(spark, scratch_dir):
     assert export_batches(df, store.open, flaky_write, store.close) == 1000
     back = spark.read.schema("name string, score int").json(folder + "/slice-*.json")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("shape", ["one_half", "all_distinct"])
+def test_heavy_hitters_stay_within_their_bound(spark, shape):
+    from keyledger.operators.approx import heavy_hitters
+
+    n = 40_000
+    ids = spark.range(n)
+    if shape == "one_half":
+        # Made-up tokens: one token is half of the stream, the rest follow a long tail.
+        col = F.when(F.col("id") % 2 == 0, F.lit("hot")).otherwise(F.concat(F.lit("t"), (F.col("id") % 997).cast("string")))
+    else:
+        col = F.concat(F.lit("u"), F.col("id").cast("string"))
+    df = ids.select(col.alias("token")).repartition(6)
+    capacity = 100
+    got = {r.token: r.n_est for r in heavy_hitters(df, "token", 5, capacity).collect()}
+    exact = {r.token: r["count"] for r in df.groupBy("token").count().collect()}
+    bound = n / (capacity + 1)
+    assert len(got) <= 5
+    for token, est in got.items():
+        assert exact[token] - bound <= est <= exact[token]
+    # Every token above the bound keeps a positive estimate; here only "hot" is above it.
+    above = {t for t, c in exact.items() if c > bound}
+    assert above <= set(got)
+    assert above == ({"hot"} if shape == "one_half" else set())
