@@ -16,6 +16,17 @@ from pyspark.sql import SparkSession
 from keyledger.jobs import JOBS
 
 
+def flat_for_csv(df):
+    """``df`` with array, map and struct columns rendered as JSON text, which CSV can hold."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import ArrayType, MapType, StructType
+
+    nested = (ArrayType, MapType, StructType)
+    return df.select(
+        *[F.to_json(F.col(f.name)).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name) for f in df.schema.fields]
+    )
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m keyledger", description="Run a keyledger job.")
     parser.add_argument("job", choices=sorted(JOBS))
@@ -28,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"keyledger-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
+        if args.format == "csv":
+            result = flat_for_csv(result)
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         result.show(args.show, truncate=False)

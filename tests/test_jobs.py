@@ -14,3 +14,10 @@ def test_command_line_writes_a_result(spark, sf_small, scratch_dir):
     out = os.path.join(scratch_dir, "daily")
     assert main(["daily_metrics", sf_small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == JOBS["daily_metrics"](spark, sf_small).count()
+
+
+def test_command_line_writes_nested_columns_to_csv(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "board")
+    assert main(["group_leaderboard", sf_small, "--out", out, "--format", "csv"]) == 0
+    first = spark.read.csv(out).first()
+    assert first[1].startswith("[")
