@@ -19,6 +19,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from keyledger.functions.text import literal_regex
 from keyledger.session import run_dir, shared_dir
 
 # A decimal number over the whole field; \z (not $) so a trailing line break never matches.
@@ -65,7 +66,7 @@ def create_delimited_table(
         schema=StructType([StructField("line", StringType())]),
         lineSep="\n",
     )
-    sep_sql = "\\t" if sep == "\t" else sep.replace("'", "\\'")
+    sep_sql = literal_regex(sep).replace("\\", "\\\\").replace("'", "\\'")
     fields = ", ".join(f"{_field_sql(i, kind)} AS {col}" for i, (col, kind) in enumerate(columns))
     spark.sql(
         f"CREATE VIEW {name} AS SELECT {fields} "

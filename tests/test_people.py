@@ -170,3 +170,14 @@ def test_delimited_int_rejects_a_trailing_carriage_return(spark):
     # Made-up line ending in a carriage return, as a Windows-written file would have.
     load_lines(spark.createDataFrame([("A\t95\r",), ("B\t7",)], "line string"), "cr_case")
     assert sorted(map(tuple, spark.table("cr_case").collect())) == [("A", None), ("B", 7)]
+
+
+@pytest.mark.parametrize("sep", ["|", ",", ".", "\t"])
+def test_delimited_table_with_other_separators(spark, sep):
+    from keyledger.sources.warehouse import create_delimited_table, load_lines
+
+    name = "sep_case_" + str(ord(sep))
+    create_delimited_table(spark, name, [("name", "string"), ("age", "int")], sep=sep)
+    # Made-up lines: a plain row, a fractional age and a name only.
+    load_lines(spark.createDataFrame([(f"A{sep}3",), (f"B{sep}4x",), ("C",)], "line string"), name)
+    assert sorted(map(tuple, spark.table(name).collect())) == [("A", 3), ("B", None), ("C", None)]
