@@ -37,12 +37,12 @@ def _misra_gries(column: str, capacity: int):
 
 
 def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 2000) -> DataFrame:
-    """The ``k`` values of ``column`` with the largest estimated counts (column ``n_est``).
+    """The ``k`` values of ``column`` (as strings) with the largest estimated counts (``n_est``).
 
     Estimates are lower bounds that miss at most N/(capacity+1) of a value's count,
     where N is the number of rows.  Ties in the estimate go to the smaller value.
     """
-    summaries = df.select(column).mapInPandas(
+    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
         _misra_gries(column, capacity), f"{column} string, n_est long"
     )
     merged = summaries.groupBy(column).agg(F.sum("n_est").alias("n_est"))

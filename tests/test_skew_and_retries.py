@@ -129,3 +129,11 @@ def test_heavy_hitters_stay_within_their_bound(spark, shape):
     above = {t for t, c in exact.items() if c > bound}
     assert above <= set(got)
     assert above == ({"hot"} if shape == "one_half" else set())
+
+
+def test_heavy_hitters_of_a_numeric_column(spark):
+    from keyledger.operators.approx import heavy_hitters
+
+    df = spark.range(3000).select((F.col("id") % 3).alias("v"))
+    got = {r.v: r.n_est for r in heavy_hitters(df, "v", 3, 10).collect()}
+    assert got == {"0": 1000, "1": 1000, "2": 1000}
