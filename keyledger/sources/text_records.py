@@ -158,6 +158,7 @@ def accept(
     work_path: str | None = None,
     keep_line: bool = False,
     columns: list[str] | tuple[str, ...] | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Write ``parsed`` once, marked accepted or rejected, and return the accepted records.
 
@@ -170,13 +171,19 @@ def accept(
     written table instead of the raw text (lineage is cut there).  ``status`` is a plain
     column rather than a folder partition, which would make every task sort its rows
     before writing.  The original text of accepted lines is kept only
-    with ``keep_line``.  ``work_path`` defaults to a new folder for this run below the
+    with ``keep_line``.  With ``materialize=False`` only the quarantine is written and the
+    accepted records stay a lazy parse of the input (read and parsed again by each
+    action), which suits a single pass over a small input.  ``work_path`` defaults to a new folder for this run below the
     shared checkpoint folder.
     """
     root = work_path or run_dir(spark, f"parsed/{job}")
     keep = F.lit(True) if keep_line else F.col("reason").isNotNull()
     if columns is not None:
         parsed = parsed.select(*columns, "line", "reason")
+    if not materialize:
+        rejected(parsed).withColumn(STATUS, F.lit("rejected")).write.mode("errorifexists").parquet(root)
+        good = parsed.where(F.col("reason").isNull()).drop("reason")
+        return good if keep_line else good.drop("line")
     table = parsed.withColumn("line", F.when(keep, F.col("line"))).withColumn(
         STATUS, F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
     )

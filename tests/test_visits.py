@@ -134,3 +134,17 @@ def test_approx_daily_visitors_within_five_percent(spark):
         assert abs(approx[day] - n) <= 0.05 * n, day
         if n == 1:
             assert approx[day] == 1
+
+
+def test_lazy_accept_equals_materialized(spark, scratch_dir):
+    from keyledger.sources.tables import read_lines
+    from keyledger.sources.text_records import accept, parse_visit_lines, quarantine
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lines = read_lines(spark, odd, "visit_log")
+    written = accept(spark, parse_visit_lines(lines), "t", os.path.join(scratch_dir, "a"))
+    lazy = accept(spark, parse_visit_lines(lines), "t", os.path.join(scratch_dir, "b"), materialize=False)
+    assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, lazy.collect()), key=repr)
+    q_a = sorted(map(tuple, quarantine(spark, os.path.join(scratch_dir, "a")).collect()), key=repr)
+    q_b = sorted(map(tuple, quarantine(spark, os.path.join(scratch_dir, "b")).collect()), key=repr)
+    assert q_a == q_b and len(q_a) > 0
