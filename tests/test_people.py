@@ -181,3 +181,13 @@ def test_delimited_table_with_other_separators(spark, sep):
     # Made-up lines: a plain row, a fractional age and a name only.
     load_lines(spark.createDataFrame([(f"A{sep}3",), (f"B{sep}4x",), ("C",)], "line string"), name)
     assert sorted(map(tuple, spark.table(name).collect())) == [("A", 3), ("B", None), ("C", None)]
+
+
+def test_json_enrich_refuses_an_existing_output_folder(spark, sf_small, scratch_dir):
+    out = os.path.join(scratch_dir, "pairs")
+    first = enrich.json_enrich(spark, sf_small, out_path=out).count()
+    before = sorted(os.listdir(out))
+    with pytest.raises(Exception):
+        enrich.json_enrich(spark, sf_small, out_path=out)
+    assert sorted(os.listdir(out)) == before
+    assert spark.read.schema("name string, age int, score int").json(out).count() == first
