@@ -191,3 +191,16 @@ def test_json_enrich_refuses_an_existing_output_folder(spark, sf_small, scratch_
         enrich.json_enrich(spark, sf_small, out_path=out)
     assert sorted(os.listdir(out)) == before
     assert spark.read.schema("name string, age int, score int").json(out).count() == first
+
+
+def test_parse_age_json_reports_malformed_documents(spark, caplog, scratch_dir):
+    import logging
+
+    from keyledger.sources.text_records import quarantine
+
+    work = os.path.join(scratch_dir, "ages")
+    with caplog.at_level(logging.WARNING, logger="keyledger.plans.enrich"):
+        rows = enrich.parse_age_json(spark, ODD(), work_path=work).count()
+    bad = quarantine(spark, work).count()
+    assert bad > 0 and rows + bad == spark.read.parquet(f"{ODD()}/age_json.parquet").count()
+    assert f"{bad} malformed documents" in caplog.text
