@@ -42,12 +42,16 @@ def read_score_json(spark: SparkSession, data_dir: str, work_path: str | None =
 def _json_sql(table: str, member: str, bits: int) -> str:
     lo, hi = (-(2**31), 2**31 - 1) if bits == 32 else (-(2**63), 2**63 - 1)
     cast = "INTEGER" if bits == 32 else "BIGINT"
+    # Every JSON function sits inside CASE WHEN json_valid(line): DuckDB may evaluate
+    # pushed-down filters before the WHERE clause, and JSON functions raise on bad text.
     return f"""(SELECT
-  CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END AS name,
-  CASE WHEN json_type(line, '$.{member}') IN ('BIGINT', 'UBIGINT')
-        AND TRY_CAST(json_extract(line, '$.{member}') AS HUGEINT) BETWEEN {lo} AND {hi}
-       THEN CAST(json_extract(line, '$.{member}') AS {cast}) END AS {member}
-FROM {table} WHERE json_valid(line) AND json_type(line) = 'OBJECT')"""
+  CASE WHEN json_valid(line) THEN
+    CASE WHEN json_type(line, '$.name') = 'VARCHAR' THEN json_extract_string(line, '$.name') END END AS name,
+  CASE WHEN json_valid(line) THEN
+    CASE WHEN json_type(line, '$.{member}') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract(line, '$.{member}') AS HUGEINT) BETWEEN {lo} AND {hi}
+         THEN CAST(json_extract(line, '$.{member}') AS {cast}) END END AS {member}
+FROM {table} WHERE (CASE WHEN json_valid(line) THEN json_type(line) END) = 'OBJECT')"""
 
 
 READ_SCORE_JSON_SQL = f"SELECT name, score FROM {_json_sql('score_json', 'score', 64)}"

@@ -198,9 +198,13 @@ def test_parse_age_json_reports_malformed_documents(spark, caplog, scratch_dir):
 
     from keyledger.sources.text_records import quarantine
 
+    # Made-up documents: two good ones, a truncated one and one that is not an object.
+    docs = ['{"name":"A","age":3}', '{"name":"B"}', '{"name":"C","age":', '[1, 2]']
+    data = os.path.join(scratch_dir, "data")
+    spark.createDataFrame([(d,) for d in docs], "line string").write.parquet(os.path.join(data, "age_json.parquet"))
     work = os.path.join(scratch_dir, "ages")
     with caplog.at_level(logging.WARNING, logger="keyledger.plans.enrich"):
-        rows = enrich.parse_age_json(spark, ODD(), work_path=work).count()
-    bad = quarantine(spark, work).count()
-    assert bad > 0 and rows + bad == spark.read.parquet(f"{ODD()}/age_json.parquet").count()
-    assert f"{bad} malformed documents" in caplog.text
+        rows = sorted(map(tuple, enrich.parse_age_json(spark, data, work_path=work).collect()), key=repr)
+    assert rows == [("A", 3), ("B", None)]
+    assert quarantine(spark, work).count() == 2
+    assert "2 malformed documents" in caplog.text
