@@ -61,3 +61,29 @@ def two_level_aggregate(
         F.greatest(F.lit(seed), F.max(value)).cast("long").alias("_partial")
     )
     return partials.groupBy(key).agg(F.sum("_partial").alias(alias))
+
+
+def collect_sorted_chunks(df: DataFrame, key: str, value: str, alias: str, max_list: int) -> DataFrame:
+    """Like ``collect_sorted``, but each key's sorted list is cut into parts of at most
+    ``max_list`` values: one row per (key, ``part``), parts numbered from 0 in order.
+
+    Concatenating a key's parts in part order gives exactly ``collect_sorted``'s list, so
+    no output row grows with the hottest key.  Values are counted per (key, value) first;
+    each count is then placed by its running offset within the key, and a count that
+    straddles a part boundary is split between the parts it covers.
+    """
+    from pyspark.sql import Window
+
+    counted = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+    # Running offset of each distinct value within its key; the window holds one row per
+    # distinct value of a key, not one per input row.
+    w = Window.partitionBy(key).orderBy(F.col(value).asc_nulls_first())
+    placed = counted.withColumn("_end", F.sum("n").over(w)).withColumn("_start", F.col("_end") - F.col("n"))
+    m = F.lit(max_list).cast("long")
+    spans = placed.withColumn(
+        "part", F.explode(F.sequence(F.floor(F.col("_start") / m), F.floor((F.col("_end") - 1) / m)))
+    )
+    in_part = F.least(F.col("_end"), (F.col("part") + 1) * m) - F.greatest(F.col("_start"), F.col("part") * m)
+    pieces = spans.select(key, F.col("part").cast("int").alias("part"), F.col(value).alias("v"), in_part.alias("n"))
+    grouped = pieces.groupBy(key, "part").agg(F.sort_array(F.collect_list(F.struct("v", "n"))).alias("_pairs"))
+    return grouped.select(key, "part", expand_counted(F.col("_pairs")).alias(alias))

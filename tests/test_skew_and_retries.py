@@ -137,3 +137,22 @@ def test_heavy_hitters_of_a_numeric_column(spark):
     df = spark.range(3000).select((F.col("id") % 3).alias("v"))
     got = {r.v: r.n_est for r in heavy_hitters(df, "v", 3, 10).collect()}
     assert got == {"0": 1000, "1": 1000, "2": 1000}
+
+
+@pytest.mark.parametrize("max_list", [1, 7, 1000, 10**6])
+def test_chunked_lists_concatenate_to_the_whole_list(spark, max_list):
+    from keyledger.operators.aggregates import collect_sorted_chunks
+
+    # Made-up keyed values with a hot key, repeats, a null value and a large repeat count.
+    rows = [(7, i % 13) for i in range(3000)] + [(7, None), (7, None), (8, 5), (9, 2)] + [(10, 4)] * 2500
+    df = spark.createDataFrame(rows, "k int, v int").repartition(5)
+    chunks = collect_sorted_chunks(df, "k", "v", "vs", max_list).collect()
+    whole = {r.k: r.vs for r in collect_sorted(df, "k", "v", "vs").collect()}
+    by_key = {}
+    for r in sorted(chunks, key=lambda r: (r.k, r.part)):
+        assert 0 < len(r.vs) <= max_list
+        by_key.setdefault(r.k, []).append((r.part, r.vs))
+    for k, parts in by_key.items():
+        assert [p for p, _ in parts] == list(range(len(parts)))
+        assert [x for _, vs in parts for x in vs] == whole[k]
+    assert set(by_key) == set(whole)
