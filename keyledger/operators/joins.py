@@ -104,3 +104,37 @@ def cogroup(
         expand_counted(F.col("_l")).alias(left_alias),
         expand_counted(F.col("_r")).alias(right_alias),
     )
+
+
+def cogroup_chunks(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_value: str,
+    right_value: str,
+    left_alias: str,
+    right_alias: str,
+    max_list: int,
+) -> DataFrame:
+    """``cogroup`` with each side's list cut into numbered parts of at most ``max_list``.
+
+    One row per (key, ``part``); concatenating a key's parts in order gives each side's
+    ``cogroup`` list, and a side with fewer parts has empty lists in the rest.  No row
+    grows with the hottest key.
+    """
+    from keyledger.operators.aggregates import collect_sorted_chunks
+
+    lefts = collect_sorted_chunks(left, key, left_value, left_alias, max_list)
+    rights = collect_sorted_chunks(right, key, right_value, right_alias, max_list).select(
+        F.col(key).alias("_rk"), F.col("part").alias("_rp"), right_alias
+    )
+    on = lefts[key].eqNullSafe(rights["_rk"]) & (lefts["part"] == rights["_rp"])
+    joined = lefts.join(rights, on, "full")
+    left_type = left.schema[left_value].dataType.simpleString()
+    right_type = right.schema[right_value].dataType.simpleString()
+    return joined.select(
+        F.coalesce(F.col(key), F.col("_rk")).alias(key),
+        F.coalesce(F.col("part"), F.col("_rp")).alias("part"),
+        F.coalesce(F.col(left_alias), F.array().cast(f"array<{left_type}>")).alias(left_alias),
+        F.coalesce(F.col(right_alias), F.array().cast(f"array<{right_type}>")).alias(right_alias),
+    )

@@ -156,3 +156,25 @@ def test_chunked_lists_concatenate_to_the_whole_list(spark, max_list):
         assert [p for p, _ in parts] == list(range(len(parts)))
         assert [x for _, vs in parts for x in vs] == whole[k]
     assert set(by_key) == set(whole)
+
+
+@pytest.mark.parametrize("max_list", [1, 3, 100])
+def test_chunked_cogroup_concatenates_to_cogroup(spark, max_list):
+    from keyledger.operators.joins import cogroup, cogroup_chunks
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    ages = spark.read.parquet(f"{odd}/person_ages.parquet")
+    scores = spark.read.parquet(f"{odd}/person_scores.parquet")
+    whole = {r.name: (r.a, r.s) for r in cogroup(ages, scores, "name", "age", "score", "a", "s").collect()}
+    parts = {}
+    for r in sorted(cogroup_chunks(ages, scores, "name", "age", "score", "a", "s", max_list).collect(),
+                    key=lambda r: (r.name or "", r.name is None, r.part)):
+        assert len(r.a) <= max_list and len(r.s) <= max_list and (r.a or r.s)
+        entry = parts.setdefault(r.name, ([], [], []))
+        entry[0].append(r.part)
+        entry[1].extend(r.a)
+        entry[2].extend(r.s)
+    assert set(parts) == set(whole)
+    for name, (idx, a, s) in parts.items():
+        assert idx == list(range(len(idx)))
+        assert (a, s) == whole[name]
