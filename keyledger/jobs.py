@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyledger.plans import enrich, keyed, pairs, people, scores, visits, words
+from keyledger.plans import enrich, keyed, pairs, people, quality, scores, visits, words
 from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, visitor_summary, word_count
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "bad_line_report": visits.bad_line_report,
     "approx_daily_visitors": visits.approx_daily_visitors,
     "preview_rows": visits.preview_rows,
+    "rejection_summary": quality.rejection_summary,
     # tokens
     "word_count": words.word_count,
     "pair_token_count": words.pair_token_count,

@@ -148,3 +148,13 @@ def test_lazy_accept_equals_materialized(spark, scratch_dir):
     q_a = sorted(map(tuple, quarantine(spark, os.path.join(scratch_dir, "a")).collect()), key=repr)
     q_b = sorted(map(tuple, quarantine(spark, os.path.join(scratch_dir, "b")).collect()), key=repr)
     assert q_a == q_b and len(q_a) > 0
+
+
+def test_rejection_summary_matches_sql(spark):
+    from keyledger.plans import quality
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches_sql(quality.rejection_summary(spark, odd), odd, quality.REJECTION_SUMMARY_SQL)
+    got = {(r.table, r.reason): r.n for r in quality.rejection_summary(spark, odd).collect()}
+    bad = {r.reason: r.n for r in visits.bad_line_report(spark, odd).collect()}
+    assert {reason: n for (table, reason), n in got.items() if table == "visit_log"} == bad
