@@ -22,9 +22,10 @@ from keyledger.sources.warehouse import append_table
 
 BOUND = 90  # scores strictly above this bound count as high
 
-# Names looked up by names_in_list when no list is given: an apostrophe, an accent,
-# a repeat and a name that is nowhere in the table.
-DEFAULT_NAME_LIST = ("Ba'ba", "Bu'gi", "Nofi", "Nofi", "Pohé", "Zofo-Fabi", "Kalo")
+# Names looked up by names_in_list when no list is given: apostrophes, an accent, a
+# hyphen, a repeat, the same name in capitals (which matches nothing, since names
+# compare exactly) and a name with a space, which no person has.
+DEFAULT_NAME_LIST = ("Ba'ba", "Bu'gi", "Nofi", "Nofi", "NOFI", "Pohé", "Zofo-Fabi", "Nobody Here")
 
 
 def ages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,7 @@ def names_in_list(spark: SparkSession, data_dir: str, names=DEFAULT_NAME_LIST) -
 
 
 NAMES_IN_LIST_SQL = """SELECT name, age FROM person_ages
-WHERE name IN ('Ba''ba', 'Bu''gi', 'Nofi', 'Pohé', 'Zofo-Fabi', 'Kalo')"""
+WHERE name IN ('Ba''ba', 'Bu''gi', 'Nofi', 'NOFI', 'Pohé', 'Zofo-Fabi', 'Nobody Here')"""
 
 
 def semi_join_high_scorers(spark: SparkSession, data_dir: str, bound: int = BOUND) -> DataFrame:
