@@ -168,3 +168,17 @@ def test_dedup_by_digest_emits_the_same_lines(spark, scratch_dir):
     got = spark.read.parquet(os.path.join(root, "lines"))
     expected = spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct()
     assert got.count() == expected.count() and got.exceptAll(expected).count() == 0
+
+
+def test_json_enrich_stream_over_many_batches(spark, scratch_dir):
+    from keyledger.plans.enrich import json_records
+
+    src = os.path.join(scratch_dir, "scores")
+    split_into_files(spark, "score_json", src, files=4)
+    ages = json_records(spark, ODD(), "age_json", {"name": "string", "age": "int32"}, "stream_case",
+                        os.path.join(scratch_dir, "ages"))
+    root = os.path.join(scratch_dir, "je")
+    q = json_enrich.start_json_enrich(spark, src, ages, root, os.path.join(root, "ckpt"), max_files_per_trigger=1)
+    run_until_done(q)
+    assert len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) >= 4
+    assert same_rows(json_enrich.json_enrich_result(spark, root), enrich.json_enrich(spark, ODD()))
