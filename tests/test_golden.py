@@ -136,3 +136,20 @@ def test_table_enrichment_without_filter(spark, scratch_dir):
     )
     got = _sorted(people.database_enrich(spark, data, target="golden_enriched"))
     assert got == sorted(HIGH + [("Andy", 17, 90), ("Justin", 19, 68)])
+
+
+@pytest.mark.parametrize("buckets,key1", [([0, 0, 0, 0, 0], 4), ([0, 0, 1, 1, 1], 7), ([0, 1, 2, 3, 3], 9)])
+def test_user_fold_by_slices(spark, buckets, key1):
+    from keyledger.operators.udfs import user_fold
+
+    rows = [(k, v, b) for (k, v), b in zip([(1, 3), (1, 2), (1, 4), (2, 1), (2, 4)], buckets)]
+    df = spark.createDataFrame(rows, "k int, v int, bucket int")
+    got = user_fold(df, "k", "v", "bucket", 1, step=lambda a, v: F.greatest(a, v), merge=lambda a, b: a + b)
+    assert {r.k: r.result for r in got.collect()} == {1: key1, 2: 4}
+
+
+@pytest.mark.parametrize("sep", ["==", "==="])
+def test_rendered_counts_of_word_lines(spark, scratch_dir, sep):
+    data = write_tables(spark, scratch_dir, word_lines=lines(["spark\tdata", "hadoop\tdata", "hbase\tgood"]))
+    assert [r.line for r in words.render_word_counts(spark, data, separator=sep).collect()] == [
+        f"data{sep}2", f"good{sep}1", f"hadoop{sep}1", f"hbase{sep}1", f"spark{sep}1"]
