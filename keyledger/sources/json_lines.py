@@ -38,3 +38,39 @@ def read_json_files(spark, path: str, members: dict[str, str]) -> DataFrame:
     from keyledger.sources.tables import read_text_lines
 
     return parse_json_lines(read_text_lines(spark, path), members)
+
+
+def infer_members(lines: DataFrame, column: str = "line") -> dict[str, str]:
+    """Member names and kinds of the JSON objects in ``column``, for ``parse_json_lines``.
+
+    The documents' variant schemas are merged by one aggregate (each task merges its
+    own documents first), so only the merged schema string reaches the driver.  A
+    member whose values are all JSON integers is ``int64``; a member that is a JSON
+    string in every document is ``string``; other members (numbers with fractions,
+    arrays, objects, mixed types) are left out.
+    """
+    doc = json_object(column)
+    merged = lines.select(F.schema_of_variant_agg(doc).alias("s")).first()
+    text = (merged.s if merged else None) or ""
+    if not text.startswith("OBJECT<"):
+        return {}
+    members: dict[str, str] = {}
+    depth, start, body = 0, 0, text[len("OBJECT<"):-1]
+    fields = []
+    for i, ch in enumerate(body):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            fields.append(body[start:i])
+            start = i + 1
+    fields.append(body[start:])
+    for field in fields:
+        name, _, kind = field.strip().partition(": ")
+        name = name.strip("`")
+        if kind == "BIGINT":
+            members[name] = "int64"
+        elif kind == "STRING":
+            members[name] = "string"
+    return members

@@ -75,3 +75,15 @@ def test_user_scalar_function_per_value_and_vectorized(spark):
     assert per_value == {1: 4294967294, 2: None, 3: -4294967296}
     vectorized = {r.k: r.d for r in apply_scalar(df, "v", lambda s: s.astype("Int64") * 2, "long", "d", vectorized=True).collect()}
     assert vectorized == per_value
+
+
+def test_inferred_json_members(spark):
+    from keyledger.sources.json_lines import infer_members, parse_json_lines
+
+    # Made-up documents: ints, strings, a fraction, an array and a broken line.
+    docs = ['{"name":"A","age":3,"tags":["x"]}', '{"age":5,"name":"B","w":1.5}', '{"name":"C"}', '{"name":']
+    df = spark.createDataFrame([(d,) for d in docs], "line string")
+    members = infer_members(df)
+    assert members == {"age": "int64", "name": "string"}
+    rows = sorted((r.name, r.age) for r in parse_json_lines(df, members).where("reason IS NULL").collect())
+    assert rows == [("A", 3), ("B", 5), ("C", None)]
