@@ -15,9 +15,13 @@ _INT32_MAX = 2**31 - 1
 
 
 def json_object(line: Column | str) -> Column:
-    """The document as a variant when it is one complete JSON object, else null."""
-    doc = F.try_parse_json(F.col(line) if isinstance(line, str) else line)
-    return F.when(F.schema_of_variant(doc).startswith("OBJECT<"), doc)
+    """The document as a variant when it is one complete JSON object, else null.
+
+    A valid JSON text is an object exactly when its first non-blank character is '{',
+    which is cheaper to test than the parsed value's schema.
+    """
+    text = F.col(line) if isinstance(line, str) else line
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
 
 
 def _member(doc: Column, name: str) -> Column:
