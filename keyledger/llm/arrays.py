@@ -28,10 +28,10 @@ def materialise(df, purpose: str):
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def slices(texts: pa.Array, limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Runs of whole texts of about ``limit`` bytes: (first row, bytes, offsets into the bytes).
 
-    A text longer than the limit is a run of its own; no run has over ``SLICE_ROWS`` texts.
+    A text longer than the limit is a run of its own; no run has over ``rows`` texts.
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -47,7 +47,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, np.
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(at, at[first] + limit, "right")) - 1)
-        last = min(last, first + SLICE_ROWS, len(texts))
+        last = min(last, first + rows, len(texts))
         yield first, data[at[first] : at[last]], at[first : last + 1] - at[first]
         first = last
 

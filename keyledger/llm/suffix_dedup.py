@@ -26,56 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.llm.arrays import RollingHash, byte_values, group_cuts, materialise, slices, spans, whole_groups, windows
+from keyledger.llm.arrays import RollingHash, byte_values, group_cuts, materialise, slices, spans, whole_groups
+from keyledger.llm.passages import byte_items, edges_of, shared_segments, shared_anchors
 from keyledger.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 192
 SHARD_SEGMENTS = 4096
-_PLACE_BITS = 24
-
-
-def least_in_windows(keys: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` neighbours, by running minima within blocks."""
-    blocks = -(-len(keys) // width)
-    padded = np.full(blocks * width, np.iinfo(np.uint64).max, np.uint64)
-    padded[: len(keys)] = keys
-    padded = padded.reshape(blocks, width)
-    ahead = np.minimum.accumulate(padded, axis=1).ravel()
-    behind = np.minimum.accumulate(padded[:, ::-1], axis=1)[:, ::-1].ravel()
-    n = len(keys) - width + 1
-    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
-
-
-def _anchors(docs: DataFrame, length: int, anchor: int) -> DataFrame:
-    """(anchor, segment, doc_id, low, high): hashes, and the segment's place in its text."""
-
-    def find(batches):
-        rolling, values = RollingHash(), byte_values()
-        for batch in batches:
-            for first, data, offsets in slices(batch.column("text")):
-                if len(data) < length:
-                    continue
-                sums = rolling.sums(values[data])
-                at = np.arange(len(data) - anchor + 1)
-                hashes = rolling.stretches(sums, at, at + anchor)
-                bits = np.uint64(max(_PLACE_BITS, len(data).bit_length()))
-                least = least_in_windows(hashes >> bits << bits | at.astype(np.uint64), length - anchor + 1)
-                least = least[windows(offsets, length)]
-                if not len(least):
-                    continue
-                start = windows(offsets, length)
-                new = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-                place = (least[new] & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
-                low, high = start[new], start[np.r_[new[1:], len(start)] - 1] + length
-                row = np.searchsorted(offsets, place, "right") - 1
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(hashes[place].view(np.int64)), pa.array(rolling.stretches(sums, low, high).view(np.int64)),
-                    batch.column("doc_id").take(pa.array(row + first)), pa.array((low - offsets[row]).astype(np.int32)),
-                    pa.array((high - offsets[row]).astype(np.int32)),
-                ], ["anchor", "segment", "doc_id", "low", "high"])
-
-    return docs.select("doc_id", "text").mapInArrow(find, "anchor long, segment long, doc_id long, low int, high int")
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,7 +110,7 @@ def _repeats_in_edges(segments: DataFrame, length: int) -> DataFrame:
                 yield from search_shard(table.slice(a, b - a))
 
     def search_shard(shard):
-        (_, data, offsets), = slices(shard.column("bytes"), 1 << 40)
+        (_, data, offsets), = slices(shard.column("bytes"), 1 << 40, len(shard))
         size = np.diff(offsets)
         starts = offsets[:-1] + np.arange(len(size))  # a separator after each segment
         text = np.full(len(data) + len(size), 255, np.uint8)
@@ -201,26 +158,16 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     if not 8 <= anchor <= length:
         raise ValueError("an anchor takes at least 8 bytes and at most the length of a repeat")
     texts = docs.select("doc_id", "text")
-    anchors = materialise(_anchors(docs, length, anchor), "suffix-dedup-anchors")
-    classes = anchors.groupBy("anchor", "segment").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("place"))
-    groups = classes.groupBy("anchor").agg(
-        F.count("*").alias("segments"), F.max(F.col("n") == 1).alias("open"), F.sum("n").alias("times"))
-    classes = materialise(
-        classes.join(groups.where("times > 1"), "anchor").select(
-            "anchor", "segment", "n", "place.*", "segments", (F.col("open") & (F.col("segments") > 1)).alias("edge")),
-        "suffix-dedup-classes")
-    shards = 1 + 2 * classes.where("edge").count() // shard_segments
-    spread = F.col("segments") > shard_segments
-    shard = F.when(spread, shards + F.pmod(F.xxhash64("segment"), F.lit(shards))).otherwise(F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    edges = classes.where("edge").groupBy("doc_id").agg(F.collect_list(F.struct(
-        shard.cast("long").alias("shard"), spread.alias("spread"), (F.col("n") == 1).alias("lone"), "low", "high")).alias("edges"))
+    anchors = materialise(shared_anchors(texts, byte_items, length, anchor), "suffix-dedup-anchors")
+    shared = materialise(shared_segments(anchors), "suffix-dedup-shared")
+    first = (F.col("n") == 1) | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_low") == F.col("low")))
+    edges = edges_of(shared.where("segments > 1 and alone").where(first), shard_segments, (F.col("n") == 1).alias("lone"))
 
     def cut(batches):
         for batch in batches:
             edges = batch.column("edges")
             of = np.repeat(np.arange(batch.num_rows), np.diff(edges.offsets.to_numpy()))
-            parts = dict(zip(("shard", "spread", "lone", "low", "high"), edges.flatten().flatten()))
+            parts = dict(zip(("shard", "spread", "low", "high", "lone"), edges.flatten().flatten()))
             whole = [x.as_buffer() for x in batch.column("text").cast(pa.binary())]
             segments = pa.array([memoryview(whole[k])[a:b].tobytes() for k, a, b in zip(
                 of.tolist(), parts["low"].to_pylist(), parts["high"].to_pylist())], pa.binary())
@@ -230,7 +177,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     segments = texts.join(edges, "doc_id").mapInArrow(
         cut, "shard long, spread boolean, lone boolean, doc_id long, low int, bytes binary")
-    twins = anchors.join(classes.where("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("doc_id", "low", "high")
+    twins = shared.where("n > 1").select("doc_id", "low", "high")
     return twins.union(_repeats_in_edges(segments, length)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
@@ -278,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how much of it repeats strings of 400 bytes, and a digest of what remains."""
-    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text").where("doc_id is not null")
 
     def digest(batches):
         for batch in batches:
