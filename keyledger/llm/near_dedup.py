@@ -13,7 +13,7 @@ threshold, and linked documents form components.
 3.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
     compared again on full shingle sets, fetched for those documents alone.
 
-A node that stays large after ``MAX_DEPTH`` levels (long texts that differ in a word or two)
+A node that stays large after ``MAX_DEPTH`` passes (long texts that differ in a word or two)
 is compared block by block instead, which is exhaustive as well.
 """
 
@@ -33,9 +33,9 @@ from keyledger.llm.components import connected_components
 from keyledger.sources.tables import read_table
 
 TOKENS = 64
-TREES = 16
-LEAF_SIZE = 256
-MAX_DEPTH = 24
+TREES = 12
+LEAF_SIZE = 1024
+MAX_DEPTH = 16
 SLACK = 0.2
 _HASH_BITS = 52
 
@@ -105,7 +105,8 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
         return F.xxhash64("node", pick, F.get("tokens", pick))
 
     second = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1_000_000)) < int(1_000_000 * (1 / threshold - 1))
-    return members.select("id", F.explode(F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node")).distinct()
+    children = F.explode(F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node")
+    return members.select("id", "tokens", children)
 
 
 def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
@@ -113,13 +114,15 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
     tokens = representatives.select("id", "tokens")
     large = tokens.select("id", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node"))
     leaves = None
-    for _ in range(MAX_DEPTH):
-        members = materialise(_branch(large, threshold), "near-dedup-nodes")
+    for depth in range(MAX_DEPTH):
+        # Below the first level every node is known to be large: two levels cost one pass.
+        children = _branch(large, threshold) if depth == 0 else _branch(_branch(large, threshold), threshold)
+        members = materialise(children.select("id", "node").distinct(), "near-dedup-nodes")
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = members.join(sizes, "node")
+        sized = materialise(members.join(sizes, "node"), "near-dedup-sizes")
         small = sized.where(F.col("size") <= LEAF_SIZE).select("node", "id")
         leaves = small if leaves is None else leaves.union(small)
-        rest = materialise(sized.where(F.col("size") > LEAF_SIZE), "near-dedup-large")
+        rest = sized.where(F.col("size") > LEAF_SIZE)
         if rest.isEmpty():
             return leaves
         large = rest.select("node", "id").join(tokens, "id")
