@@ -70,8 +70,8 @@ def write_token_shards(docs: DataFrame, folder: str, ranks: bytes, key: int = 0,
     def tokens(encoding, batch):
         end = np.array([encoding.n_vocab], np.uint16)
         for text in batch.column("text"):
-            ids = encoding.encode_ordinary(text.as_py() or "")
-            yield np.concatenate([np.array(ids, np.uint16), end])
+            ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
+            yield np.concatenate([ids.astype(np.uint16), end])
 
     def count(batches):
         encoding, total = _tokenizer(ranks), 0
