@@ -181,12 +181,12 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     return twins.union(_repeats_in_edges(segments, length)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
-def cut_spans(batch: pa.RecordBatch, whole_characters: bool = False):
-    """For each row of (text, spans): (bytes in all, removed runs, remaining bytes).
+def cut_spans(batch: pa.RecordBatch, whole_characters: bool = False, column: str = "spans"):
+    """For each row of ``text`` and its spans in ``column``: (bytes in all, removed runs, remaining bytes).
 
     With ``whole_characters`` a run gives up the parts of characters at its ends.
     """
-    for text, found in zip(batch.column("text"), batch.column("spans")):
+    for text, found in zip(batch.column("text"), batch.column(column)):
         data = text.as_buffer().to_pybytes() if text.is_valid else b""
         if not found.is_valid or not len(found.values):
             yield len(data), 0, data
@@ -210,17 +210,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     Other columns stay as they are, and so do documents without repeats and null texts.
     """
-    found = repeated_spans(docs, length).withColumnRenamed("doc_id", "_repeat_id")
+    found = repeated_spans(docs, length).select(F.col("doc_id").alias("_repeat_id"), F.col("spans").alias("_repeats"))
 
     def clean(batches):
         for batch in batches:
-            texts = [rest.decode() for _, _, rest in cut_spans(batch, whole_characters=True)]
-            yield batch.drop_columns(["spans"]).set_column(
+            texts = [rest.decode() for _, _, rest in cut_spans(batch, whole_characters=True, column="_repeats")]
+            yield batch.drop_columns(["_repeats"]).set_column(
                 batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
     joined = docs.join(found, docs["doc_id"] == found["_repeat_id"], "left").drop("_repeat_id")
-    changed = joined.where("text is not null and spans is not null").mapInArrow(clean, docs.schema)
-    return joined.where("text is null or spans is null").drop("spans").union(changed)
+    with_repeats = F.col("text").isNotNull() & F.col("_repeats").isNotNull()
+    return joined.where(~with_repeats).drop("_repeats").union(joined.where(with_repeats).mapInArrow(clean, docs.schema))
 
 
 def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
