@@ -18,14 +18,18 @@ def json_object(line: Column | str) -> Column:
     """The document as a variant when it is one complete JSON object, else null.
 
     A valid JSON text is an object exactly when its first non-blank character is '{',
-    which is cheaper to test than the parsed value's schema.
+    which is cheaper to test than the parsed value's schema.  The parser stops after the
+    first value, so text behind it goes unnoticed; the document therefore has to parse both
+    as the only element of a list and as a member's value, which no such line does.
     """
     text = F.col(line) if isinstance(line, str) else line
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(text))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when(text.rlike(r"^[ \t\r\n]*\{") & held.isNotNull(), F.variant_get(listed, "$[0]", "variant"))
 
 
 def _member(doc: Column, name: str) -> Column:
-    return F.variant_get(doc, f"$.{name}", "variant")
+    return F.variant_get(doc, f"$['{name}']", "variant")
 
 
 def json_string_member(doc: Column, name: str) -> Column:

@@ -41,16 +41,17 @@ def top_n_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
 
 
-def sort_spread(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+def sort_spread(df: DataFrame, order: Sequence[Column], place: Sequence[str] | None = None) -> DataFrame:
     """``df`` sorted globally by ``order``; rows equal on ``order`` come in any order.
 
     The tie-breaker is a hash of the whole row, so it is the same on every attempt of a
     task, wherever the rows come from: a task recomputed after a lost executor sends
-    every row to the same range as before.  Only exact duplicates of one row share a
-    tie value, and those are interchangeable.
+    every row to the same range as before.  Exact duplicates of one row share a tie value
+    and stay together, unless ``place`` names columns that tell them apart in a way that
+    lasts, such as the file and row they were read from.
     """
     return (
-        df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in df.columns]))
+        df.withColumn(_TIE, F.xxhash64(*[F.col(c) for c in place or df.columns]))
         .orderBy(*order, F.col(_TIE))
         .drop(_TIE)
     )

@@ -73,11 +73,12 @@ def apply_grouped(
     fn: Callable[[np.ndarray], list],
     value_type: str,
     alias: str,
-    combinable: bool = True,
+    combinable: bool = False,
 ) -> DataFrame:
     """Per key, ``fn`` applied to all values of that key (one row: key and ``alias``).
 
-    With ``combinable`` each task reduces its share of every key with ``fn`` first
+    Declare a function ``combinable`` only if applying it to its own results on parts gives its
+    result on the whole, as "the n largest" does and a count does not.  Each task then reduces its share of every key with ``fn`` first
     (bounded by the task's input), and ``fn`` is then applied once more per key to the
     concatenated partial results.  Without it the whole group is handed to one call,
     which needs the largest group to fit in one task's memory.
@@ -122,6 +123,7 @@ def user_fold(
     step: Callable[[Column, Column], Column],
     merge: Callable[[Column, Column], Column],
     combine: Callable[[Column, Column], Column] | None = None,
+    neutral: int | None = None,
     alias: str = "result",
     chunk_rows: int = 100_000,
 ) -> DataFrame:
@@ -131,13 +133,16 @@ def user_fold(
     ``step`` and ``merge`` are column functions, so the folds run inside the JVM.  When
     ``combine`` is given (a function joining two partial folds of the same bucket, such
     as the greater of two for a maximum), each bucket is folded in chunks of at most
-    ``chunk_rows`` consecutive input rows and the chunk results are combined, so no
-    list longer than a chunk is ever built.  Without it a bucket is folded as one list.
+    ``chunk_rows`` consecutive input rows and the chunk results are combined in row order,
+    so no list longer than a chunk is ever built.  Chunks start from ``neutral``, the value
+    that changes nothing (zero for a sum; for a maximum the seed itself, which is the
+    default), and the seed enters each bucket once.  Without it a bucket is folded as one list.
     Chunks follow the row order of the input splits, which is stable when ``df`` is read
     from files; a combine such as the greater of two gives the same result however rows
     are chunked.
     """
     seed_col = F.lit(seed).cast("long")
+    start = seed_col if neutral is None else F.lit(neutral).cast("long")
     if combine is None:
         partials = df.groupBy(key, bucket).agg(
             F.aggregate(F.collect_list(F.col(value).cast("long")), seed_col, step).alias("_p")
@@ -145,10 +150,10 @@ def user_fold(
     else:
         chunked = df.withColumn(_CHUNK, F.floor(F.monotonically_increasing_id() / F.lit(chunk_rows)))
         per_chunk = chunked.groupBy(key, bucket, _CHUNK).agg(
-            F.aggregate(F.collect_list(F.col(value).cast("long")), seed_col, step).alias("_c")
+            F.aggregate(F.collect_list(F.col(value).cast("long")), start, step).alias("_c")
         )
-        partials = per_chunk.groupBy(key, bucket).agg(F.collect_list("_c").alias("_cs")).select(
-            key, bucket, F.aggregate(_tail("_cs"), F.col("_cs")[0], combine).alias("_p")
+        partials = per_chunk.groupBy(key, bucket).agg(F.sort_array(F.collect_list(F.struct(_CHUNK, "_c"))).alias("_cs")).select(
+            key, bucket, F.aggregate("_cs", seed_col, lambda acc, c: combine(acc, c["_c"])).alias("_p")
         )
     ordered = partials.groupBy(key).agg(
         F.sort_array(F.collect_list(F.struct(F.col(bucket).alias("b"), F.col("_p").alias("p")))).alias("_ps")

@@ -91,7 +91,8 @@ GROUP_VALUES_BY_KEY_SQL = "SELECT k, list(v ORDER BY v) AS vs FROM keyed_ints GR
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, ordered by k ascending across the whole output."""
-    return sort_spread(keyed_ints(spark, data_dir), [F.col("k").asc()])
+    rows = keyed_ints(spark, data_dir).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return sort_spread(rows, [F.col("k").asc()], ["_file", "_row"]).drop("_file", "_row")
 
 
 SORT_BY_KEY_SQL = "SELECT k, v, bucket FROM keyed_ints"
@@ -116,18 +117,22 @@ TWO_LEVEL_AGGREGATE_SQL = """SELECT k, CAST(sum(p) AS BIGINT) AS total FROM (
   SELECT k, bucket, greatest(1, max(v)) AS p FROM keyed_ints GROUP BY k, bucket) GROUP BY k"""
 
 
-def udf_two_level_aggregate(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """The two-level aggregate through the generic fold: step = greater, merge = addition."""
-    return user_fold(
-        keyed_ints(spark, data_dir),
-        "k",
-        "v",
-        "bucket",
-        seed,
-        step=lambda acc, v: F.greatest(acc, v),
-        merge=lambda a, b: a + b,
-        combine=lambda a, b: F.greatest(a, b),
-    )
+def greater(a, b):
+    return F.greatest(a, b)
+
+
+def added(a, b):
+    return a + b
+
+
+def udf_two_level_aggregate(
+    spark: SparkSession, data_dir: str, seed: int = SEED, step=greater, merge=added, combine=greater, neutral: int | None = None
+) -> DataFrame:
+    """The two-level aggregate through the generic fold: by default the greater value, then sums.
+
+    A ``step`` of your own needs its own ``combine`` and ``neutral``, or ``combine=None``.
+    """
+    return user_fold(keyed_ints(spark, data_dir), "k", "v", "bucket", seed, step, merge, combine, neutral)
 
 
 UDF_TWO_LEVEL_AGGREGATE_SQL = TWO_LEVEL_AGGREGATE_SQL.replace("AS total", "AS result")

@@ -50,10 +50,16 @@ def largest_five(values: np.ndarray) -> list[int]:
     return [int(x) for x in np.sort(np.asarray(values, dtype="int64"))[::-1][:TOP_N]]
 
 
-def udf_group_top_n(spark: SparkSession, data_dir: str, fn=largest_five, work_path: str | None = None) -> DataFrame:
-    """Per name, the user function applied to all its scores (combinable, so reduced per task first)."""
+def udf_group_top_n(
+    spark: SparkSession, data_dir: str, fn=largest_five, work_path: str | None = None, combinable: bool | None = None
+) -> DataFrame:
+    """Per name, the user function applied to all its scores.
+
+    The example function is combinable and reduces each task's scores first; say so of others.
+    """
+    combinable = fn is largest_five if combinable is None else combinable
     scores = named_scores(spark, data_dir, "udf_group_top_n", work_path)
-    return apply_grouped(scores, "name", "score", fn, "int", "top", combinable=True)
+    return apply_grouped(scores, "name", "score", fn, "int", "top", combinable=combinable)
 
 
 UDF_GROUP_TOP_N_SQL = GROUP_LEADERBOARD_SQL

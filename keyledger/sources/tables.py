@@ -12,6 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 
+BATCH_BYTES = 64 << 30
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -53,10 +56,16 @@ def stream_table(
     schema: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files at ``path`` (a folder, a glob or one file)."""
+    """A stream of the Parquet files at ``path`` (a folder, a glob or one file).
+
+    A micro-batch takes ``max_files_per_trigger`` files, or by default about
+    ``BATCH_BYTES`` of them, so a backlog never becomes one batch.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(_stream_glob(path))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,6 +46,17 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     )
 
 
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """All rows that ``write_batch`` has written at ``root``; none if no batch had any."""
+    schema = f"{schema}, {BATCH} long"
+    try:
+        return spark.read.schema(schema).parquet(root)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,

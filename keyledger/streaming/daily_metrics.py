@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_visit_lines
-from keyledger.streaming.common import run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
 
 
 def daily_increments(lines: DataFrame) -> DataFrame:
@@ -89,14 +89,14 @@ def start_daily_metrics(
 
 def daily_metrics_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The current result table: per day, distinct visitors and sales so far."""
-    increments = spark.read.parquet(f"{out_root}/increments")
+    increments = read_batches(spark, f"{out_root}/increments", "day string, visitors long, sales long")
     return increments.groupBy("day").agg(
         F.sum("visitors").cast("long").alias("visitors"), F.sum("sales").cast("long").alias("sales")
     )
 
 
 def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/quarantine").select("line", "reason")
+    return read_batches(spark, f"{out_root}/quarantine", "line string, reason string").select("line", "reason")
 
 
 def streaming_daily_metrics(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -23,20 +23,30 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_score_lines
-from keyledger.streaming.common import BATCH, run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import BATCH, read_batches, run_until_done, start, stream_session, write_batch
 
 
 def _merge_top(n: int):
     def merge(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [np.asarray(state.get[0], dtype="int64")] if state.exists else []
-        parts.extend(b["score"].to_numpy(dtype="int64") for b in batches)
-        top = np.sort(np.concatenate(parts))[::-1][:n].tolist()
+        top = list(state.get[0]) if state.exists else []
+        for batch in batches:
+            top = np.sort(np.concatenate([np.asarray(top, "int64"), batch["score"].to_numpy("int64")]))[::-1][:n].tolist()
         state.update((top,))
         yield pd.DataFrame({"name": [key[0]], "top": [top]})
 
     return merge
 
 
+def _own_top(n: int):
+    """Each batch of rows reduced to the ``n`` largest scores per name, before any shuffle."""
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.sort_values("score", ascending=False).groupby("name", sort=False).head(n)
+
+    return reduce
+
+
 def start_leaderboard(
     spark: SparkSession,
     source: str,
@@ -50,7 +60,7 @@ def start_leaderboard(
     """Start the leaderboard stream; ``on_batch(batch_id)`` runs after each batch's writes."""
     parsed = parse_score_lines(stream_lines(stream_session(spark), source, max_files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).select("name", "score")
-    tops = valid.groupBy("name").applyInPandasWithState(
+    tops = valid.mapInPandas(_own_top(n), valid.schema).groupBy("name").applyInPandasWithState(
         _merge_top(n),
         outputStructType="name string, top array<int>",
         stateStructType="top array<bigint>",
@@ -77,7 +87,7 @@ def start_leaderboard(
 
 
 def leaderboard_result(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out_root}/updates")
+    updates = read_batches(spark, f"{out_root}/updates", "name string, top array<int>")
     return updates.groupBy("name").agg(F.max_by("top", BATCH).alias("top"))
 
 

@@ -20,7 +20,7 @@ from keyledger.plans.visits import DATE_PATTERN
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_visit_lines
-from keyledger.streaming.common import run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
 
 
 def visitor_increments(lines: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ def start_visitor_summary(
 
 def visitor_summary_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The current result table: per visitor, visits, active days, sales, first and last date."""
-    increments = spark.read.parquet(f"{out_root}/increments")
+    increments = read_batches(
+        spark, f"{out_root}/increments", "visitor int, visits long, active_days long, sales long, first_day date, last_day date")
     return increments.groupBy("visitor").agg(
         F.sum("visits").cast("long").alias("visits"),
         F.sum("active_days").cast("long").alias("active_days"),

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import tokens
-from keyledger.streaming.common import run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
 
 
 def start_word_count(
@@ -43,7 +43,7 @@ def start_word_count(
 
 
 def word_count_result(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = spark.read.parquet(f"{out_root}/updates")
+    updates = read_batches(spark, f"{out_root}/updates", "word string, n long")
     return updates.groupBy("word").agg(F.max("n").alias("n"))
 
 
