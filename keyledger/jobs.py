@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyledger.plans import enrich, keyed, pairs, people, quality, scores, visits, words
+from keyledger.plans import arrivals, enrich, keyed, pairs, people, quality, scores, visitors, visits, words
 from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, visitor_summary, word_count
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -33,6 +33,12 @@ JOBS: dict[str, Job] = {
     "approx_daily_visitors": visits.approx_daily_visitors,
     "preview_rows": visits.preview_rows,
     "rejection_summary": quality.rejection_summary,
+    "late_line_report": arrivals.late_line_report,
+    "checkout_funnel": arrivals.checkout_funnel,
+    "visitor_retention": visitors.visitor_retention,
+    "frequent_baskets": visitors.frequent_baskets,
+    "visitor_segments": visitors.visitor_segments,
+    "return_forecast": visitors.return_forecast,
     # tokens
     "word_count": words.word_count,
     "pair_token_count": words.pair_token_count,
@@ -79,6 +85,7 @@ JOBS: dict[str, Job] = {
     "read_score_json": enrich.read_score_json,
     "parse_age_json": enrich.parse_age_json,
     "json_enrich": enrich.json_enrich,
+    "reconcile_people": enrich.reconcile_people,
     "load_delimited_table": enrich.load_delimited_table,
     "warehouse_enrich": enrich.warehouse_enrich,
     # streams, run until the available input is processed

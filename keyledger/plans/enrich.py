@@ -9,12 +9,14 @@ them in SQL with the same filter and replaces a result table.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from keyledger.functions.text import delimited_int
 from keyledger.operators.joins import join_on
-from keyledger.plans.people import BOUND
+from keyledger.plans.people import BOUND, ages
 from keyledger.session import run_dir
 from keyledger.sources.json_lines import parse_json_lines
 from keyledger.sources.sinks import write_json_lines
@@ -89,7 +91,7 @@ JSON_ENRICH_SQL = f"""SELECT s.name, a.age, s.score FROM {_json_sql('score_json'
 JOIN {_json_sql('age_json', 'age', 32)} a ON s.name = a.name WHERE s.score > 90"""
 
 
-def load_delimited_table(spark: SparkSession, data_dir: str, table: str = "score_table") -> DataFrame:
+def load_delimited_table(spark: SparkSession, data_dir: str, table: str = "loaded_scores") -> DataFrame:
     """Recreate the delimited table ``table`` (name, score), load the score file, read it back."""
     create_delimited_table(spark, table, [("name", "string"), ("score", "int")])
     load_lines(read_lines(spark, data_dir, "score_tsv"), table)
@@ -137,3 +139,36 @@ def warehouse_enrich(
 
 WAREHOUSE_ENRICH_SQL = f"""SELECT p.name, p.age, s.score FROM {_delimited_sql('score_tsv', 'score')} s
 JOIN {_delimited_sql('person_tsv', 'age')} p ON s.name = p.name WHERE s.score > 90"""
+
+
+def reconcile(*sources: DataFrame) -> DataFrame:
+    """One row per name in any of the ``sources`` (name, age): where it is held, and its ages.
+
+    ``sources`` counts the inputs with the name, ``ages`` lists its different ages in ascending
+    order, and ``age`` is the age all inputs agree on, else null.  Null names are left out.
+    """
+    held = [s.select("name", "age", F.lit(1 << i).alias("source")) for i, s in enumerate(sources)]
+    rows = reduce(DataFrame.unionAll, held).where(F.col("name").isNotNull())
+    merged = rows.groupBy("name").agg(
+        F.bit_count(F.bit_or("source")).cast("int").alias("sources"), F.sort_array(F.collect_set("age")).alias("ages"))
+    return merged.withColumn("age", F.when(F.size("ages") == 1, F.get("ages", F.lit(0))))
+
+
+def reconcile_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People of the database, the JSON file and the tab-delimited file merged into one row per name."""
+    documents = json_records(spark, data_dir, "age_json", {"name": "string", "age": "int32"}, "reconcile_people")
+    fields = F.split("line", "\t", -1)
+    delimited = read_lines(spark, data_dir, "person_tsv").select(
+        F.nullif(F.get(fields, F.lit(0)), F.lit("\\N")).alias("name"), delimited_int(F.get(fields, F.lit(1))).alias("age"))
+    return reconcile(ages(spark, data_dir), documents, delimited)
+
+
+RECONCILE_PEOPLE_SQL = f"""WITH held AS (
+  SELECT name, age, 1 AS source FROM person_ages
+  UNION ALL SELECT name, age, 2 FROM {_json_sql('age_json', 'age', 32)}
+  UNION ALL SELECT name, age, 3 FROM {_delimited_sql('person_tsv', 'age')}),
+merged AS (
+  SELECT name, CAST(count(DISTINCT source) AS INTEGER) AS sources,
+         coalesce(list(DISTINCT age ORDER BY age) FILTER (age IS NOT NULL), []::INTEGER[]) AS ages
+  FROM held WHERE name IS NOT NULL GROUP BY name)
+SELECT name, sources, ages, CASE WHEN len(ages) = 1 THEN ages[1] END AS age FROM merged"""

@@ -31,20 +31,28 @@ def delimited_int_sql(expr: str) -> str:
     )
 
 
-# Parsed access log: one row per line with its fields and the number of fields.
-VISITS_PARSED = f"""
-visit_fields AS (SELECT line, {split_sql('line', 44)} AS f FROM visit_log),
+def visits_parsed(table: str, *keep: str) -> str:
+    """The access log in ``table``, parsed: one row per line with its fields and their number.
+
+    The columns named in ``keep`` pass through.
+    """
+    kept = "".join(f"{c}, " for c in keep)
+    return f"""
+visit_fields AS (SELECT {kept}line, {split_sql('line', 44)} AS f FROM {table}),
 visit_parsed AS (
-  SELECT line, len(f) AS n_fields, f[1] AS day, {int32_sql('f[2]')} AS visitor,
+  SELECT {kept}line, len(f) AS n_fields, f[1] AS day, {int32_sql('f[2]')} AS visitor,
          f[3] AS url, {int32_sql('f[4]')} AS amount
   FROM visit_fields),
 visits AS (
-  SELECT day, visitor, url, amount FROM visit_parsed
+  SELECT {kept}day, visitor, url, amount FROM visit_parsed
   WHERE line <> '' AND n_fields >= 4 AND visitor IS NOT NULL AND amount IS NOT NULL),
 dated_visits AS (
   SELECT *, CAST(try_strptime(day, '%Y-%m-%d') AS DATE) AS date FROM visits)
 """
 
+
+VISITS_PARSED = visits_parsed("visit_log")
+
 # Tab-separated tokens of the word lines.
 WORD_TOKENS = f"""
 word_tokens AS (SELECT unnest({split_sql('line', 9)}) AS word FROM word_lines)

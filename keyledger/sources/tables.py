@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -26,8 +27,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
 
 
 def read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A line table: one string column ``line`` per input line."""
-    return read_table(spark, data_dir, name, "line")
+    """The lines of input ``name``, in the string column ``line``.
+
+    They come from the table ``<name>.parquet``, or where there is none, from the raw text
+    file or folder of text files ``<name>``.
+    """
+    try:
+        return read_table(spark, data_dir, name, "line")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return read_text_lines(spark, f"{data_dir.rstrip('/')}/{name}")
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

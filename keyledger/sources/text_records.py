@@ -34,17 +34,20 @@ def observed(parsed: DataFrame, label: str) -> DataFrame:
     )
 
 
-def parse_visit_lines(lines: DataFrame) -> DataFrame:
+def parse_visit_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Shop access-log lines ``day,visitor,url,amount`` as typed columns plus ``reason``.
 
+    The columns named in ``keep`` pass through.
+
     Fields are split on ',' keeping inner empty fields and dropping trailing ones.  A
     line needs at least four fields, and the visitor and amount (after trimming spaces)
     must be integers within 32 bits; further fields are ignored.  Reasons, first match
     wins: blank, short, visitor, amount.
     """
-    fields = lines.select("line", split_fields("line", ",").alias("f"))
+    fields = lines.select("line", *keep, split_fields("line", ",").alias("f"))
     typed = fields.select(
         "line",
+        *keep,
         F.size("f").alias("n_fields"),
         F.get("f", 0).alias("day"),
         parse_int32(F.get("f", 1)).alias("visitor"),
@@ -57,7 +60,7 @@ def parse_visit_lines(lines: DataFrame) -> DataFrame:
         .when(F.col("visitor").isNull(), "visitor")
         .when(F.col("amount").isNull(), "amount")
     )
-    return observed(typed.select("line", *VISIT_FIELDS, reason.alias("reason")), "visit_lines")
+    return observed(typed.select("line", *keep, *VISIT_FIELDS, reason.alias("reason")), "visit_lines")
 
 
 def parse_score_lines(lines: DataFrame) -> DataFrame:
