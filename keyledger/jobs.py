@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "sum_by_key": keyed.sum_by_key_job,
     "narrow_sums": keyed.narrow_sums,
     "group_values_by_key": keyed.group_values_by_key,
+    "value_list_parts": keyed.value_list_parts,
     "sort_by_key": keyed.sort_by_key,
     "top_n_per_key": keyed.top_n_per_key,
     "two_level_aggregate": keyed.two_level_aggregate_job,
@@ -76,6 +77,7 @@ JOBS: dict[str, Job] = {
     "semi_join_high_scorers": people.semi_join_high_scorers,
     "unmatched_scores": people.unmatched_scores,
     "cogroup_people": people.cogroup_people,
+    "people_list_parts": people.people_list_parts,
     "leaderboard_with_age": people.leaderboard_with_age,
     "age_band_scores": people.age_band_scores,
     "approx_score_quantiles": people.approx_score_quantiles,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keyledger.operators.aggregates import collect_sorted, narrow_int32, sum_by_key, two_level_aggregate
+from keyledger.operators.aggregates import collect_sorted, collect_sorted_chunks, narrow_int32, sum_by_key, two_level_aggregate
 from keyledger.operators.ranking import sort_spread, top_n_per_group
 from keyledger.operators.udfs import apply_scalar, user_fold
 from keyledger.sources.tables import read_table
@@ -89,6 +89,15 @@ def group_values_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 GROUP_VALUES_BY_KEY_SQL = "SELECT k, list(v ORDER BY v) AS vs FROM keyed_ints GROUP BY k"
 
 
+def value_list_parts(spark: SparkSession, data_dir: str, max_list: int = 100_000) -> DataFrame:
+    """The lists of ``group_values_by_key`` in numbered parts of at most ``max_list`` values."""
+    return collect_sorted_chunks(keyed_ints(spark, data_dir, "k", "v"), "k", "v", "vs", max_list)
+
+
+VALUE_LIST_PARTS_SQL = """SELECT k, CAST((place - 1) // 100000 AS INTEGER) AS part, list(v ORDER BY v) AS vs
+FROM (SELECT k, v, row_number() OVER (PARTITION BY k ORDER BY v) AS place FROM keyed_ints) GROUP BY 1, 2"""
+
+
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row, ordered by k ascending across the whole output."""
     rows = keyed_ints(spark, data_dir).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.operators.approx import approx_quantiles
-from keyledger.operators.joins import anti_join, cogroup, filter_in_list, join_on, semi_join
+from keyledger.operators.joins import anti_join, cogroup, cogroup_chunks, filter_in_list, join_on, semi_join
 from keyledger.operators.ranking import top_n_per_group
 from keyledger.session import run_dir
 from keyledger.sources.sinks import FolderStore, export_batches, write_json_lines
@@ -88,6 +88,11 @@ def cogroup_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return cogroup(ages(spark, data_dir), scores(spark, data_dir), "name", "age", "score", "ages", "scores")
 
 
+def people_list_parts(spark: SparkSession, data_dir: str, max_list: int = 100_000) -> DataFrame:
+    """The lists of ``cogroup_people`` in numbered parts of at most ``max_list`` ages and scores."""
+    return cogroup_chunks(ages(spark, data_dir), scores(spark, data_dir), "name", "age", "score", "ages", "scores", max_list)
+
+
 COGROUP_PEOPLE_SQL = """SELECT coalesce(a.name, s.name) AS name, coalesce(a.ages, []::INTEGER[]) AS ages,
   coalesce(s.scores, []::INTEGER[]) AS scores
 FROM (SELECT name, list(age ORDER BY age NULLS FIRST) AS ages FROM person_ages GROUP BY name) a
@@ -189,7 +194,7 @@ def per_partition_export(spark: SparkSession, data_dir: str, folder: str | None
     Returns the rows the store holds afterwards, read back as JSON lines.
     """
     store = FolderStore(folder or run_dir(spark, "per_partition_export"))
-    export_batches(scores(spark, data_dir), store.open, FolderStore.write_frame, store.close)
+    export_batches(scores(spark, data_dir), store.open, FolderStore.write_frame, store.close, store.abort)
     return spark.read.schema("name string, score int").json(store.folder + "/slice-*.json")
 
 

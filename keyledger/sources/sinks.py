@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row
 
@@ -21,11 +22,23 @@ def preview(df: DataFrame, n: int = 20) -> DataFrame:
     return df.limit(n)
 
 
+@contextmanager
+def aborting(conn: object, abort: Callable[[object], None] | None):
+    """Calls ``abort(conn)`` when the work inside fails, and passes the error on."""
+    try:
+        yield
+    except BaseException:
+        if abort is not None:
+            abort(conn)
+        raise
+
+
 def export_partitions(
     df: DataFrame,
     open_connection: Callable[[int], object],
     write_rows: Callable[[object, Iterable[Row]], None],
     close_connection: Callable[[object], None],
+    abort_connection: Callable[[object], None] | None = None,
 ) -> None:
     """Hand every slice of ``df`` to user code that opens one connection per slice.
 
@@ -33,7 +46,8 @@ def export_partitions(
     ``write_rows(conn, rows)`` receives the slice's rows as an iterator, and
     ``close_connection(conn)`` commits.  A failed slice is retried by Spark, so the
     store must treat a second delivery of the same slice as a replacement; errors
-    propagate and fail the job instead of being swallowed.
+    propagate and fail the job instead of being swallowed, after ``abort_connection(conn)``
+    has released the connection without committing.
     """
 
     def run_slice(rows: Iterable[Row]) -> None:
@@ -41,7 +55,8 @@ def export_partitions(
 
         slice_id = TaskContext.get().partitionId()
         conn = open_connection(slice_id)
-        write_rows(conn, rows)
+        with aborting(conn, abort_connection):
+            write_rows(conn, rows)
         close_connection(conn)
 
     df.foreachPartition(run_slice)
@@ -52,6 +67,7 @@ def export_batches(
     open_connection: Callable[[int], object],
     write_frame: Callable[[object, object], None],
     close_connection: Callable[[object], None],
+    abort_connection: Callable[[object], None] | None = None,
 ) -> int:
     """Like ``export_partitions``, but ``write_frame(conn, frame)`` receives the slice's
     rows as pandas DataFrames (Arrow batches) instead of one row at a time.
@@ -69,12 +85,13 @@ def export_batches(
 
         conn = open_connection(TaskContext.get().partitionId())
         rows = 0
-        for frame in frames:
-            # Integer columns with nulls arrive as floats; keep them integers.
-            for name in integral:
-                frame[name] = frame[name].astype("Int64")
-            write_frame(conn, frame)
-            rows += len(frame)
+        with aborting(conn, abort_connection):
+            for frame in frames:
+                # Integer columns with nulls arrive as floats; keep them integers.
+                for name in integral:
+                    frame[name] = frame[name].astype("Int64")
+                write_frame(conn, frame)
+                rows += len(frame)
         close_connection(conn)
         yield pd.DataFrame({"rows": [rows]})
 
@@ -83,22 +100,27 @@ def export_batches(
 
 
 class FolderStore:
-    """A small outside store: one JSON-lines file per slice in a shared folder.
+    """A small outside store: one JSON-lines file per slice in a shared folder or object store.
 
     ``open`` starts a private file for the slice's attempt and ``close`` renames it to
     the slice's final name, so a retried slice replaces its earlier delivery.
     """
 
     def __init__(self, folder: str):
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder if ":" in folder.split("/")[0] else f"file://{folder}"
+
+    def _place(self):
+        from pyarrow import fs
+
+        return fs.FileSystem.from_uri(self.folder)
 
     def open(self, slice_id: int):
-        import os
         import uuid
 
-        os.makedirs(self.folder, exist_ok=True)
-        tmp = os.path.join(self.folder, f".slice-{slice_id:05d}-{uuid.uuid4().hex}.tmp")
-        return {"slice": slice_id, "tmp": tmp, "fh": open(tmp, "w", encoding="utf-8")}
+        store, folder = self._place()
+        store.create_dir(folder, recursive=True)
+        tmp = f"{folder}/.slice-{slice_id:05d}-{uuid.uuid4().hex}.tmp"
+        return {"slice": slice_id, "tmp": tmp, "fh": store.open_output_stream(tmp)}
 
     @staticmethod
     def write(conn, rows) -> None:
@@ -106,7 +128,7 @@ class FolderStore:
 
         for row in rows:
             record = {k: v for k, v in row.asDict().items() if v is not None}
-            conn["fh"].write(json.dumps(record, ensure_ascii=False) + "\n")
+            conn["fh"].write((json.dumps(record, ensure_ascii=False) + "\n").encode())
 
     @staticmethod
     def write_frame(conn, frame) -> None:
@@ -121,10 +143,14 @@ class FolderStore:
 
         for record in frame.to_dict(orient="records"):
             clean = {k: v for k, v in record.items() if present(v)}
-            conn["fh"].write(json.dumps(clean, ensure_ascii=False, default=int) + "\n")
+            conn["fh"].write((json.dumps(clean, ensure_ascii=False, default=int) + "\n").encode())
 
     def close(self, conn) -> None:
-        import os
+        store, folder = self._place()
+        conn["fh"].close()
+        store.move(conn["tmp"], f"{folder}/slice-{conn['slice']:05d}.json")
 
+    def abort(self, conn) -> None:
+        """Drop the file of a failed attempt."""
         conn["fh"].close()
-        os.replace(conn["tmp"], os.path.join(self.folder, f"slice-{conn['slice']:05d}.json"))
+        self._place()[0].delete_file(conn["tmp"])

@@ -178,3 +178,32 @@ def test_chunked_cogroup_concatenates_to_cogroup(spark, max_list):
     for name, (idx, a, s) in parts.items():
         assert idx == list(range(len(idx)))
         assert (a, s) == whole[name]
+
+
+def test_a_failing_slice_releases_its_connection_and_leaves_no_file(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "store")
+    store = FolderStore(folder)
+
+    def fail(conn, rows):
+        FolderStore.write(conn, rows)
+        raise RuntimeError("the store went away")
+
+    with pytest.raises(Exception, match="the store went away"):
+        export_partitions(spark.range(10).coalesce(1), store.open, fail, store.close, store.abort)
+    assert os.listdir(folder) == []
+
+
+def test_list_parts_hold_the_whole_lists(spark):
+    from keyledger.plans import keyed, people
+    from tests.conftest import assert_matches_sql
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    assert_matches_sql(keyed.value_list_parts(spark, odd), odd, keyed.VALUE_LIST_PARTS_SQL)
+    whole = {r.name: (r.ages, r.scores) for r in people.cogroup_people(spark, odd).collect()}
+    parts = {}
+    for r in people.people_list_parts(spark, odd, max_list=2).orderBy("part").collect():
+        assert max(len(r.ages), len(r.scores)) <= 2
+        ages, scores = parts.setdefault(r.name, ([], []))
+        ages += r.ages
+        scores += r.scores
+    assert parts == whole
