@@ -87,8 +87,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
     """Train on at most ``max_rows`` labelled documents, those with the smallest id digests.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic; rows with a null label are
-    left out, null texts are empty.  One task trains on the bounded sample and only the
-    weights return.  Without labelled rows the model scores every text alike.
+    left out, null texts are empty.  The chosen ids, ``max_rows`` at most, go to every task, so
+    no text is shuffled to find them.  One task trains on the bounded sample and only the weights
+    return.  Without labelled rows the model scores every text alike.
     """
     chosen = (
         labels.where("toxic is not null and doc_id is not null")
@@ -114,7 +115,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_
         model = fit_ftrl(rows, table.column("label").to_numpy())
         return pa.table({"features": [model.features.tobytes()], "weights": [model.weights.tobytes()], "intercept": [model.intercept]})
 
-    sample = docs.select("doc_id", "text").join(chosen, "doc_id").select("place", "label", "text")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("place", "label", "text")
     fitted = (
         sample.mapInArrow(extract, "place long, label int, features binary")
         .groupBy(F.lit(0).alias("all")).applyInArrow(fit, "features binary, weights binary, intercept double").first()
