@@ -2,51 +2,26 @@
 
 * Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``): a fixed-size
   sketch per group and task, merged after the shuffle.
-* Heavy hitters use mergeable Misra-Gries summaries.  Every task folds its Arrow
-  batches into at most ``capacity`` counters; when there are more, the
-  (capacity+1)-th largest count is subtracted from all and non-positive counters are
-  dropped.  Each counter then undercounts its token by at most n/(capacity+1) for a
-  task that saw n tokens, so summing the per-task summaries by token undercounts by at
-  most N/(capacity+1) overall.
+* Heavy hitters use Spark's mergeable frequent-items sketches (``approx_top_k``): every
+  task keeps a bounded number of counters, and only these are shuffled.
 * Quantiles use Spark's mergeable Greenwald-Khanna summaries (``percentile_approx``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.operators.ranking import top_k
-
-
-def _misra_gries(column: str, capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[column].value_counts(sort=False)
-            summary = summary.add(counts, fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({column: summary.index.astype(object), "n_est": summary.to_numpy(dtype="int64")})
 
-    return summarize
+def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` values of ``column`` with the largest estimated counts (``n_est``).
 
-
-def heavy_hitters(df: DataFrame, column: str, k: int, capacity: int = 2000) -> DataFrame:
-    """The ``k`` values of ``column`` (as strings) with the largest estimated counts (``n_est``).
-
-    Estimates are lower bounds that miss at most N/(capacity+1) of a value's count,
-    where N is the number of rows.  Ties in the estimate go to the smaller value.
+    With N rows, an estimate is off by at most 3.5 N / ``capacity``, the number of values
+    counted at a time, and exact as long as no more than that occur.  Nulls do not count.
     """
-    summaries = df.select(F.col(column).cast("string").alias(column)).mapInPandas(
-        _misra_gries(column, capacity), f"{column} string, n_est long"
-    )
-    merged = summaries.groupBy(column).agg(F.sum("n_est").alias("n_est"))
-    return top_k(merged, [F.col("n_est").desc(), F.col(column).asc()], k, rank_col=None)
+    rows = df.where(F.col(column).isNotNull())
+    top = rows.agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(capacity)).alias("top"))
+    return top.select(F.inline("top")).toDF(column, "n_est")
 
 
 def approx_distinct(df: DataFrame, column: str, rsd: float = 0.004) -> DataFrame:

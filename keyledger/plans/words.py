@@ -150,7 +150,7 @@ def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.00
     return approx_distinct(tokens(read_lines(spark, data_dir, "word_lines")), "token", rsd)
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """The ``k`` most frequent word tokens estimated with bounded Misra-Gries summaries."""
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 10, capacity: int = 10_000) -> DataFrame:
+    """The ``k`` most frequent word tokens estimated in bounded memory."""
     hitters = heavy_hitters(tokens(read_lines(spark, data_dir, "word_lines")), "token", k, capacity)
     return hitters.select(F.col("token").alias("word"), "n_est")

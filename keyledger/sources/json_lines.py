@@ -3,7 +3,7 @@
 A line that is not one complete JSON object is rejected with reason ``malformed`` and
 goes to the quarantine.  Members are looked up by name in any order; a member counts
 only when its JSON type matches (a quoted number or a fraction is not an integer), and
-otherwise reads as null.  Extra members are ignored.
+otherwise reads as null.  Extra members are ignored, and the last of a repeated member counts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keyledger.functions.json_members import json_int_member, json_object, json_string_member
+from keyledger.functions.json_members import int_value, json_member, json_object, repeating_object, string_value
 from keyledger.sources.text_records import observed
 
 # Member kinds: JSON string, JSON integer within 32 bits, JSON integer within 64 bits.
@@ -21,15 +21,18 @@ KINDS = ("string", "int32", "int64")
 def parse_json_lines(lines: DataFrame, members: dict[str, str], column: str = "line") -> DataFrame:
     """Columns ``line``, one per member (by kind) and ``reason`` (null when the line is an object)."""
     docs = lines.select(F.col(column).alias("line"), json_object(column).alias("_doc"))
+    doc, repeating = F.col("_doc"), F.col("_repeating")
+    docs = docs.withColumn("_repeating", F.when(doc.isNull(), repeating_object("line", list(members))))
     typed = []
     for name, kind in members.items():
+        value = F.when(doc.isNotNull(), json_member(doc, name)).otherwise(repeating.getField(name))
         if kind == "string":
-            typed.append(json_string_member(F.col("_doc"), name).alias(name))
+            typed.append(string_value(value).alias(name))
         elif kind in ("int32", "int64"):
-            typed.append(json_int_member(F.col("_doc"), name, bits=int(kind[3:])).alias(name))
+            typed.append(int_value(value, bits=int(kind[3:])).alias(name))
         else:
             raise ValueError(f"unknown member kind {kind!r}; expected one of {KINDS}")
-    reason = F.when(F.col("_doc").isNull(), F.lit("malformed"))
+    reason = F.when(doc.isNull() & repeating.isNull(), F.lit("malformed"))
     return observed(docs.select("line", *typed, reason.alias("reason")), "json_lines")
 
 

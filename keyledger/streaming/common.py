@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keyledger.session import local_cores
@@ -34,8 +37,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet") -
     Only that partition is replaced, so replaying a batch after a restart rewrites its
     own rows and leaves other batches untouched.
     """
-    from pyspark.sql import functions as F
-
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
@@ -57,6 +58,34 @@ def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def read_updates(spark: SparkSession, root: str, schema: str, upto: int | None = None) -> DataFrame:
+    """The rows that make up the table at ``root``: its last snapshot and the batches after it.
+
+    With ``upto``, the table as of that batch, from snapshots before it.
+    """
+    snapshots, batches = read_batches(spark, f"{root}-snapshots", schema), read_batches(spark, root, schema)
+    if upto is not None:
+        snapshots, batches = snapshots.where(F.col(BATCH) < upto), batches.where(F.col(BATCH) <= upto)
+    last = snapshots.agg(F.max(BATCH)).first()[0]
+    if last is None:
+        return batches
+    return snapshots.where(F.col(BATCH) == last).unionByName(batches.where(F.col(BATCH) > last))
+
+
+def write_update(
+    df: DataFrame, root: str, batch_id: int, schema: str, merge: Callable[[DataFrame], DataFrame], every: int = 50
+) -> None:
+    """Write a batch as ``write_batch`` does, and after every ``every`` batches a snapshot.
+
+    ``merge`` turns rows of many batches into one row per key.  A snapshot holds the merged
+    table so far, so that readers need at most ``every`` batches besides it; older batches
+    and snapshots may then be deleted.  A replayed batch writes the same snapshot again.
+    """
+    write_batch(df, root, batch_id)
+    if (batch_id + 1) % every == 0:
+        write_batch(merge(read_updates(df.sparkSession, root, schema, upto=batch_id)), f"{root}-snapshots", batch_id)
+
+
 def start(
     stream: DataFrame,
     checkpoint: str,

@@ -20,7 +20,15 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_visit_lines
-from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_batches, read_updates, run_until_done, start, stream_session, write_batch, write_update
+
+INCREMENTS = "day string, visitors long, sales long"
+
+
+def daily_totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("day").agg(
+        F.sum("visitors").cast("long").alias("visitors"), F.sum("sales").cast("long").alias("sales")
+    )
 
 
 def daily_increments(lines: DataFrame) -> DataFrame:
@@ -76,7 +84,7 @@ def start_daily_metrics(
                 F.sum(F.when(F.col("kind") == "visitor", F.col("v")).otherwise(0)).alias("visitors"),
                 F.sum(F.when(F.col("kind") == "sales", F.col("v")).otherwise(0)).alias("sales"),
             )
-            write_batch(per_day, increments_root, batch_id)
+            write_update(per_day, increments_root, batch_id, INCREMENTS, daily_totals)
             write_batch(batch.where(F.col("kind") == "bad").select("line", "reason"), quarantine_root, batch_id)
         finally:
             batch.unpersist()
@@ -89,10 +97,7 @@ def start_daily_metrics(
 
 def daily_metrics_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The current result table: per day, distinct visitors and sales so far."""
-    increments = read_batches(spark, f"{out_root}/increments", "day string, visitors long, sales long")
-    return increments.groupBy("day").agg(
-        F.sum("visitors").cast("long").alias("visitors"), F.sum("sales").cast("long").alias("sales")
-    )
+    return daily_totals(read_updates(spark, f"{out_root}/increments", INCREMENTS))
 
 
 def quarantined_lines(spark: SparkSession, out_root: str) -> DataFrame:

@@ -23,7 +23,13 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_score_lines
-from keyledger.streaming.common import BATCH, read_batches, run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import BATCH, read_updates, run_until_done, start, stream_session, write_batch, write_update
+
+TOPS = "name string, top array<int>"
+
+
+def latest_tops(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("name").agg(F.max_by("top", BATCH).alias("top"))
 
 
 def _merge_top(n: int):
@@ -76,7 +82,8 @@ def start_leaderboard(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            write_batch(batch.where(F.col("line").isNull()).select("name", "top"), f"{out_root}/updates", batch_id)
+            tops_now = batch.where(F.col("line").isNull()).select("name", "top")
+            write_update(tops_now, f"{out_root}/updates", batch_id, TOPS, latest_tops)
             write_batch(batch.where(F.col("line").isNotNull()).select("line"), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
@@ -87,8 +94,7 @@ def start_leaderboard(
 
 
 def leaderboard_result(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = read_batches(spark, f"{out_root}/updates", "name string, top array<int>")
-    return updates.groupBy("name").agg(F.max_by("top", BATCH).alias("top"))
+    return latest_tops(read_updates(spark, f"{out_root}/updates", TOPS))
 
 
 def streaming_leaderboard(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

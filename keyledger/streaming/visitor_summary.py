@@ -20,7 +20,19 @@ from keyledger.plans.visits import DATE_PATTERN
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import parse_visit_lines
-from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_updates, run_until_done, start, stream_session, write_batch, write_update
+
+INCREMENTS = "visitor int, visits long, active_days long, sales long, first_day date, last_day date"
+
+
+def visitor_totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy("visitor").agg(
+        F.sum("visits").cast("long").alias("visits"),
+        F.sum("active_days").cast("long").alias("active_days"),
+        F.sum("sales").cast("long").alias("sales"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+    )
 
 
 def visitor_increments(lines: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def start_visitor_summary(
                     F.max("date").alias("last_day"),
                 )
             )
-            write_batch(per_visitor, f"{out_root}/increments", batch_id)
+            write_update(per_visitor, f"{out_root}/increments", batch_id, INCREMENTS, visitor_totals)
             write_batch(batch.where(F.col("kind") == "bad").select("line", "reason"), f"{out_root}/quarantine", batch_id)
         finally:
             batch.unpersist()
@@ -85,15 +97,7 @@ def start_visitor_summary(
 
 def visitor_summary_result(spark: SparkSession, out_root: str) -> DataFrame:
     """The current result table: per visitor, visits, active days, sales, first and last date."""
-    increments = read_batches(
-        spark, f"{out_root}/increments", "visitor int, visits long, active_days long, sales long, first_day date, last_day date")
-    return increments.groupBy("visitor").agg(
-        F.sum("visits").cast("long").alias("visits"),
-        F.sum("active_days").cast("long").alias("active_days"),
-        F.sum("sales").cast("long").alias("sales"),
-        F.min("first_day").alias("first_day"),
-        F.max("last_day").alias("last_day"),
-    )
+    return visitor_totals(read_updates(spark, f"{out_root}/increments", INCREMENTS))
 
 
 def streaming_visitor_summary(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -17,7 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from keyledger.session import run_dir
 from keyledger.sources.tables import stream_lines, table_path
 from keyledger.sources.text_records import tokens
-from keyledger.streaming.common import read_batches, run_until_done, start, stream_session, write_batch
+from keyledger.streaming.common import read_updates, run_until_done, start, stream_session, write_update
+
+COUNTS = "word string, n long"
+
+
+def latest_counts(updates: DataFrame) -> DataFrame:
+    return updates.groupBy("word").agg(F.max("n").alias("n"))
 
 
 def start_word_count(
@@ -35,7 +41,7 @@ def start_word_count(
     ).agg(F.count(F.lit(1)).alias("n"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_root}/updates", batch_id)
+        write_update(batch, f"{out_root}/updates", batch_id, COUNTS, latest_counts)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -43,8 +49,7 @@ def start_word_count(
 
 
 def word_count_result(spark: SparkSession, out_root: str) -> DataFrame:
-    updates = read_batches(spark, f"{out_root}/updates", "word string, n long")
-    return updates.groupBy("word").agg(F.max("n").alias("n"))
+    return latest_counts(read_updates(spark, f"{out_root}/updates", COUNTS))
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from keyledger.operators.udfs import apply_grouped, user_fold
 from keyledger.plans import keyed
 from keyledger.sources.json_lines import parse_json_lines
 from keyledger.streaming import daily_metrics, leaderboard, restart, visitor_summary, word_count
+from keyledger.streaming.common import read_updates, write_update
 
 
 def test_only_complete_json_objects_are_accepted(spark):
@@ -23,6 +24,30 @@ def test_only_complete_json_objects_are_accepted(spark):
     assert got[good[0]]["a.b"] == "x" and got[good[1]].n == 2
 
 
+def test_the_last_of_a_repeated_json_member_counts(spark):
+    good = {'{"s":"x","s":"y","n":1}': ("y", 1), '{"n":5,"n":"6","s":"z"}': ("z", None), '{"s":"t","o":{"a":1,"a":2}}': ("t", None),
+            '{"s":{"a":1,"a":2},"n":4}': (None, 4)}
+    bad = ['{"n":1,"n":2} trailing', '{"n":1,"n":2}}', '{"n":1,"n":2},', "{'n':1}", '{"s":"a\tb"}', '{"n":1,"n":2}] [', '{"n":1,"n":']
+    rows = spark.createDataFrame([(x,) for x in [*good, *bad]], "line string")
+    got = {r.line: r for r in parse_json_lines(rows, {"s": "string", "n": "int64"}).collect()}
+    assert {x: (got[x].s, got[x].n) for x in good} == good and not any(got[x].reason for x in good)
+    assert all(got[x].reason == "malformed" for x in bad)
+
+
+def test_snapshots_replace_older_batches_and_survive_replays(spark, scratch_dir):
+    root = f"{scratch_dir}/updates"
+
+    def write(batch_id, n):
+        rows = spark.createDataFrame([("a", n), (f"w{batch_id}", 1)], word_count.COUNTS)
+        write_update(rows, root, batch_id, word_count.COUNTS, word_count.latest_counts, every=2)
+
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        write(batch_id, 10 * batch_id)
+    updates = read_updates(spark, root, word_count.COUNTS)
+    assert {r.batch_id for r in updates.select("batch_id").distinct().collect()} == {3, 4}
+    assert dict(word_count.latest_counts(updates).collect()) == {"a": 40, "w0": 1, "w1": 1, "w2": 1, "w3": 1, "w4": 1}
+
+
 @pytest.mark.parametrize("lines", [[], ["", "no log line"]])
 def test_streams_over_logs_without_valid_lines_return_no_rows(spark, scratch_dir, lines):
     for name in ("visit_log", "group_score_lines"):

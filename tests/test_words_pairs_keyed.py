@@ -141,13 +141,13 @@ def test_approx_token_estimates_within_bounds(spark):
     assert abs(distinct - len(exact)) <= 0.02 * len(exact)
     total = sum(exact.values())
     c10 = sorted(exact.values(), reverse=True)[9]
-    top = words.approx_top_words(spark, ODD(), capacity=200).collect()
+    top = words.approx_top_words(spark, ODD()).collect()
     assert len(top) <= 10
     for r in top:
-        assert abs(r.n_est - exact[r.word]) <= 0.001 * total + total / 201
-        assert exact[r.word] >= c10 - 0.002 * total - total / 201
+        assert abs(r.n_est - exact[r.word]) <= 0.001 * total
+        assert exact[r.word] >= c10 - 0.002 * total
     returned = {r.word for r in top}
-    assert all(w in returned for w, n in exact.items() if n > c10 + 0.002 * total + total / 201)
+    assert all(w in returned for w, n in exact.items() if n > c10 + 0.002 * total)
 
 
 def test_split_with_a_longer_or_special_separator(spark):
