@@ -16,6 +16,7 @@ can number them; a split that changes in between is an error.
 from __future__ import annotations
 
 import uuid
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -67,16 +68,10 @@ def write_token_shards(docs: DataFrame, folder: str, ranks: bytes, key: int = 0,
     texts = docs.select("doc_id", "text")
     stride = 2 * sequence
 
-    def tokens(encoding, batch):
-        end = np.array([encoding.n_vocab], np.uint16)
-        for text in batch.column("text"):
-            ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=())
-            yield np.concatenate([ids.astype(np.uint16), end])
-
     def count(batches):
         encoding, total = _tokenizer(ranks), 0
         for batch in batches:
-            total += sum(-(-len(ids) // sequence) for ids in tokens(encoding, batch))
+            total += sum(len(encoding.encode_ordinary(text or "")) // sequence + 1 for text in batch.column("text").to_pylist())
         yield pa.RecordBatch.from_pydict({"split": [TaskContext.get().partitionId()], "n": [total]})
 
     counts = dict(sorted(map(tuple, texts.mapInArrow(count, "split long, n long").collect())))
@@ -88,7 +83,7 @@ def write_token_shards(docs: DataFrame, folder: str, ranks: bytes, key: int = 0,
         encoding, split = _tokenizer(ranks), TaskContext.get().partitionId()
         number, stop = starts.get(split, 0), starts.get(split, 0) + counts.get(split, 0)
         for batch in batches:
-            ids = list(tokens(encoding, batch))
+            ids = [array("H", [*encoding.encode_ordinary(text or ""), end_id]) for text in batch.column("text").to_pylist()]
             parts = np.array([-(-len(x) // sequence) for x in ids], np.int64)
             if number + parts.sum() > stop:
                 break
