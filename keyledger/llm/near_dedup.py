@@ -63,7 +63,7 @@ class _Shingles:
         keys = np.sort(np.concatenate([row, short]).astype(np.uint64) << np.uint64(_HASH_BITS) | found)
         if len(keys):
             keys = keys[np.r_[True, keys[1:] != keys[:-1]]]
-        cuts = np.searchsorted(keys, np.arange(len(offsets), dtype=np.uint64) << np.uint64(_HASH_BITS))
+        cuts = np.r_[np.searchsorted(keys, np.arange(len(offsets) - 1, dtype=np.uint64) << np.uint64(_HASH_BITS)), len(keys)]
         return keys & np.uint64((1 << _HASH_BITS) - 1), cuts
 
 

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from keyledger.llm import bpe, chat, decontamination, fingerprints, near_dedup, quality, substring_dedup, suffix_dedup, token_shards, toxicity
 from keyledger.llm.arrays import spans
@@ -51,6 +52,14 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {k: (len(sets[k]), root[k], root[k] == k) for k in texts}
 
 
+def test_near_duplicates_among_thousands_of_short_texts_in_one_batch(spark):
+    copies = {4999: 4095, 4998: 4094}
+    number = F.when(F.col("id") > 4997, F.col("id") - 904).otherwise(F.col("id"))
+    docs = spark.range(0, 5000, 1, 1).select(F.col("id").alias("doc_id"), F.concat(F.lit("note "), number).alias("text"))
+    got = near_dedup.near_duplicates(docs).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (1, copies.get(k, k)) for k in range(5000)}
+
+
 def covered(found, size):
     out = np.zeros(size, bool)
     for s in found:
