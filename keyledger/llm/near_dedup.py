@@ -9,17 +9,20 @@ threshold, and linked documents form components.
 2.  The representatives enter several independent trees.  A node of a tree picks minwise
     tokens at random, about 1/threshold of them, and its documents branch by their values.
     Similar documents keep sharing nodes while others part.  A node that has become small is
-    a leaf; only large nodes branch on, so the work follows the crowded places.
+    a leaf; only large nodes branch on, so the work follows the crowded places.  Each level can
+    part a similar pair, so documents in large nodes enter more trees: as many as it takes to
+    find a pair exactly at the threshold with probability ``RECALL`` at the greatest depth.
 3.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
     compared again on full shingle sets, fetched for those documents alone.
 
-A node that stays large after ``MAX_DEPTH`` passes (long texts that differ in a word or two)
+A node that stays large after ``MAX_DEPTH`` levels (long texts that differ in a word or two)
 is compared block by block instead, which is exhaustive as well.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +36,10 @@ from keyledger.llm.components import connected_components
 from keyledger.sources.tables import read_table
 
 TOKENS = 64
-TREES = 12
+TREES = 16
+RECALL = 0.999
 LEAF_SIZE = 1024
-MAX_DEPTH = 16
+MAX_DEPTH = 12
 SLACK = 0.2
 _HASH_BITS = 52
 
@@ -98,26 +102,44 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         profile, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>")
 
 
+def _trees(threshold: float) -> int:
+    """How many trees bring a pair at the threshold, if its signatures are near enough, into one leaf with probability RECALL."""
+    whole, part = divmod(1 / threshold, 1)
+    equal = np.arange(1, TOKENS + 1)
+    chance = np.array([comb(TOKENS, int(k)) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in equal])
+    chance[equal < (threshold - SLACK) * TOKENS] = 0
+    together = np.ones(TOKENS)
+    for _ in range(MAX_DEPTH):
+        stays = together * equal / TOKENS
+        together = 1 - (1 - stays) ** whole * (1 - part * stays)
+    trees = TREES
+    while chance @ (1 - together) ** trees > 1 - RECALL:
+        trees += 1
+    return trees
+
+
 def _branch(members: DataFrame, threshold: float) -> DataFrame:
-    """The children of each (node, id, tokens): a token by lot, and sometimes a second one."""
+    """The children (node, id) of each (node, id, tokens): 1/threshold tokens by lot, rounded up or down by lot."""
     def child(k: int):
         pick = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int")
         return F.xxhash64("node", pick, F.get("tokens", pick))
 
-    second = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1_000_000)) < int(1_000_000 * (1 / threshold - 1))
-    children = F.explode(F.when(second, F.array(child(0), child(1))).otherwise(F.array(child(0)))).alias("node")
-    return members.select("id", "tokens", children)
+    whole, part = divmod(1 / threshold, 1)
+    one_more = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1_000_000)) < int(1_000_000 * part)
+    fewer = [child(k) for k in range(int(whole))]
+    children = F.when(one_more, F.array(*fewer, child(int(whole)))).otherwise(F.array(*fewer))
+    return members.select("id", F.explode(children).alias("node")).distinct()
 
 
 def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
     """(node, id) of all leaves with two documents or more, over all trees."""
-    tokens = representatives.select("id", "tokens")
-    large = tokens.select("id", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(TREES).cast("long"))).alias("node"))
-    leaves = None
+    def roots(documents: DataFrame, first: int, last: int) -> DataFrame:
+        return documents.select("id", "tokens", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("node"))
+
+    tokens, trees = representatives.select("id", "tokens"), _trees(threshold)
+    large, leaves = roots(tokens, 1, TREES), None
     for depth in range(MAX_DEPTH):
-        # Below the first level every node is known to be large: two levels cost one pass.
-        children = _branch(large, threshold) if depth == 0 else _branch(_branch(large, threshold), threshold)
-        members = materialise(children.select("id", "node").distinct(), "near-dedup-nodes")
+        members = materialise(_branch(large, threshold), "near-dedup-nodes")
         sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         sized = materialise(members.join(sizes, "node"), "near-dedup-sizes")
         small = sized.where(F.col("size") <= LEAF_SIZE).select("node", "id")
@@ -125,7 +147,10 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
         rest = sized.where(F.col("size") > LEAF_SIZE)
         if rest.isEmpty():
             return leaves
-        large = rest.select("node", "id").join(tokens, "id")
+        large = rest.select("id", "node").join(tokens, "id").select("id", "tokens", "node")
+        if depth == 0 and trees > TREES:
+            # A pair parted below the first level has both its documents in large nodes here.
+            large = large.union(roots(tokens.join(rest.select("id"), "id", "left_semi"), TREES + 1, trees))
     # Every pair of blocks is a leaf: a block takes part once for each block of its node.
     half = LEAF_SIZE // 2
     blocks = F.ceil(F.col("size") / half).cast("int")

@@ -60,6 +60,17 @@ def test_near_duplicates_among_thousands_of_short_texts_in_one_batch(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (1, copies.get(k, k)) for k in range(5000)}
 
 
+def test_near_duplicates_are_found_in_a_crowd(spark, monkeypatch):
+    """Pairs share 170 of 200 words, which is just the threshold, but none that only they have; other documents share about 140 of 230."""
+    monkeypatch.setattr(near_dedup, "LEAF_SIZE", 64)
+    pairs = 1200
+    common = [[f"all{i}" for i in range(110)] + [f"either{i}x{random.Random(61 * k + i).randrange(2)}" for i in range(60)] for k in range(pairs)]
+    texts = [(k, " ".join(common[k // 2] + [f"own{k}x{i}" for i in range(15)])) for k in range(2 * pairs)]
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), 0.85, 1).collect()
+    assert all(r.component_id in (r.doc_id, r.doc_id // 2 * 2) for r in got)
+    assert sum(not r.kept for r in got) >= 0.999 * pairs
+
+
 def covered(found, size):
     out = np.zeros(size, bool)
     for s in found:
