@@ -20,6 +20,11 @@ from keyledger.sources.tables import read_table
 
 #: The words each seed keeps, counted from its first; each has six of up to ten words.
 SEEDS = ((0, 1, 2, 3, 4, 5), (0, 1, 3, 4, 6, 8), (0, 2, 3, 6, 8, 9))
+#: Wide masks have few places in items of 8 to 12 words; with these, any fifth of the words may differ there too.
+SHORT_SEEDS = ((0, 1, 3, 5, 6, 7), (0, 2, 3, 4, 6, 7), (0, 1, 2, 5, 6, 7))
+#: (seed, fewest words, most words) of the items it is for; under six words the whole item is the seed.
+_USES = (
+    *((seed, 6, None) for seed in SEEDS), *((seed, 8, 12) for seed in SHORT_SEEDS), *((tuple(range(n)), n, n) for n in range(1, 6)))
 #: The benchmark's seeds go to every task up to this many rows, about 40 bytes each; more are joined by shuffle.
 BROADCAST_SEEDS = 500_000
 
@@ -30,17 +35,20 @@ def _word_hashes(text: str):
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(texts: DataFrame) -> DataFrame:
+def _seeds(texts: DataFrame, uses: list[tuple], items: bool = False) -> DataFrame:
     """One row per seed of ``texts`` (words, ...): its hash, and the place of its first word.
 
-    Near a text's end, where a wide mask does not fit, only the narrower ones apply.
+    Near a text's end, where a wide mask does not fit, only the narrower ones apply.  Benchmark
+    ``items`` have only the seeds meant for their length.
     """
-    last = F.greatest(F.size("words") - 6, F.lit(0))
-    placed = texts.select("*", F.explode(F.sequence(F.lit(0), last)).alias("place"))
-    hashes = [
-        F.when(F.col("place") + seed[-1] < F.size("words"), F.xxhash64(F.lit(k), *(F.get("words", F.col("place") + i) for i in seed)))
-        for k, seed in enumerate(SEEDS)
-    ]
+    size = F.size("words")
+    placed = texts.select("*", F.explode(F.sequence(F.lit(0), F.greatest(size - min(len(seed) for seed, _, _ in uses), F.lit(0)))).alias("place"))
+    hashes = []
+    for seed, fewest, most in uses:
+        fits = F.col("place") + seed[-1] < size
+        if items:
+            fits &= size.between(fewest, most) if most else size >= fewest
+        hashes.append(F.when(fits, F.xxhash64(F.lit(str(seed)), *(F.get("words", F.col("place") + i) for i in seed))))
     return placed.select("*", F.explode(F.array(*hashes)).alias("seed")).where("seed is not null")
 
 
@@ -49,21 +57,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, ag
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text.  An item counts as found when
     ``agreement`` of ``overlap`` words in a row are the same; an item with fewer words has to
-    agree over its whole length, and one with fewer than eight is ordinary language and not
-    searched.  For each pair the place with most agreeing words is returned, the earliest of
-    equals.  Null texts match nothing; rows of ``docs`` that share an id count as one document.
+    agree over its whole length, and one with fewer than eight has to occur word for word.  For
+    each pair the place with most agreeing words is returned, the earliest of equals.  Texts
+    without words match nothing; rows of ``docs`` that share an id count as one document.
     """
     items = materialise(
-        benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= 8).distinct(), "decontamination-items")
+        benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") > 0).distinct(), "decontamination-items")
+    lengths = [n for n, in items.select(F.least(F.size("words"), F.lit(13))).distinct().collect()]
+    uses = [use for use in _USES if any(use[1] <= n <= (use[2] or n) for n in lengths)] or [_USES[0]]
     wanted = materialise(
-        _seeds(items).select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_words"),
+        _seeds(items, uses, items=True).select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_words"),
                              F.xxhash64("words").alias("version")).distinct(), "decontamination-seeds")
     if wanted.count() <= BROADCAST_SEEDS:
         wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", _word_hashes("text").alias("words"))
     shift = F.col("place") - F.col("item_place")
     begin, end = F.greatest(shift, F.lit(0)), F.least(shift + F.col("item_words"), F.size("words"))
-    aligned = _seeds(texts).join(wanted, "seed").select(
+    aligned = _seeds(texts, uses).join(wanted, "seed").select(
         "doc_id", "item_id", "version", begin.alias("first_word"), (begin - shift).alias("skipped"),
         F.slice("words", begin + 1, end - begin).alias("found")).distinct()
     items = items.select("item_id", "words", F.xxhash64("words").alias("version"))
@@ -72,9 +82,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, ag
     best = F.array_max(F.transform(
         F.sequence(F.lit(1), F.size("same") - width + 1),
         lambda i: F.aggregate(F.slice("same", i, width), F.lit(0), lambda a, b: a + b)))
+    enough = F.when(F.size("words") < 8, width).otherwise(F.ceil(width * agreement))
     return (
         aligned.join(items, ["item_id", "version"]).withColumn("same", same)
-        .where(F.size("same") >= width).where(best >= F.ceil(width * agreement))
+        .where(F.size("same") >= width).where(best >= enough)
         .select("doc_id", "item_id", "first_word", F.size("same").alias("n_words"),
                 F.aggregate("same", F.lit(0), lambda a, b: a + b).alias("n_agreeing"))
         .groupBy("doc_id", "item_id")
