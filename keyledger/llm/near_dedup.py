@@ -102,14 +102,14 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         profile, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>")
 
 
-def _trees(threshold: float) -> int:
-    """How many trees bring a pair at the threshold, if its signatures are near enough, into one leaf with probability RECALL."""
+def _trees(threshold: float, depth: int) -> int:
+    """How many trees bring a pair at the threshold, if its signatures are near enough, into one leaf with probability RECALL, ``depth`` levels down."""
     whole, part = divmod(1 / threshold, 1)
     equal = np.arange(1, TOKENS + 1)
     chance = np.array([comb(TOKENS, int(k)) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in equal])
     chance[equal < (threshold - SLACK) * TOKENS] = 0
     together = np.ones(TOKENS)
-    for _ in range(MAX_DEPTH):
+    for _ in range(depth):
         stays = together * equal / TOKENS
         together = 1 - (1 - stays) ** whole * (1 - part * stays)
     trees = TREES
@@ -136,7 +136,9 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
     def roots(documents: DataFrame, first: int, last: int) -> DataFrame:
         return documents.select("id", "tokens", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("node"))
 
-    tokens, trees = representatives.select("id", "tokens"), _trees(threshold)
+    tokens, trees = representatives.select("id", "tokens"), _trees(threshold, MAX_DEPTH)
+    # Down to this level the first trees are enough, so only documents still in large nodes there enter more.
+    shallow = max(d for d in (1, 2, 3) if d == 1 or _trees(threshold, d) == TREES)
     large, leaves = roots(tokens, 1, TREES), None
     for depth in range(MAX_DEPTH):
         members = materialise(_branch(large, threshold), "near-dedup-nodes")
@@ -148,8 +150,7 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
         if rest.isEmpty():
             return leaves
         large = rest.select("id", "node").join(tokens, "id").select("id", "tokens", "node")
-        if depth == 0 and trees > TREES:
-            # A pair parted below the first level has both its documents in large nodes here.
+        if depth + 1 == shallow and trees > TREES:
             large = large.union(roots(tokens.join(rest.select("id"), "id", "left_semi"), TREES + 1, trees))
     # Every pair of blocks is a leaf: a block takes part once for each block of its node.
     half = LEAF_SIZE // 2
