@@ -11,6 +11,9 @@
     token_shards      token sequences in a keyed training order, as fixed-stride files
     toxicity          a sparse FTRL-proximal toxicity model
     fingerprints      order-sensitive MinHash fingerprints
+    line_dedup        repeated lines by sorted hashes, as bitmaps over each document's lines
+    hard_negatives    near vectors of another label, found between angular bounds
+    token_alignment   tokens of two tokenizers matched by the bytes that they cover
 
 Each module works on any DataFrame with an id column and a text column.
 """

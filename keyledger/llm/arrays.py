@@ -127,6 +127,14 @@ class RollingHash:
         length = (ends - starts).astype(np.uint64)
         return mix((sums[ends] - sums[starts]) * self.down[starts] + length * np.uint64(_ODD[1]))
 
+    def whole(self, data: bytes, values: np.ndarray) -> int:
+        """The hash of all of ``data`` as one stretch, with a value per byte, in bounded memory."""
+        total = 0
+        for at in range(0, len(data), SLICE_BYTES):
+            part = np.frombuffer(data, np.uint8, min(SLICE_BYTES, len(data) - at), at)
+            total += int(self.sums(values[part])[-1]) * pow(self.base, at, 2**64)
+        return int(mix(np.array([(total + len(data) * _ODD[1]) % 2**64], np.uint64))[0])
+
 
 def row_of(counts_before: np.ndarray) -> np.ndarray:
     """For each item, the text it belongs to, given the number of items before each text."""
