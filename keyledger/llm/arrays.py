@@ -21,10 +21,10 @@ SLICE_ROWS = 4096
 _ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
-def materialise(df, purpose: str):
+def materialise(df, purpose: str, compression: str | None = None):
     """``df`` written as Parquet below the shared folder and read back: its lineage ends there."""
     path = run_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -20,9 +20,10 @@ or empty one.  Memory grows with the longest stretch of a text that holds no spa
 
 from __future__ import annotations
 
+import gc
+import hashlib
 import os
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ from keyledger.sources.tables import read_table
 BYTE_LEVEL, PIECES = "byte_bpe_50k.json", "piece_bpe_32k.model"
 KNOWN_PAIRS = 1_000_000
 CACHED_CHUNKS = 500_000
-RUN_TOKENS = 1_000_000
+RUN_BYTES = 8 << 20
+RUN_LINKS = 1_000_000
 A, B = 1, 2
 _CUT = b"\xff"  # no text in UTF-8 holds this byte
 _SPACE = "▁"
@@ -62,19 +64,29 @@ def _bytes_of_characters() -> dict[str, int]:
 class _Pool:
     """Lists of small numbers, one per chunk, end to end."""
 
-    def __init__(self):
-        self.values, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
+    def __init__(self, kind: type):
+        self.values, self.starts = np.zeros(0, kind), np.zeros(1, np.int64)
 
     def add(self, values: np.ndarray, sizes: np.ndarray) -> None:
         self.starts = np.r_[self.starts, self.starts[-1] + np.cumsum(sizes)]
-        self.values = np.r_[self.values, values.astype(np.int32)]
+        self.values = np.r_[self.values, values.astype(self.values.dtype)]
 
-    def lists(self, chunks: np.ndarray, before: np.ndarray) -> pa.ListArray:
+    def lists(self, chunks: np.ndarray, before: np.ndarray) -> pa.BinaryArray:
         """The lists of each text's chunks joined, given the chunks before each text."""
         size = self.starts[chunks + 1] - self.starts[chunks]
         ends = np.r_[0, np.cumsum(size)]
         flat = self.values[np.repeat(self.starts[chunks] - ends[:-1], size) + np.arange(ends[-1])]
-        return pa.ListArray.from_arrays(ends[before].astype(np.int32), flat)
+        offsets = (ends[before] * flat.itemsize).astype(np.int32)
+        return pa.BinaryArray.from_buffers(pa.binary(), len(before) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(flat)])
+
+
+def _numbers(lists: pa.BinaryArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers in packed lists, end to end, and how many each list has."""
+    ends = np.frombuffer(lists.buffers()[1], np.int32)[lists.offset : lists.offset + len(lists) + 1]
+    size = np.dtype(kind).itemsize
+    if ends[0] == ends[-1]:
+        return np.zeros(0, kind), np.zeros(len(lists), np.int64)
+    return np.frombuffer(lists.buffers()[2], kind, (ends[-1] - ends[0]) // size, ends[0]), np.diff(ends).astype(np.int64) // size
 
 
 class _Aligner:
@@ -94,15 +106,18 @@ class _Aligner:
             self.a_bytes[i] = bytes(characters[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace(_SPACE, " ").encode() for i, p in enumerate(pieces)]
+        if max(len(self.a_bytes), len(self.b_bytes)) > 1 << 16:
+            raise ValueError("ids take 16 bits, which is too little for this vocabulary")
+        self.widths = [np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes)]
         self.separable = not any(_SPACE in p.lstrip(_SPACE) for p in pieces)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.a_ids, self.b_ids, self.steps = _Pool(), _Pool(), _Pool()
+        self.a_ids, self.b_ids, self.steps = _Pool(np.uint16), _Pool(np.uint16), _Pool(np.uint8)
         self.changed = np.zeros(0, bool)
 
-    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.ListArray, pa.ListArray, pa.ListArray]:
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[pa.BinaryArray, pa.BinaryArray, pa.BinaryArray]:
         """For each of a run of texts: its ids in both vocabularies, and its steps."""
         if len(self.known) > CACHED_CHUNKS:
             self.forget()  # so that memory stays bounded
@@ -134,8 +149,10 @@ class _Aligner:
         ).dictionary_encode()
         bodies = [v.rstrip(_CUT) for v in coded.dictionary.to_pylist()]
         new = list(dict.fromkeys(b for b in bodies if b not in self.known))
+        gc.disable()  # spans are millions of short-lived tuples, which hold no cycles
         for first in range(0, len(new), 8192):
             self._encode(new[first : first + 8192])
+        gc.enable()
         return np.array([self.known[b] for b in bodies], np.int64)[coded.indices.to_numpy()], before
 
     def _encode(self, bodies: list[bytes]) -> None:
@@ -143,22 +160,25 @@ class _Aligner:
         texts = [b.decode() for b in bodies]
         a = self.a.encode_batch([" " + t for t in texts], add_special_tokens=False)
         a, b = [(x.ids, x.offsets) for x in a], [(x["ids"], x["offsets"]) for x in self.b.encode(texts, return_type="offset_mapping", num_threads=1)]
-        same = np.ones(len(bodies), bool)
+        text, same = b" " + b" ".join(bodies), np.ones(len(bodies), bool)
         for tokens, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            same &= [b"".join([table[i] for i in ids]) == b" " + body for (ids, _), body in zip(tokens, bodies)]
+            if b"".join([table[i] for ids, _ in tokens for i in ids]) != text:
+                same &= [b"".join([table[i] for i in ids]) == b" " + body for (ids, _), body in zip(tokens, bodies)]
         # A changed chunk has no tokens and covers no bytes.
-        data = np.frombuffer(b"".join([b" " + body for body, ok in zip(bodies, same) if ok]), np.uint8)
+        if not same.all():
+            text = b"".join([b" " + body for body, ok in zip(bodies, same) if ok])
+            a, b = ([t if ok else ((), ()) for t, ok in zip(tokens, same)] for tokens in (a, b))
+        data = np.frombuffer(text, np.uint8)
         width = np.where(same, [len(body) + 1 for body in bodies], 0)
         first = np.cumsum(width) - width
         characters = np.r_[np.flatnonzero(data & 0xC0 != 0x80), len(data)]
         marks = np.zeros(len(data) + 1, np.uint8)
-        for pool, tokens, table, mark, shift in ((self.a_ids, a, self.a_bytes, A, 0), (self.b_ids, b, self.b_bytes, B, 1)):
-            tokens = [t if ok else ((), ()) for t, ok in zip(tokens, same)]
+        for pool, tokens, widths, mark, shift in ((self.a_ids, a, self.widths[0], A, 0), (self.b_ids, b, self.widths[1], B, 1)):
             size = np.array([len(ids) for ids, _ in tokens])
-            ids = np.fromiter(chain.from_iterable(ids for ids, _ in tokens), np.int64, size.sum())
-            spans = np.fromiter(chain.from_iterable(chain.from_iterable(s for _, s in tokens)), np.int64, 2 * size.sum()).reshape(-1, 2)
+            ids = np.array([i for ids, _ in tokens for i in ids], np.int64)
+            spans = np.array([x for _, own in tokens for span in own for x in span], np.int64).reshape(-1, 2)
             low, high = spans.T + np.repeat(np.searchsorted(characters, first) + shift, size)
-            marks[_ends(low, high, np.cumsum(np.fromiter(map(len, map(table.__getitem__, ids.tolist())), np.int64, len(ids))), characters, size)] |= mark
+            marks[_ends(low, high, np.cumsum(widths[ids]), characters, size)] |= mark
             pool.add(ids, size)
         ends = np.flatnonzero(marks)
         self.steps.add(marks[ends], np.diff(np.searchsorted(ends, np.r_[first, len(data)], "right")))
@@ -177,39 +197,40 @@ def _ends(low: np.ndarray, high: np.ndarray, decoded: np.ndarray, characters: np
 def align_tokens(docs: DataFrame, files: tuple[bytes, bytes]) -> DataFrame:
     """``docs`` with its tokens in two vocabularies and how they match, in place of ``text``.
 
-    ``a_ids`` and ``b_ids`` list the ids in order.  ``steps`` has an element per link: 1 if only
-    the first tokenizer's token ends with it, 2 if only the second's does, 3 if both do, which
-    ends a group.  Texts without tokens have empty lists.  Other columns pass through; those that
+    ``a_ids`` and ``b_ids`` list the ids in order, as little-endian 16-bit numbers.  ``steps`` has a
+    byte per link: 1 if only the first tokenizer's token ends with it, 2 if only the second's does,
+    3 if both do, which ends a group.  Texts without tokens have empty lists.  Other columns pass through; those that
     bear a new column's name are replaced.
     """
     new = ["a_ids", "b_ids", "steps"]
     docs = docs.drop(*new)
-    schema = T.StructType([*(f for f in docs.schema.fields if f.name != "text"), *(T.StructField(c, T.ArrayType(T.IntegerType())) for c in new)])
+    schema = T.StructType([*(f for f in docs.schema.fields if f.name != "text"), *(T.StructField(c, T.BinaryType()) for c in new)])
 
     def align(batches):
         aligner = _Aligner(files)
         for batch in batches:
             others = batch.drop_columns(["text"])
-            for first, data, offsets in slices(batch.column("text")):
+            for first, data, offsets in slices(batch.column("text"), RUN_BYTES):
                 yield pa.RecordBatch.from_arrays([*others.slice(first, len(offsets) - 1).columns, *aligner(data, offsets)], names=schema.names)
 
     return docs.mapInArrow(align, schema)
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Rows of about ``RUN_TOKENS`` links in all, a row at least."""
-    total, first = np.r_[0, np.cumsum(batch.column("steps").value_lengths().to_numpy())], 0
+    """Rows of about ``RUN_LINKS`` links in all, a row at least."""
+    total, first = np.r_[0, np.cumsum(_numbers(batch.column("steps"), np.uint8)[1])], 0
     while first < len(batch):
-        last = max(first + 1, int(np.searchsorted(total, total[first] + RUN_TOKENS, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(total, total[first] + RUN_LINKS, "right")) - 1)
         yield batch.slice(first, last - first)
         first = last
 
 
-def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All ids of both vocabularies, all steps, and the two ids of every link in one number."""
-    a, b, steps = (batch.column(c).flatten().to_numpy() for c in ("a_ids", "b_ids", "steps"))
+def _links(batch: pa.RecordBatch):
+    """(ids, steps, sizes, codes): both vocabularies' ids, all steps, and each row's number of ids and
+    links; the two ids of every link are one code."""
+    (a, n_a), (b, n_b), (steps, n_links) = (_numbers(batch.column(c), k) for c, k in (("a_ids", np.uint16), ("b_ids", np.uint16), ("steps", np.uint8)))
     of_a, of_b = (np.cumsum(steps & side > 0) - (steps & side > 0) for side in (A, B))
-    return a, b, steps, a[of_a].astype(np.int64) << 32 | b[of_b]
+    return (a, b), steps, (n_a, n_b, n_links), a[of_a].astype(np.int64) << 32 | b[of_b]
 
 
 def linked_pairs(aligned: DataFrame) -> DataFrame:
@@ -232,7 +253,7 @@ def linked_pairs(aligned: DataFrame) -> DataFrame:
                 parts.append(np.unique(_links(run)[3], return_counts=True))
                 if len(parts) > 16:
                     parts = [merged(parts)]
-                    if len(parts[0][0]) > 4 * RUN_TOKENS:
+                    if len(parts[0][0]) > 4 * RUN_LINKS:
                         yield rows(*parts.pop())
                         parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
         yield rows(*merged(parts))
@@ -261,7 +282,7 @@ def _frequent(pairs: DataFrame, limit: int) -> pa.Table:
 
 def group_text(batch: pa.RecordBatch) -> pa.LargeStringArray:
     """Each row's groups as ``a1,a2|b1;a3|b2,b3``: decimal ids of both vocabularies in order."""
-    a, b, steps, _ = _links(batch)
+    (a, b), steps, (n_a, n_b, _), _ = _links(batch)
     both = np.flatnonzero(steps == A | B)
     a_ends, b_ends = (np.cumsum(steps & side > 0)[both] for side in (A, B))
     ids, signs = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
@@ -270,7 +291,7 @@ def group_text(batch: pa.RecordBatch) -> pa.LargeStringArray:
     ids[np.arange(len(b)) + np.repeat(a_ends, b_size)] = b
     signs[a_ends + b_ends - b_size - 1] = ord("|")
     signs[a_ends + b_ends - 1] = ord(";")
-    tokens = np.r_[0, np.cumsum(batch.column("a_ids").value_lengths().to_numpy() + batch.column("b_ids").value_lengths().to_numpy())]
+    tokens = np.r_[0, np.cumsum(n_a + n_b)]
     signs[tokens[1:][np.diff(tokens) > 0] - 1] = 0
     digits = len(str(int(ids.max(initial=0))))
     table = np.zeros((len(ids), digits + 1), np.uint8)
@@ -282,9 +303,11 @@ def group_text(batch: pa.RecordBatch) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(written[tokens].astype(np.int64)), pa.py_buffer(table[table > 0]))
 
 
-def alignment_figures(aligned: DataFrame, pairs: DataFrame, known_pairs: int = KNOWN_PAIRS) -> DataFrame:
+def alignment_figures(aligned: DataFrame, pairs: DataFrame, known_pairs: int = KNOWN_PAIRS, digests: bool = False) -> DataFrame:
     """Per row of ``aligned``, in place of its lists: ``groups`` as text, counts, and support in the corpus.
 
+    With ``digests``, ``groups`` is the SHA-256 of that text, and still empty without tokens.
+
     ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` count tokens, groups and links.  ``pairs`` comes
     from ``linked_pairs``: ``n_best`` counts the links whose pair is marked as best, and ``count_sum``
     adds up how often the pair of each link is linked.  At most ``known_pairs`` pairs go to every
@@ -305,8 +328,7 @@ def alignment_figures(aligned: DataFrame, pairs: DataFrame, known_pairs: int = K
         links, best = np.r_[known.column("links").to_numpy(), 0], np.r_[known.column("best").to_numpy(), False]
         for batch in batches:
             for run in _runs(batch):
-                _, _, steps, codes = _links(run)
-                n_a, n_b, n_links = (run.column(c).value_lengths().to_numpy() for c in lists)
+                _, _, (n_a, n_b, n_links), codes = _links(run)
                 before = np.r_[0, np.cumsum(n_links)]
                 at = index.get_indexer(codes)
                 best_before, sum_before = np.r_[0, np.cumsum(best[at])], np.r_[0, np.cumsum(links[at])]
@@ -319,8 +341,11 @@ def alignment_figures(aligned: DataFrame, pairs: DataFrame, known_pairs: int = K
                 rare = pa.StructArray.from_arrays(
                     [pa.array((code[new] >> 32).astype(np.int32)), pa.array(code[new].astype(np.int32)), pa.array(times)], ["a_id", "b_id", "times"])
                 values = (n_a, n_b, n_a + n_b - n_links, n_links, np.diff(best_before[before]), np.diff(sum_before[before]))
+                groups = group_text(run)
+                if digests:
+                    groups = pa.array([hashlib.sha256(g.as_buffer()).hexdigest() if n else "" for g, n in zip(groups, n_a)], pa.string())
                 yield pa.RecordBatch.from_arrays([
-                    *run.drop_columns(list(lists)).columns, group_text(run).cast(pa.string()), *(pa.array(v.astype(np.int64)) for v in values),
+                    *run.drop_columns(list(lists)).columns, groups.cast(pa.string()), *(pa.array(v.astype(np.int64)) for v in values),
                     pa.ListArray.from_arrays(np.searchsorted(row[new], np.arange(len(run) + 1)).astype(np.int32), rare)], names=schema.names)
 
     return rest.mapInArrow(figures, schema)
@@ -340,9 +365,7 @@ def add_rare_pairs(figures: DataFrame, pairs: DataFrame) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how its tokens in two vocabularies match, and how common their links are in the corpus."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
-    aligned = materialise(align_tokens(docs, read_tokenizers()), "token-alignment-tokens")
+    aligned = materialise(align_tokens(docs, read_tokenizers()), "token-alignment-tokens", "zstd")
     pairs = materialise(linked_pairs(aligned), "token-alignment-counts")
-    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    figures = alignment_figures(aligned, pairs).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest, "rare")
-    return add_rare_pairs(figures, pairs)
+    figures = add_rare_pairs(alignment_figures(aligned, pairs, digests=True), pairs)
+    return figures.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
