@@ -24,6 +24,7 @@ import gc
 import hashlib
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -162,7 +163,7 @@ class _Aligner:
         a, b = [(x.ids, x.offsets) for x in a], [(x["ids"], x["offsets"]) for x in self.b.encode(texts, return_type="offset_mapping", num_threads=1)]
         text, same = b" " + b" ".join(bodies), np.ones(len(bodies), bool)
         for tokens, table in ((a, self.a_bytes), (b, self.b_bytes)):
-            if b"".join([table[i] for ids, _ in tokens for i in ids]) != text:
+            if b"".join(map(table.__getitem__, chain.from_iterable(ids for ids, _ in tokens))) != text:
                 same &= [b"".join([table[i] for i in ids]) == b" " + body for (ids, _), body in zip(tokens, bodies)]
         # A changed chunk has no tokens and covers no bytes.
         if not same.all():
@@ -175,8 +176,8 @@ class _Aligner:
         marks = np.zeros(len(data) + 1, np.uint8)
         for pool, tokens, widths, mark, shift in ((self.a_ids, a, self.widths[0], A, 0), (self.b_ids, b, self.widths[1], B, 1)):
             size = np.array([len(ids) for ids, _ in tokens])
-            ids = np.array([i for ids, _ in tokens for i in ids], np.int64)
-            spans = np.array([x for _, own in tokens for span in own for x in span], np.int64).reshape(-1, 2)
+            ids = np.array(list(chain.from_iterable(ids for ids, _ in tokens)), np.int64)
+            spans = np.array(list(chain.from_iterable(chain.from_iterable(own for _, own in tokens))), np.int64).reshape(-1, 2)
             low, high = spans.T + np.repeat(np.searchsorted(characters, first) + shift, size)
             marks[_ends(low, high, np.cumsum(widths[ids]), characters, size)] |= mark
             pool.add(ids, size)
@@ -285,7 +286,7 @@ def group_text(batch: pa.RecordBatch) -> pa.LargeStringArray:
     (a, b), steps, (n_a, n_b, _), _ = _links(batch)
     both = np.flatnonzero(steps == A | B)
     a_ends, b_ends = (np.cumsum(steps & side > 0)[both] for side in (A, B))
-    ids, signs = np.zeros(len(a) + len(b), np.int64), np.full(len(a) + len(b), ord(","), np.uint8)
+    ids, signs = np.zeros(len(a) + len(b), np.uint16), np.full(len(a) + len(b), ord(","), np.uint8)
     a_size, b_size = np.diff(np.r_[0, a_ends]), np.diff(np.r_[0, b_ends])
     ids[np.arange(len(a)) + np.repeat(b_ends - b_size, a_size)] = a
     ids[np.arange(len(b)) + np.repeat(a_ends, b_size)] = b
@@ -293,12 +294,9 @@ def group_text(batch: pa.RecordBatch) -> pa.LargeStringArray:
     signs[a_ends + b_ends - 1] = ord(";")
     tokens = np.r_[0, np.cumsum(n_a + n_b)]
     signs[tokens[1:][np.diff(tokens) > 0] - 1] = 0
-    digits = len(str(int(ids.max(initial=0))))
-    table = np.zeros((len(ids), digits + 1), np.uint8)
-    for k in range(digits):
-        power = 10 ** (digits - 1 - k)
-        table[:, k] = np.where((ids >= power) | (power == 1), ids // power % 10 + 48, 0)
-    table[:, digits] = signs
+    numbers = np.arange(1 << 16)
+    digits = [np.where((numbers >= 10**k) | (k == 0), numbers // 10**k % 10 + 48, 0) for k in (4, 3, 2, 1, 0)]
+    table = np.c_[np.array(digits, np.uint8).T[ids], signs]
     written = np.r_[0, np.cumsum(np.count_nonzero(table, axis=1))]
     return pa.LargeStringArray.from_buffers(len(batch), pa.py_buffer(written[tokens].astype(np.int64)), pa.py_buffer(table[table > 0]))
 
