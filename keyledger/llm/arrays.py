@@ -111,7 +111,7 @@ class RollingHash:
 
     def _grow(self, n: int) -> None:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
+            size = max(n, 2 * len(self.up))
             for name, base in (("up", self.base), ("down", pow(self.base, -1, 2**64))):
                 table = np.full(size, base, np.uint64)
                 table[0] = 1

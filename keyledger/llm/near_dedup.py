@@ -142,12 +142,12 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
     large, leaves = roots(tokens, 1, TREES), None
     for depth in range(MAX_DEPTH):
         members = materialise(_branch(large, threshold), "near-dedup-nodes")
-        sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        sized = materialise(members.join(sizes, "node"), "near-dedup-sizes")
+        sizes = materialise(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "near-dedup-sizes")
+        sized = members.join(sizes, "node")
         small = sized.where(F.col("size") <= LEAF_SIZE).select("node", "id")
         leaves = small if leaves is None else leaves.union(small)
         rest = sized.where(F.col("size") > LEAF_SIZE)
-        if rest.isEmpty():
+        if sizes.where(F.col("size") > LEAF_SIZE).isEmpty():
             return leaves
         large = rest.select("id", "node").join(tokens, "id").select("id", "tokens", "node")
         if depth + 1 == shallow and trees > TREES:
@@ -161,12 +161,21 @@ def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
 
 
 def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
-    """Members of leaves that signatures put near the threshold, as groups without repeats."""
+    """Members of leaves that signatures put near the threshold, as groups without repeats.
+
+    A byte of each token is enough here: chance matches can only add a candidate.
+    """
+
+    def shorten(batches):
+        for batch in batches:
+            tokens = batch.column("tokens").flatten().to_numpy().view(np.uint32)
+            marks = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TOKENS), batch.num_rows, [None, pa.py_buffer((tokens >> np.uint32(24)).astype(np.uint8))])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), marks.cast(pa.binary())], ["id", "marks"])
 
     def compare(batches):
         for table in whole_groups(batches, "node"):
             nodes, ids = table.column("node").to_numpy(), table.column("id").to_numpy()
-            tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+            tokens = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, TOKENS)
             cuts = group_cuts(nodes)
             groups, members = [], []
             for a, b in zip(cuts[:-1], cuts[1:]):
@@ -181,7 +190,7 @@ def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(groups)), pa.array(np.concatenate(members))], ["leaf", "id"])
 
     return (
-        leaves.join(representatives.select("id", "tokens"), "id").repartition("node").sortWithinPartitions("node")
+        leaves.join(representatives.select("id", "tokens").mapInArrow(shorten, "id long, marks binary"), "id").repartition("node").sortWithinPartitions("node")
         .mapInArrow(compare, "leaf long, id long").distinct()
     )
 

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from keyledger.llm.arrays import RollingHash, byte_values, slices, space_table, windows, words
 
 _PLACE_BITS = 24
+#: A task holds about a hundred bytes for each byte of a run.
+_RUN_BYTES = 1 << 19
 
 
 def byte_items():
@@ -59,7 +61,7 @@ def shared_anchors(docs: DataFrame, items, length: int, anchor: int) -> DataFram
     def find(batches):
         rolling, values_of = RollingHash(2), items()
         for batch in batches:
-            for first, data, offsets in slices(batch.column("text")):
+            for first, data, offsets in slices(batch.column("text"), _RUN_BYTES):
                 values, before = values_of(data, offsets)
                 if len(values) < length:
                     continue
