@@ -9,8 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keyledger.plans import arrivals, enrich, keyed, pairs, people, quality, scores, visitors, visits, words
-from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, visitor_summary, word_count
+from keyledger.plans import arrivals, enrich, keyed, pairs, people, quality, scores, shops, visitors, visits, words
+from keyledger.streaming import daily_metrics, dedup, in_order, json_enrich, leaderboard, visitor_summary, word_count
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,11 @@ JOBS: dict[str, Job] = {
     "frequent_baskets": visitors.frequent_baskets,
     "visitor_segments": visitors.visitor_segments,
     "return_forecast": visitors.return_forecast,
+    "purchase_sources": arrivals.purchase_sources,
+    "account_statements": arrivals.account_statements,
+    "shop_overlap": shops.shop_overlap,
+    "sales_cube": shops.sales_cube,
+    "unusual_purchases": shops.unusual_purchases,
     # tokens
     "word_count": words.word_count,
     "pair_token_count": words.pair_token_count,
@@ -51,6 +56,7 @@ JOBS: dict[str, Job] = {
     "approx_distinct_tokens": words.approx_distinct_tokens,
     "approx_top_words": words.approx_top_words,
     "udf_tokenize": words.udf_tokenize,
+    "fixed_phrases": words.fixed_phrases,
     # pairs and keyed integers
     "parse_pair_ints": pairs.parse_pair_ints,
     "secondary_sort": pairs.secondary_sort,
@@ -76,6 +82,7 @@ JOBS: dict[str, Job] = {
     "names_in_list": people.names_in_list,
     "semi_join_high_scorers": people.semi_join_high_scorers,
     "unmatched_scores": people.unmatched_scores,
+    "name_suggestions": people.name_suggestions,
     "cogroup_people": people.cogroup_people,
     "people_list_parts": people.people_list_parts,
     "leaderboard_with_age": people.leaderboard_with_age,
@@ -88,6 +95,7 @@ JOBS: dict[str, Job] = {
     "parse_age_json": enrich.parse_age_json,
     "json_enrich": enrich.json_enrich,
     "reconcile_people": enrich.reconcile_people,
+    "people_history": enrich.people_history,
     "load_delimited_table": enrich.load_delimited_table,
     "warehouse_enrich": enrich.warehouse_enrich,
     # streams, run until the available input is processed
@@ -97,4 +105,6 @@ JOBS: dict[str, Job] = {
     "streaming_json_enrich": json_enrich.streaming_json_enrich,
     "streaming_leaderboard": leaderboard.streaming_leaderboard,
     "streaming_visitor_summary": visitor_summary.streaming_visitor_summary,
+    "streaming_visit_spells": in_order.streaming_visit_spells,
+    "streaming_abandoned_carts": in_order.streaming_abandoned_carts,
 }

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keyledger.functions.text import delimited_int
+from keyledger.operators.history import merge_version
 from keyledger.operators.joins import join_on
 from keyledger.plans.people import BOUND, ages
 from keyledger.session import run_dir
@@ -23,6 +24,7 @@ from keyledger.sources.sinks import write_json_lines
 from keyledger.sources.tables import read_lines
 from keyledger.sources.text_records import accept, quarantine
 from keyledger.sources.warehouse import create_delimited_table, in_database, load_lines, save_table
+from keyledger.streaming.common import BATCH, read_batches, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -154,13 +156,17 @@ def reconcile(*sources: DataFrame) -> DataFrame:
     return merged.withColumn("age", F.when(F.size("ages") == 1, F.get("ages", F.lit(0))))
 
 
+def delimited_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name and age of every line of the tab-delimited people file."""
+    fields = F.split("line", "\t", -1)
+    return read_lines(spark, data_dir, "person_tsv").select(
+        F.nullif(F.get(fields, F.lit(0)), F.lit("\\N")).alias("name"), delimited_int(F.get(fields, F.lit(1))).alias("age"))
+
+
 def reconcile_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """People of the database, the JSON file and the tab-delimited file merged into one row per name."""
     documents = json_records(spark, data_dir, "age_json", {"name": "string", "age": "int32"}, "reconcile_people")
-    fields = F.split("line", "\t", -1)
-    delimited = read_lines(spark, data_dir, "person_tsv").select(
-        F.nullif(F.get(fields, F.lit(0)), F.lit("\\N")).alias("name"), delimited_int(F.get(fields, F.lit(1))).alias("age"))
-    return reconcile(ages(spark, data_dir), documents, delimited)
+    return reconcile(ages(spark, data_dir), documents, delimited_people(spark, data_dir))
 
 
 RECONCILE_PEOPLE_SQL = f"""WITH held AS (
@@ -172,3 +178,42 @@ merged AS (
          coalesce(list(DISTINCT age ORDER BY age) FILTER (age IS NOT NULL), []::INTEGER[]) AS ages
   FROM held WHERE name IS NOT NULL GROUP BY name)
 SELECT name, sources, ages, CASE WHEN len(ages) = 1 THEN ages[1] END AS age FROM merged"""
+
+
+HISTORY = "name string, age int, valid_from int, valid_to int"
+
+
+def stored_history(spark: SparkSession, root: str) -> DataFrame:
+    """The history of the people table at ``root``, as its latest version left it."""
+    states = read_batches(spark, root, HISTORY)
+    return states.where(F.col(BATCH) == F.lit(states.agg(F.max(BATCH)).first()[0])).drop(BATCH)
+
+
+def merge_people(spark: SparkSession, root: str, changes: DataFrame) -> int:
+    """Merge people over the table at ``root``; returns its version, a new one only if a row changes."""
+    history = stored_history(spark, root)
+    version = history.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] or 0
+    merged = merge_version(history, changes, "name", version + 1)
+    if merged.where(F.greatest("valid_from", "valid_to") > version).isEmpty():
+        return version
+    write_batch(merged, root, version + 1)
+    return version + 1
+
+
+def people_history(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """The people table with its history: the database's people, and the tab-delimited file merged over them."""
+    root = out_root or run_dir(spark, "people_history")
+    if stored_history(spark, root).isEmpty():
+        merge_people(spark, root, ages(spark, data_dir))
+    merge_people(spark, root, delimited_people(spark, data_dir))
+    return stored_history(spark, root)
+
+
+PEOPLE_HISTORY_SQL = f"""WITH old AS (
+  SELECT name, age, row_number() OVER (PARTITION BY name, age) AS copy FROM person_ages),
+given AS (SELECT name, age, row_number() OVER (PARTITION BY name, age) AS copy FROM {_delimited_sql('person_tsv', 'age')}),
+names AS (SELECT DISTINCT name, true AS replaced FROM given)
+SELECT coalesce(o.name, g.name) AS name, coalesce(o.age, g.age) AS age, CAST(CASE WHEN o.copy IS NULL THEN 2 ELSE 1 END AS INTEGER) AS valid_from,
+       CAST(CASE WHEN o.copy IS NOT NULL AND g.copy IS NULL AND n.replaced THEN 2 END AS INTEGER) AS valid_to
+FROM old o FULL JOIN given g ON o.name IS NOT DISTINCT FROM g.name AND o.age IS NOT DISTINCT FROM g.age AND o.copy = g.copy
+LEFT JOIN names n ON o.name IS NOT DISTINCT FROM n.name"""

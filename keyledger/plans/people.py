@@ -83,6 +83,30 @@ UNMATCHED_SCORES_SQL = """SELECT name, score FROM person_scores s WHERE name IS
 AND NOT EXISTS (SELECT 1 FROM person_ages a WHERE a.name = s.name)"""
 
 
+def one_edit_apart(left: DataFrame, right: DataFrame, column: str, match: str) -> DataFrame:
+    """Rows of ``left`` with every distinct non-null name of ``right`` (as ``match``) one edit away.
+
+    An edit inserts, deletes or replaces one code point.  Two such names are equal once a code point
+    is deleted from one or both, so only names that share a shortened form meet.
+    """
+    def forms(names: DataFrame, name: str) -> DataFrame:
+        shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
+            F.substr(F.col(name), F.lit(1), i - 1), F.substr(F.col(name), i + 1)))
+        every = F.when(F.length(name) > 0, F.array_distinct(F.concat(F.array(name), shorter))).otherwise(F.array(name))
+        return names.select(name, F.explode(every).alias("_form"))
+
+    wanted = left.select(column).where(F.col(column).isNotNull()).distinct()
+    known = right.select(F.col(column).alias(match)).where(F.col(match).isNotNull()).distinct()
+    pairs = forms(wanted, column).join(forms(known, match), "_form").where(F.levenshtein(column, match) == 1).select(column, match).distinct()
+    return left.join(pairs, column)
+
+
+def name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whom a misspelt name may mean: people one edit away from names that only have scores."""
+    counts = unmatched_scores(spark, data_dir).groupBy("name").agg(F.count(F.lit(1)).alias("scores"))
+    return one_edit_apart(counts, ages(spark, data_dir), "name", "suggestion").select("name", "suggestion", "scores")
+
+
 def cogroup_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every name on either side, its ages and its scores as sorted lists (empty when absent)."""
     return cogroup(ages(spark, data_dir), scores(spark, data_dir), "name", "age", "score", "ages", "scores")

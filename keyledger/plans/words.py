@@ -10,17 +10,19 @@ tokens costs one row per task in the shuffle.
 from __future__ import annotations
 
 import unicodedata
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from keyledger.functions.text import format_pair, split_fields
 from keyledger.operators.approx import approx_distinct, heavy_hitters
 from keyledger.operators.ranking import top_k
 from keyledger.operators.udfs import apply_flat
 from keyledger.plans.sql_fragments import PAIR_TOKENS, WORD_TOKENS, split_sql
+from keyledger.session import run_dir
 from keyledger.sources.tables import read_lines
 from keyledger.sources.text_records import tokens
 
@@ -145,6 +147,40 @@ def normalized_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return normal.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+@F.pandas_udf(ArrayType(StringType()))
+def _normal_tokens(lines: pd.Series) -> pd.Series:
+    known = lru_cache(100_000)(normalize_token)
+    return lines.map(lambda line: [t for t in map(known, line.split("\t")) if t])
+
+
+def phrases_of(lines: DataFrame, min_count: int = 5, min_lift: int = 2) -> DataFrame:
+    """Pairs of neighbouring tokens that occur ``min_lift`` times as often as by chance, or more.
+
+    Pairs are counted once into a stored table, which also gives the counts by first and by second
+    token.  By chance, a pair occurs as often as its first token leads a pair times the share of
+    pairs that end with its second.
+    """
+    spark = lines.sparkSession
+    words = lines.select(_normal_tokens("line").alias("w")).where(F.size("w") > 1)
+    pair = F.explode(F.arrays_zip(F.slice("w", F.lit(1), F.size("w") - 1).alias("first"), F.slice("w", F.lit(2), F.size("w") - 1).alias("second")))
+    counts = words.select(pair.alias("p")).groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("n"))
+    path = run_dir(spark, "phrases")
+    counts.write.parquet(path)
+    stored = spark.read.schema(counts.schema).parquet(path)
+    total = stored.agg(F.sum("n")).first()[0] or 0
+    firsts, seconds = (stored.groupBy(c).agg(F.sum("n").alias(f"n_{c}")) for c in ("first", "second"))
+    whole = "decimal(19,0)"  # products of two such counts are exact
+    often = F.col("n").cast(whole) * F.lit(total).cast(whole) >= (F.col("n_first") * min_lift).cast(whole) * F.col("n_second").cast(whole)
+    lift = F.col("n").cast("double") * total / (F.col("n_first").cast("double") * F.col("n_second"))
+    return stored.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second").where(often).select(
+        "first", "second", "n", lift.alias("lift"))
+
+
+def fixed_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fixed phrases: word pairs that stand next to each other at least twice as often as by chance."""
+    return phrases_of(read_lines(spark, data_dir, "word_lines"))
+
+
 def approx_distinct_tokens(spark: SparkSession, data_dir: str, rsd: float = 0.004) -> DataFrame:
     """Estimated number of distinct word tokens (HyperLogLog++)."""
     return approx_distinct(tokens(read_lines(spark, data_dir, "word_lines")), "token", rsd)
