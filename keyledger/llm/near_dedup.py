@@ -6,13 +6,17 @@ threshold, and linked documents form components.
 1.  One pass over the texts gives each document a digest of its shingle set and a signature
     of minwise tokens.  Documents with equal sets collapse into one representative, so
     thousands of copies cost as much as one.
-2.  The representatives enter several independent trees.  A node of a tree picks minwise
+2.  Crowds are linked first.  Where very many representatives share a minwise token, they are
+    compared in blocks that all hold one of them, which joins a family of thousands of near
+    copies at once.  From then on its members need not be compared with each other, only with
+    documents outside the family.
+3.  The representatives enter several independent trees.  A node of a tree picks minwise
     tokens at random, about 1/threshold of them, and its documents branch by their values.
     Similar documents keep sharing nodes while others part.  A node that has become small is
     a leaf; only large nodes branch on, so the work follows the crowded places.  Each level can
     part a similar pair, so documents in large nodes enter more trees: as many as it takes to
     find a pair exactly at the threshold with probability ``RECALL`` at the greatest depth.
-3.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
+4.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
     compared again on full shingle sets, fetched for those documents alone.
 
 A node that stays large after ``MAX_DEPTH`` levels (long texts that differ in a word or two)
@@ -41,6 +45,8 @@ RECALL = 0.999
 LEAF_SIZE = 1024
 MAX_DEPTH = 12
 SLACK = 0.2
+#: Trees whose first nodes show the crowds.
+CROWD_TREES = 2
 _HASH_BITS = 52
 
 
@@ -128,32 +134,58 @@ def _branch(members: DataFrame, threshold: float) -> DataFrame:
     one_more = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1_000_000)) < int(1_000_000 * part)
     fewer = [child(k) for k in range(int(whole))]
     children = F.when(one_more, F.array(*fewer, child(int(whole)))).otherwise(F.array(*fewer))
-    return members.select("id", F.explode(children).alias("node")).distinct()
+    return members.select("id", "family", F.explode(children).alias("node")).distinct()
 
 
-def _leaves(representatives: DataFrame, threshold: float) -> DataFrame:
-    """(node, id) of all leaves with two documents or more, over all trees."""
-    def roots(documents: DataFrame, first: int, last: int) -> DataFrame:
-        return documents.select("id", "tokens", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))).alias("node"))
+def _roots(documents: DataFrame, first: int, last: int) -> DataFrame:
+    """Every document (id, family, tokens) as a member of the trees ``first`` to ``last``."""
+    trees = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
+    return documents.select("id", "family", "tokens", F.explode(trees).alias("node"))
 
-    tokens, trees = representatives.select("id", "tokens"), _trees(threshold, MAX_DEPTH)
+
+def _crowds(documents: DataFrame, threshold: float) -> DataFrame:
+    """(node, id): the members of crowded nodes in blocks, each with the node's least id among them."""
+    members = materialise(_branch(_roots(documents, 1, CROWD_TREES), threshold), "near-dedup-crowds")
+    crowds = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where(F.col("size") > LEAF_SIZE)
+    blocks = F.ceil(F.col("size") / LEAF_SIZE).cast("int")
+    own = members.join(crowds, "node").select("id", F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks).cast("int")).alias("node"))
+    least = crowds.select(F.col("least").alias("id"), "node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
+    return own.union(least.select("id", F.xxhash64("node", "block"))).distinct().select("node", "id")
+
+
+def _leaves(tokens: DataFrame, threshold: float) -> DataFrame:
+    """(node, id) of all leaves with two families or more, over all trees of documents (id, family, tokens)."""
+    trees, half = _trees(threshold, MAX_DEPTH), LEAF_SIZE // 2
     # Down to this level the first trees are enough, so only documents still in large nodes there enter more.
     shallow = max(d for d in (1, 2, 3) if d == 1 or _trees(threshold, d) == TREES)
-    large, leaves = roots(tokens, 1, TREES), None
+    large, leaves = _roots(tokens, 1, TREES), None
     for depth in range(MAX_DEPTH):
         members = materialise(_branch(large, threshold), "near-dedup-nodes")
-        sizes = materialise(members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "near-dedup-sizes")
+        sizes = materialise(
+            members.groupBy("node").agg(F.count("*").alias("size"), (F.min("family") < F.max("family")).alias("mixed"))
+            .where("mixed").drop("mixed"), "near-dedup-sizes")
         sized = members.join(sizes, "node")
         small = sized.where(F.col("size") <= LEAF_SIZE).select("node", "id")
         leaves = small if leaves is None else leaves.union(small)
-        rest = sized.where(F.col("size") > LEAF_SIZE)
         if sizes.where(F.col("size") > LEAF_SIZE).isEmpty():
             return leaves
-        large = rest.select("id", "node").join(tokens, "id").select("id", "tokens", "node")
+        crowded = sized.where(F.col("size") > LEAF_SIZE)
+        heads = materialise(
+            crowded.groupBy("node", "family").agg(F.count("*").alias("n")).groupBy("node")
+            .agg(F.max_by("family", "n").alias("head"), F.max("n").alias("alike"), (F.sum("n") - F.max("n") > half).alias("parts")), "near-dedup-heads")
+        crowded = crowded.join(heads, "node")
+        # Nearly one family: its members are dealt over blocks, and the few others meet every block.
+        blocks = F.ceil(F.col("alike") / half).cast("int")
+        block = F.when(F.col("family") == F.col("head"), F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
+        dealt = crowded.where("not parts").select("node", "id", F.explode(block).alias("block"))
+        leaves = leaves.union(dealt.select(F.xxhash64("node", "block").alias("node"), "id"))
+        if heads.where("parts").isEmpty():
+            return leaves
+        rest = crowded.where("parts")
+        large = rest.select("id", "node").join(tokens, "id").select("id", "family", "tokens", "node")
         if depth + 1 == shallow and trees > TREES:
-            large = large.union(roots(tokens.join(rest.select("id"), "id", "left_semi"), TREES + 1, trees))
+            large = large.union(_roots(tokens.join(rest.select("id"), "id", "left_semi"), TREES + 1, trees))
     # Every pair of blocks is a leaf: a block takes part once for each block of its node.
-    half = LEAF_SIZE // 2
     blocks = F.ceil(F.col("size") / half).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
     pairs = rest.select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
@@ -271,8 +303,16 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
     representatives = materialise(
         profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "near-dedup-representatives")
-    likely = materialise(_likely(_leaves(representatives, threshold), representatives, threshold), "near-dedup-likely")
-    components = connected_components(_links(likely, docs, shingle_words, Fraction(str(threshold))))
+
+    def links(leaves: DataFrame) -> DataFrame:
+        likely = materialise(_likely(leaves, representatives, threshold), "near-dedup-likely")
+        return materialise(_links(likely, docs, shingle_words, Fraction(str(threshold))), "near-dedup-links")
+
+    crowded = links(_crowds(representatives.select("id", F.col("id").alias("family"), "tokens"), threshold))
+    families = connected_components(crowded)
+    documents = representatives.select("id", "tokens").join(families, "id", "left").select(
+        "id", F.coalesce("component", "id").alias("family"), "tokens")
+    components = connected_components(links(_leaves(materialise(documents, "near-dedup-families"), threshold)).union(families.toDF("a", "b")))
     component = F.coalesce("component", "id", "doc_id")
     return (
         profiles.select("doc_id", "n_shingles", "set_a", "set_b")

@@ -72,6 +72,17 @@ def test_near_duplicates_are_found_in_a_crowd(spark, monkeypatch):
     assert sum(not r.kept for r in got) >= 0.999 * pairs
 
 
+def test_a_family_of_thousands_is_one_component(spark, monkeypatch):
+    """Texts that differ in one word each, and one more that is near only to the last of them."""
+    monkeypatch.setattr(near_dedup, "LEAF_SIZE", 128)
+    base = [f"w{i}" for i in range(100)]
+    texts = [(k, " ".join([*base[: k % 100], f"own{k}", *base[k % 100 + 1 :]])) for k in range(3000)]
+    outer = texts[-1][1].split()
+    texts += [(5000, " ".join(outer[:90] + [f"far{i}" for i in range(10)])), (5001, " ".join(f"other{i}" for i in range(100)))]
+    got = near_dedup.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string").repartition(5), 0.8, 1).collect()
+    assert {r.doc_id: r.component_id for r in got} == {k: 0 for k in range(3000)} | {5000: 0, 5001: 5001}
+
+
 def covered(found, size):
     out = np.zeros(size, bool)
     for s in found:
