@@ -45,8 +45,9 @@ RECALL = 0.999
 LEAF_SIZE = 1024
 MAX_DEPTH = 12
 SLACK = 0.2
-#: Trees whose first nodes show the crowds.
+#: A crowd is a first node of one of these trees with over so many leaves' worth of documents.
 CROWD_TREES = 2
+CROWD_LEAVES = 4
 _HASH_BITS = 52
 
 
@@ -144,13 +145,14 @@ def _roots(documents: DataFrame, first: int, last: int) -> DataFrame:
 
 
 def _crowds(documents: DataFrame, threshold: float) -> DataFrame:
-    """(node, id): the members of crowded nodes in blocks, each with the node's least id among them."""
+    """(node, id): documents of crowds in blocks, each block with its crowd's least id; a document takes part in its largest crowd."""
     members = materialise(_branch(_roots(documents, 1, CROWD_TREES), threshold), "near-dedup-crowds")
-    crowds = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where(F.col("size") > LEAF_SIZE)
+    crowds = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where(F.col("size") > CROWD_LEAVES * LEAF_SIZE)
     blocks = F.ceil(F.col("size") / LEAF_SIZE).cast("int")
-    own = members.join(crowds, "node").select("id", F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks).cast("int")).alias("node"))
+    own = members.join(crowds, "node").groupBy("id").agg(F.max(F.struct("size", "node", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))).alias("own"))
     least = crowds.select(F.col("least").alias("id"), "node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    return own.union(least.select("id", F.xxhash64("node", "block"))).distinct().select("node", "id")
+    placed = own.select("id", "own.node", "own.block").union(least).distinct()
+    return placed.select(F.xxhash64("node", "block").alias("node"), "id")
 
 
 def _leaves(tokens: DataFrame, threshold: float) -> DataFrame:
@@ -192,9 +194,10 @@ def _leaves(tokens: DataFrame, threshold: float) -> DataFrame:
     return leaves.union(pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id"))
 
 
-def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) -> DataFrame:
+def _likely(leaves: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
     """Members of leaves that signatures put near the threshold, as groups without repeats.
 
+    Only documents (id, family, tokens) of different families are candidates for each other.
     A byte of each token is enough here: chance matches can only add a candidate.
     """
 
@@ -202,11 +205,11 @@ def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) ->
         for batch in batches:
             tokens = batch.column("tokens").flatten().to_numpy().view(np.uint32)
             marks = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TOKENS), batch.num_rows, [None, pa.py_buffer((tokens >> np.uint32(24)).astype(np.uint8))])
-            yield pa.RecordBatch.from_arrays([batch.column("id"), marks.cast(pa.binary())], ["id", "marks"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), marks.cast(pa.binary())], ["id", "family", "marks"])
 
     def compare(batches):
         for table in whole_groups(batches, "node"):
-            nodes, ids = table.column("node").to_numpy(), table.column("id").to_numpy()
+            nodes, ids, families = (table.column(c).to_numpy() for c in ("node", "id", "family"))
             tokens = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, TOKENS)
             cuts = group_cuts(nodes)
             groups, members = [], []
@@ -214,7 +217,8 @@ def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) ->
                 near = np.zeros((b - a, b - a), np.int16)
                 for k in range(TOKENS):
                     near += tokens[a:b, k, None] == tokens[None, a:b, k]
-                for one in _joined(near >= (threshold - SLACK) * TOKENS):
+                apart = families[a:b, None] != families[None, a:b]
+                for one in _joined(apart & (near >= (threshold - SLACK) * TOKENS)):
                     found = np.sort(ids[a:b][one])
                     members.append(found)
                     groups.append(np.full(len(found), np.bitwise_xor.reduce(mix(found.view(np.uint64))).view(np.int64)))
@@ -222,7 +226,7 @@ def _likely(leaves: DataFrame, representatives: DataFrame, threshold: float) ->
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(groups)), pa.array(np.concatenate(members))], ["leaf", "id"])
 
     return (
-        leaves.join(representatives.select("id", "tokens").mapInArrow(shorten, "id long, marks binary"), "id").repartition("node").sortWithinPartitions("node")
+        leaves.join(documents.select("id", "family", "tokens").mapInArrow(shorten, "id long, family long, marks binary"), "id").repartition("node").sortWithinPartitions("node")
         .mapInArrow(compare, "leaf long, id long").distinct()
     )
 
@@ -304,15 +308,15 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "near-dedup-representatives")
 
-    def links(leaves: DataFrame) -> DataFrame:
-        likely = materialise(_likely(leaves, representatives, threshold), "near-dedup-likely")
+    def links(find, documents: DataFrame) -> DataFrame:
+        likely = materialise(_likely(find(documents, threshold), documents, threshold), "near-dedup-likely")
         return materialise(_links(likely, docs, shingle_words, Fraction(str(threshold))), "near-dedup-links")
 
-    crowded = links(_crowds(representatives.select("id", F.col("id").alias("family"), "tokens"), threshold))
-    families = connected_components(crowded)
-    documents = representatives.select("id", "tokens").join(families, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("family"), "tokens")
-    components = connected_components(links(_leaves(materialise(documents, "near-dedup-families"), threshold)).union(families.toDF("a", "b")))
+    families = connected_components(links(_crowds, representatives.select("id", F.col("id").alias("family"), "tokens")))
+    documents = materialise(
+        representatives.select("id", "tokens").join(families, "id", "left").select("id", F.coalesce("component", "id").alias("family"), "tokens"),
+        "near-dedup-families")
+    components = connected_components(links(_leaves, documents).union(families.toDF("a", "b")))
     component = F.coalesce("component", "id", "doc_id")
     return (
         profiles.select("doc_id", "n_shingles", "set_a", "set_b")
