@@ -32,7 +32,9 @@ from keyledger.sources.tables import read_table
 
 LENGTH = 400
 ANCHOR = 192
-SHARD_SEGMENTS = 4096
+#: A task holds about a hundred bytes for each byte of a shard, whose segments have under 800 bytes.
+SHARD_SEGMENTS = 2048
+_CUT_ROWS = 256
 
 
 def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +166,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
     edges = edges_of(shared.where("segments > 1 and alone").where(first), shard_segments, (F.col("n") == 1).alias("lone"))
 
     def cut(batches):
-        for batch in batches:
+        for batch in (b.slice(first, _CUT_ROWS) for b in batches for first in range(0, b.num_rows, _CUT_ROWS)):
             edges = batch.column("edges")
             of = np.repeat(np.arange(batch.num_rows), np.diff(edges.offsets.to_numpy()))
             parts = dict(zip(("shard", "spread", "low", "high", "lone"), edges.flatten().flatten()))
