@@ -1,7 +1,8 @@
 """Small worked examples with known answers, run end to end through the jobs.
 
 Each test writes its rows as tables of a fresh data folder and runs the job on it.
-The people, scores and log lines are made up for the tests.
+The named scores, number pairs and grouped pairs are worked examples with recorded answers; the
+people and log lines are made up for the tests.
 """
 
 import os
@@ -70,18 +71,16 @@ def test_small_transforms(spark):
     nums = spark.range(1, 11).select(F.col("id").cast("int").alias("n"))
     assert [r.d for r in nums.select((F.col("n") * 2).alias("d")).orderBy("d").collect()] == list(range(2, 21, 2))
     assert [r.n for r in nums.where(F.col("n") % 3 == 0).orderBy("n").collect()] == [3, 6, 9]
-    text = spark.createDataFrame([("spark data",), ("hadoop data",), ("flink data",)], "line string")
-    assert sorted(r.token for r in tokens(text, " ").collect()) == sorted(["spark", "data", "hadoop", "data", "flink", "data"])
-    kv = spark.createDataFrame([(100, "spark"), (90, "hadoop"), (80, "flink"), (80, "hbase")], "k int, v string")
-    assert {r.k: r.vs for r in collect_sorted(kv, "k", "v", "vs").collect()} == {
-        100: ["spark"], 90: ["hadoop"], 80: ["flink", "hbase"]}
-    counted = tokens(spark.createDataFrame([("spark data",), ("hadoop data",), ("hbase good",)], "line string"), " ")
-    ones = counted.select(F.col("token").alias("k"), F.lit(1).alias("v"))
-    assert {r.k: r.total for r in sum_by_key(ones, "k", "v").collect()} == {
-        "data": 2, "spark": 1, "hadoop": 1, "hbase": 1, "good": 1}
-    names = spark.createDataFrame([(1, "hadoop"), (2, "zookeeper"), (3, "spark")], "id int, name string")
-    marks = spark.createDataFrame([(1, 100), (2, 90)], "id int, score int")
-    assert sorted(map(tuple, join_on(names, marks, "id").collect())) == [(1, "hadoop", 100), (2, "zookeeper", 90)]
+    text = spark.createDataFrame([("oak elm",), ("ash elm",), ("",), ("yew  oak",)], "line string")
+    found = tokens(text, " ")
+    assert sorted(r.token for r in found.collect()) == ["", "", "ash", "elm", "elm", "oak", "oak", "yew"]
+    ones = found.select(F.col("token").alias("k"), F.lit(1).alias("v"))
+    assert {r.k: r.total for r in sum_by_key(ones, "k", "v").collect()} == {"": 2, "ash": 1, "elm": 2, "oak": 2, "yew": 1}
+    kv = spark.createDataFrame([(4, "pear"), (4, "fig"), (9, "plum"), (4, "fig")], "k int, v string")
+    assert {r.k: r.vs for r in collect_sorted(kv, "k", "v", "vs").collect()} == {4: ["fig", "fig", "pear"], 9: ["plum"]}
+    jugs = spark.createDataFrame([(5, "blue"), (6, "green"), (7, "grey")], "id int, colour string")
+    sold = spark.createDataFrame([(6, 31), (5, 12), (6, 8), (8, 1)], "id int, n int")
+    assert sorted(map(tuple, join_on(jugs, sold, "id").collect())) == [(5, "blue", 12), (6, "green", 8), (6, "green", 31)]
 
 
 @pytest.mark.parametrize("buckets,key1", [([0, 0, 0, 0, 0], 4), ([0, 0, 1, 1, 1], 7), ([0, 1, 2, 3, 3], 9)])
