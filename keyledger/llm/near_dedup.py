@@ -49,6 +49,8 @@ SLACK = 0.2
 CROWD_TREES = 2
 CROWD_LEAVES = 4
 _HASH_BITS = 52
+#: A task holds about a hundred bytes for each byte of a run of texts.
+_RUN_BYTES = 1 << 19
 
 
 class _Shingles:
@@ -86,7 +88,7 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         seeds = mix(np.arange(1, 2 * TOKENS + 1, dtype=np.uint64)).astype(np.uint32)
         factors, masks = seeds[:TOKENS] | np.uint32(1), seeds[TOKENS:]
         for batch in batches:
-            for first, data, offsets in slices(batch.column("text")):
+            for first, data, offsets in slices(batch.column("text"), _RUN_BYTES):
                 hashes, cuts = shingles(data, offsets)
                 n = np.diff(cuts)
                 full = np.flatnonzero(n)
@@ -250,7 +252,7 @@ def _links(likely: DataFrame, docs: DataFrame, width: int, threshold: Fraction)
     def attach(batches):
         shingles = _Shingles(width)
         for batch in batches:
-            for first, data, offsets in slices(batch.column("text")):
+            for first, data, offsets in slices(batch.column("text"), _RUN_BYTES):
                 hashes, cuts = shingles(data, offsets)
                 sets = pa.LargeListArray.from_arrays(cuts.astype(np.int64), hashes.view(np.int64))
                 n = len(offsets) - 1
