@@ -200,13 +200,14 @@ def _likely(leaves: DataFrame, documents: DataFrame, threshold: float) -> DataFr
     """Members of leaves that signatures put near the threshold, as groups without repeats.
 
     Only documents (id, family, tokens) of different families are candidates for each other.
-    A byte of each token is enough here: chance matches can only add a candidate.
+    The lowest byte of each token is enough here: chance matches can only add a candidate.  The
+    highest would not do, since minima all begin with zeros.
     """
 
     def shorten(batches):
         for batch in batches:
             tokens = batch.column("tokens").flatten().to_numpy().view(np.uint32)
-            marks = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TOKENS), batch.num_rows, [None, pa.py_buffer((tokens >> np.uint32(24)).astype(np.uint8))])
+            marks = pa.FixedSizeBinaryArray.from_buffers(pa.binary(TOKENS), batch.num_rows, [None, pa.py_buffer(tokens.astype(np.uint8))])
             yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("family"), marks.cast(pa.binary())], ["id", "family", "marks"])
 
     def compare(batches):
