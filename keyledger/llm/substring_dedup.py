@@ -1,14 +1,15 @@
 """Repeated word passages, found by relative Lempel-Ziv factors.
 
-Documents are factored against the passages of documents with smaller ids.  A factor is the
-longest stretch of words that continues one reference passage; only factors of ``length``
-words or more matter, so a factor can start only where a whole window of that many words is
-in the reference.  The factor then grows word by word along the same reference, and the
-windows across its end are looked up again, because another reference may cover them.
+Documents are parsed greedily against the passages of documents with smaller ids.  A factor is
+a stretch of words that continues one reference passage as far as it can.  Only factors of
+``length`` words or more matter, so one opens where a whole window of that many words is in the
+reference.  Behind a factor's end the parse goes back to the first window that the factor does
+not hold, because another reference may cover the words across the end.
 
 The reference is indexed in blocks.  Blocks are keyed by anchors (see ``passages``), so each
 part of a document meets just the blocks that can hold it, and parts whose anchor is unique
-meet none.  Passages that equal a reference as a whole are settled by their digests alone.
+meet none.  A passage that equals a reference as a whole is one factor and is settled by its
+digest, so that thousands of copies of a passage never meet in one block.
 """
 
 from __future__ import annotations
@@ -34,6 +35,42 @@ def held_by_smaller(hashes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return owners[np.searchsorted(reference, hashes)] < docs if len(order) else np.empty(0, bool)
 
 
+def parse_factors(values: np.ndarray, before: np.ndarray, docs: np.ndarray, length: int, rolling: RollingHash):
+    """The factors (segment, start, end) of each segment, and the windows (segment, start, digest) in none.
+
+    Segment k has the words ``values[before[k]:before[k + 1]]`` of document ``docs[k]``.  All
+    segments are parsed in step, each against every segment of a smaller document.
+    """
+    sums, reach = rolling.sums(values), before[1:]
+    starts = windows(before, length)
+    hashes = rolling.stretches(sums, starts, starts + length)
+    owner = np.searchsorted(before, starts, "right") - 1
+    order = np.lexsort((docs[owner], hashes))
+    order = order[np.r_[True, np.diff(hashes[order]) != 0]] if len(order) else order
+    index, source = hashes[order], owner[order]
+    at, live = before[:-1].copy(), np.flatnonzero(np.diff(before) >= length)
+    factors, alone = [np.empty((3, 0), np.int64)], [np.empty((3, 0), np.int64)]
+    while len(live):
+        here = at[live]
+        digests = rolling.stretches(sums, here, here + length)
+        entry = np.searchsorted(index, digests)
+        held = docs[source[entry]] < docs[live]
+        alone.append(np.stack([live[~held], here[~held], digests[~held].view(np.int64)]))
+        at[live[~held]] += 1
+
+        segment, start, there = live[held], here[held], starts[order[entry[held]]]
+        low = np.full(len(start), length)
+        high = np.minimum(reach[segment] - start, reach[source[entry[held]]] - there)
+        while (low < high).any():
+            middle = (low + high + 1) // 2
+            same = rolling.stretches(sums, start, start + middle) == rolling.stretches(sums, there, there + middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        factors.append(np.stack([segment, start, start + low]))
+        at[segment] = start + low - length + 1
+        live = live[at[live] + length <= reach[live]]
+    return np.concatenate(factors, axis=1), np.concatenate(alone, axis=1)
+
+
 def _factors(segments: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, low, high) of words that smaller documents hold, among segments
     (shard, spread, doc_id, low, words)."""
@@ -48,29 +85,22 @@ def _factors(segments: DataFrame, length: int) -> DataFrame:
     def parse_block(block, rolling):
         lists = block.column("words").combine_chunks()
         before = lists.offsets.to_numpy().astype(np.int64)
-        values = lists.flatten().to_numpy().view(np.uint64)
         before = before - before[0]
-        starts = windows(before, length)
-        hashes = rolling.stretches(rolling.sums(values), starts, starts + length).view(np.int64)
-        segment = np.searchsorted(before, starts, "right") - 1
         doc, low = block.column("doc_id").to_numpy(), block.column("low").to_numpy()
-        held = held_by_smaller(hashes, doc[segment])
+        factors, alone = parse_factors(lists.flatten().to_numpy().view(np.uint64), before, doc, length, rolling)
 
-        def rows(at, ends, listed, digests):
-            own = np.searchsorted(before, at, "right") - 1
-            shift = low[own] - before[own]
+        def rows(segment, starts, ends, listed, digests):
+            shift = low[segment] - before[segment]
             return pa.RecordBatch.from_arrays([
-                pa.array(digests), pa.array(np.full(len(at), listed)), pa.array(doc[own]),
-                pa.array((at + shift).astype(np.int32)), pa.array((ends + shift).astype(np.int32)),
+                pa.array(digests), pa.array(np.full(len(segment), listed)), pa.array(doc[segment]),
+                pa.array((starts + shift).astype(np.int32)), pa.array((ends + shift).astype(np.int32)),
             ], ["digest", "listed", "doc_id", "low", "high"])
 
-        # Factors of one segment join where they touch; those of neighbouring segments stay apart.
-        gap = segment[held]
-        at, ends = spans(starts[held] + gap, starts[held] + gap + length)
-        own = np.searchsorted(before + np.arange(len(before)), at, "right") - 1
-        yield rows(at - own, ends - own, False, doc[own])
+        segment, starts, ends = factors
+        yield rows(segment, starts, ends, False, doc[segment])
         if block.column("spread")[0].as_py():
-            yield rows(starts[~held], starts[~held] + length, True, hashes[~held])
+            segment, starts, digests = alone
+            yield rows(segment, starts, starts + length, True, digests)
 
     def merge(batches):
         for table in whole_groups(batches, "digest"):
@@ -86,19 +116,21 @@ def _factors(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
-def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_segments: int = BLOCK_SEGMENTS) -> DataFrame:
+def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, block_segments: int = BLOCK_SEGMENTS,
+                      settle_copies: bool = True) -> DataFrame:
     """(doc_id, spans): ranges of words covered by ``length`` words that a smaller document has too.
 
     ``spans`` lists (low, high) word numbers that may overlap and come in no order.  Windows are
     judged on the texts as given.  ``docs`` has a unique ``doc_id`` and ``text``; null texts
-    hold no words.
+    hold no words.  Without ``settle_copies`` passages equal as a whole are parsed too: the result
+    is the same, but all copies of a passage then meet in one block.
     """
     if not 1 <= anchor <= length:
         raise ValueError("an anchor takes at least one word and at most the length of a passage")
     texts = docs.select("doc_id", "text")
     anchors = materialise(shared_anchors(texts, word_items, length, anchor), "substring-dedup-anchors")
     shared = materialise(shared_segments(anchors), "substring-dedup-shared")
-    edges = edges_of(shared.where("segments > 1 and first_doc = doc_id"), block_segments)
+    edges = edges_of(shared.where("segments > 1 and first_doc = doc_id") if settle_copies else shared, block_segments)
 
     def cut(batches):
         items = word_items()
@@ -119,8 +151,10 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHO
 
     segments = texts.join(edges, "doc_id").mapInArrow(
         cut, "shard long, spread boolean, doc_id long, low int, words array<long>")
-    twins = shared.where("first_doc < doc_id").select("doc_id", "low", "high")
-    return twins.union(_factors(segments, length)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    found = _factors(segments, length)
+    if settle_copies:
+        found = found.union(shared.where("first_doc < doc_id").select("doc_id", "low", "high"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
 def without_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
