@@ -7,7 +7,8 @@ part of a document, and the two are compared word by word there.  An item has le
 enough of ``overlap`` words in a row agree.
 
 Everything is built from DataFrame functions.  Document seeds stream past the benchmark's
-seeds without a shuffle as long as those are few; see ``BROADCAST_SEEDS``.
+seeds without a shuffle as long as those are few; see ``BROADCAST_SEEDS``.  Beyond that, seeds
+are joined by shuffle with nothing but their places, and texts are fetched for the hits.
 """
 
 from __future__ import annotations
@@ -68,14 +69,19 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, overlap: int = 13, ag
     wanted = materialise(
         _seeds(items, uses, items=True).select("seed", "item_id", F.col("place").alias("item_place"), F.size("words").alias("item_words"),
                              F.xxhash64("words").alias("version")).distinct(), "decontamination-seeds")
-    if wanted.count() <= BROADCAST_SEEDS:
-        wanted = F.broadcast(wanted)
     texts = docs.select("doc_id", _word_hashes("text").alias("words"))
     shift = F.col("place") - F.col("item_place")
-    begin, end = F.greatest(shift, F.lit(0)), F.least(shift + F.col("item_words"), F.size("words"))
-    aligned = _seeds(texts, uses).join(wanted, "seed").select(
-        "doc_id", "item_id", "version", begin.alias("first_word"), (begin - shift).alias("skipped"),
-        F.slice("words", begin + 1, end - begin).alias("found")).distinct()
+    if wanted.count() <= BROADCAST_SEEDS:
+        hits = _seeds(texts, uses).join(F.broadcast(wanted), "seed").withColumn("shift", shift)
+    else:
+        contents = F.xxhash64("words").alias("contents")
+        places = _seeds(texts.select("words", contents), uses).select("contents", "place", "seed").distinct()
+        hits = places.join(wanted, "seed").select("contents", "item_id", "version", "item_words", shift.alias("shift")).distinct()
+        hits = docs.select("doc_id", "text", F.xxhash64(_word_hashes("text")).alias("contents")).join(hits, "contents").withColumn("words", _word_hashes("text"))
+    begin, end = F.greatest("shift", F.lit(0)), F.least(F.col("shift") + F.col("item_words"), F.size("words"))
+    aligned = hits.select(
+        "doc_id", "item_id", "version", begin.alias("first_word"), (begin - F.col("shift")).alias("skipped"),
+        F.slice("words", begin + 1, F.greatest(end - begin, F.lit(0))).alias("found")).distinct()
     items = items.select("item_id", "words", F.xxhash64("words").alias("version"))
     same = F.zip_with("found", F.slice("words", F.col("skipped") + 1, F.size("found")), lambda a, b: (a == b).cast("int"))
     width = F.least(F.lit(overlap), F.size("words"))
