@@ -151,19 +151,25 @@ def _repeats_in_edges(segments: DataFrame, length: int) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, shard_segments: int = SHARD_SEGMENTS) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, shard_segments: int = SHARD_SEGMENTS,
+                   settle_copies: bool = True) -> DataFrame:
     """(doc_id, spans) of the documents that hold a repeated string of ``length`` bytes.
 
     ``spans`` lists (low, high) byte ranges that may overlap and come in no order.  ``docs`` has
-    a unique ``doc_id`` and ``text``; null texts hold nothing.
+    a unique ``doc_id`` and ``text``; null texts hold nothing.  Without ``settle_copies`` segments
+    equal as a whole go through the suffix arrays too: the result is the same, but all copies of a
+    segment then meet in one shard.
     """
     if not 8 <= anchor <= length:
         raise ValueError("an anchor takes at least 8 bytes and at most the length of a repeat")
     texts = docs.select("doc_id", "text")
     anchors = materialise(shared_anchors(texts, byte_items, length, anchor), "suffix-dedup-anchors")
     shared = materialise(shared_segments(anchors), "suffix-dedup-shared")
-    first = (F.col("n") == 1) | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_low") == F.col("low")))
-    edges = edges_of(shared.where("segments > 1 and alone").where(first), shard_segments, (F.col("n") == 1).alias("lone"))
+    if settle_copies:
+        first = (F.col("n") == 1) | ((F.col("first_doc") == F.col("doc_id")) & (F.col("first_low") == F.col("low")))
+        edges = edges_of(shared.where("segments > 1 and alone").where(first), shard_segments, (F.col("n") == 1).alias("lone"))
+    else:
+        edges = edges_of(shared, shard_segments, F.lit(True).alias("lone"))
 
     def cut(batches):
         for batch in (b.slice(first, _CUT_ROWS) for b in batches for first in range(0, b.num_rows, _CUT_ROWS)):
@@ -179,8 +185,10 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR,
 
     segments = texts.join(edges, "doc_id").mapInArrow(
         cut, "shard long, spread boolean, lone boolean, doc_id long, low int, bytes binary")
-    twins = shared.where("n > 1").select("doc_id", "low", "high")
-    return twins.union(_repeats_in_edges(segments, length)).groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    found = _repeats_in_edges(segments, length)
+    if settle_copies:
+        found = found.union(shared.where("n > 1").select("doc_id", "low", "high"))
+    return found.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
 
 
 def cut_spans(batch: pa.RecordBatch, whole_characters: bool = False, column: str = "spans"):

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from keyledger.llm import bpe, chat, decontamination, fingerprints, near_dedup, quality, substring_dedup, suffix_dedup, token_shards, toxicity
-from keyledger.llm.arrays import spans
+from keyledger.llm.arrays import RollingHash, spans
 
 SCHEMA = "doc_id long, text string, score string, spans string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -90,11 +90,11 @@ def covered(found, size):
     return out.tolist()
 
 
-@pytest.mark.parametrize("shard", [4096, 6])
-def test_repeated_bytes_equal_brute_force(docs, texts, shard):
+@pytest.mark.parametrize("shard,settle_copies", [(4096, True), (6, True), (4096, False), (6, False)])
+def test_repeated_bytes_equal_brute_force(docs, texts, shard, settle_copies):
     data, n = {k: (t or "").encode() for k, t in texts.items()}, 400
     times = collections.Counter(b[i : i + n] for b in data.values() for i in range(len(b) - n + 1))
-    got = {r.doc_id: r.spans for r in suffix_dedup.repeated_spans(docs, n, shard_segments=shard).collect()}
+    got = {r.doc_id: r.spans for r in suffix_dedup.repeated_spans(docs, n, shard_segments=shard, settle_copies=settle_copies).collect()}
     for k, b in data.items():
         want = np.zeros(len(b), bool)
         for i in range(len(b) - n + 1):
@@ -103,10 +103,10 @@ def test_repeated_bytes_equal_brute_force(docs, texts, shard):
         assert covered(got.get(k, []), len(b)) == want.tolist(), k
 
 
-@pytest.mark.parametrize("block", [8192, 6])
-def test_repeated_passages_equal_brute_force(docs, texts, block):
+@pytest.mark.parametrize("block,settle_copies", [(8192, True), (6, True), (8192, False), (6, False)])
+def test_repeated_passages_equal_brute_force(docs, texts, block, settle_copies):
     words, n, first = {k: WORD.findall(t or "") for k, t in texts.items()}, 50, {}
-    got = {r.doc_id: r.spans for r in substring_dedup.repeated_passages(docs, n, block_segments=block).collect()}
+    got = {r.doc_id: r.spans for r in substring_dedup.repeated_passages(docs, n, block_segments=block, settle_copies=settle_copies).collect()}
     for k, w in words.items():
         want = np.zeros(len(w), bool)
         for i in range(len(w) - n + 1):
@@ -115,6 +115,35 @@ def test_repeated_passages_equal_brute_force(docs, texts, block):
         assert covered(got.get(k, []), len(w)) == want.tolist(), k
 
 
+def test_factors_run_to_the_end_of_a_reference_and_go_on_in_another():
+    """Document 3 continues document 1 for five words and document 2 from the fourth on."""
+    segments = [[1, 2, 3, 4, 5, 9], [8, 4, 5, 6, 7], [1, 2, 3, 4, 5, 6, 7, 0]]
+    before, values = np.cumsum([0, *map(len, segments)]), np.array(sum(segments, []), np.uint64)
+    factors, alone = substring_dedup.parse_factors(values, before, np.array([1, 2, 3]), 3, RollingHash(3))
+    assert [(k, a - before[k], b - before[k]) for k, a, b in factors.T.tolist()] == [(2, 0, 5), (2, 3, 7)]
+    assert sorted((k, a - before[k]) for k, a in alone[:2].T.tolist()) == [(0, 0), (0, 1), (0, 2), (0, 3), (1, 0), (1, 1), (1, 2), (2, 5)]
+
+
+def test_what_the_repeat_queries_return(spark, docs, texts, scratch_dir):
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+
+    def sha(data):
+        return hashlib.sha256(data).hexdigest()
+
+    words, first, want = {k: WORD.findall(t or "") for k, t in texts.items()}, {}, {}
+    for k, w in words.items():
+        gone = {j for i in range(len(w) - 49) if first.setdefault(tuple(w[i : i + 50]), k) < k for j in range(i, i + 50)}
+        want[k] = (len(w), len(gone), sha(" ".join(x for i, x in enumerate(w) if i not in gone).encode()))
+    assert {r[0]: tuple(r[1:]) for r in substring_dedup.repeated_words_removed(spark, scratch_dir).collect()} == want
+
+    data = {k: (t or "").encode() for k, t in texts.items()}
+    times = collections.Counter(b[i : i + 400] for b in data.values() for i in range(len(b) - 399))
+    for k, b in data.items():
+        gone = {j for i in range(len(b) - 399) if times[b[i : i + 400]] > 1 for j in range(i, i + 400)}
+        want[k] = (len(b), len(gone), sum(i - 1 not in gone for i in gone), sha(bytes(x for i, x in enumerate(b) if i not in gone)))
+    assert {r[0]: tuple(r[1:]) for r in suffix_dedup.repeated_bytes_removed(spark, scratch_dir).collect()} == want
+
+
 def test_removed_repeats_leave_whole_characters_and_columns(docs, texts):
     got = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     assert got.keys() == texts.keys() and {r.spans for r in got.values()} == {"clash"}
@@ -146,7 +175,12 @@ def test_token_shards_hold_every_sequence_once(spark, docs, texts, scratch_dir):
     assert all(sorted(token_shards.permute(np.arange(n), n, 3)) == list(range(n)) for n in (1, 2, 5, 64, 1000))
 
 
-def test_leaks_survive_changed_words_and_spare_clean_texts(spark):
+@pytest.fixture(params=[decontamination.BROADCAST_SEEDS, 0])
+def broadcast_seeds(request, monkeypatch):
+    monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", request.param)
+
+
+def test_leaks_survive_changed_words_and_spare_clean_texts(spark, broadcast_seeds):
     r = random.Random(1)
     item = prose(r, 40).split()
     changed = [w if k % 9 else "other" for k, w in enumerate(item)]
@@ -159,7 +193,7 @@ def test_leaks_survive_changed_words_and_spare_clean_texts(spark):
     assert decontamination.benchmark_leaks(docs, bench.limit(0)).collect() == []
 
 
-def test_short_benchmark_items_are_found_with_every_allowed_change(spark):
+def test_short_benchmark_items_are_found_with_every_allowed_change(spark, broadcast_seeds):
     items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 14)}
     changes = {n: 0 if n < 8 else n // 5 for n in items}
     docs, want = [], set()
