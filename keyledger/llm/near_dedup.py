@@ -48,6 +48,8 @@ SLACK = 0.2
 #: A crowd is a first node of one of these trees with over so many leaves' worth of documents.
 CROWD_TREES = 2
 CROWD_LEAVES = 4
+#: Up to so many candidates (two numbers each) go to every task, so that texts are not shuffled by id first.
+BROADCAST_CANDIDATES = 2_000_000
 _HASH_BITS = 52
 #: A task holds about a hundred bytes for each byte of a run of texts.
 _RUN_BYTES = 1 << 19
@@ -250,21 +252,13 @@ def _joined(linked: np.ndarray) -> list[np.ndarray]:
 def _links(likely: DataFrame, docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Links (a, b) confirmed on full shingle sets; within a leaf, as many as connect it."""
 
-    def attach(batches):
-        shingles = _Shingles(width)
-        for batch in batches:
-            for first, data, offsets in slices(batch.column("text"), _RUN_BYTES):
-                hashes, cuts = shingles(data, offsets)
-                sets = pa.LargeListArray.from_arrays(cuts.astype(np.int64), hashes.view(np.int64))
-                n = len(offsets) - 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("leaf").slice(first, n), batch.column("id").slice(first, n), sets.cast(pa.list_(pa.int64()))], ["leaf", "id", "shingles"])
-
     def confirm(batches):
+        find = _Shingles(width)
         for table in whole_groups(batches, "leaf"):
             leaves, ids = table.column("leaf").to_numpy(), table.column("id").to_numpy()
-            sets = table.column("shingles").combine_chunks()
-            at, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
+            runs = [find(data, offsets) for texts in table.column("text").chunks for _, data, offsets in slices(texts, _RUN_BYTES)]
+            shingles = np.concatenate([hashes for hashes, _ in runs])
+            at = np.r_[0, np.cumsum(np.concatenate([np.diff(cuts) for _, cuts in runs]))]
             cuts, a_s, b_s = group_cuts(leaves), [], []
             for a, b in zip(cuts[:-1], cuts[1:]):
                 size = np.diff(at[a : b + 1]).astype(np.int64)
@@ -276,11 +270,11 @@ def _links(likely: DataFrame, docs: DataFrame, width: int, threshold: Fraction)
             if a_s:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a_s)), pa.array(np.concatenate(b_s))], ["a", "b"])
 
+    # Texts travel rather than their shingles, which take more room.
     texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return (
-        likely.join(texts, "id").mapInArrow(attach, "leaf long, id long, shingles array<long>")
-        .repartition("leaf").sortWithinPartitions("leaf").mapInArrow(confirm, "a long, b long")
-    )
+    if likely.count() <= BROADCAST_CANDIDATES:
+        likely = F.broadcast(likely)
+    return texts.join(likely, "id").repartition("leaf").sortWithinPartitions("leaf").mapInArrow(confirm, "a long, b long")
 
 
 def _intersections(shingles: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
