@@ -47,7 +47,7 @@ MAX_DEPTH = 12
 SLACK = 0.2
 #: A crowd is a first node of one of these trees with over so many leaves' worth of documents.
 CROWD_TREES = 2
-CROWD_LEAVES = 4
+CROWD_LEAVES = 1
 #: Up to so many candidates (two numbers each) go to every task, so that texts are not shuffled by id first.
 BROADCAST_CANDIDATES = 2_000_000
 _HASH_BITS = 52
