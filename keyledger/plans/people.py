@@ -87,7 +87,8 @@ def one_edit_apart(left: DataFrame, right: DataFrame, column: str, match: str) -
     """Rows of ``left`` with every distinct non-null name of ``right`` (as ``match``) one edit away.
 
     An edit inserts, deletes or replaces one code point.  Two such names are equal once a code point
-    is deleted from one or both, so only names that share a shortened form meet.
+    is deleted from one or both, so only names that share a shortened form meet.  The shortened forms
+    take many times the room of the names that Spark sizes them by, so they are always shuffled.
     """
     def forms(names: DataFrame, name: str) -> DataFrame:
         shorter = F.transform(F.sequence(F.lit(1), F.length(name)), lambda i: F.concat(
@@ -97,7 +98,7 @@ def one_edit_apart(left: DataFrame, right: DataFrame, column: str, match: str) -
 
     wanted = left.select(column).where(F.col(column).isNotNull()).distinct()
     known = right.select(F.col(column).alias(match)).where(F.col(match).isNotNull()).distinct()
-    pairs = forms(wanted, column).join(forms(known, match), "_form").where(F.levenshtein(column, match) == 1).select(column, match).distinct()
+    pairs = forms(wanted, column).join(forms(known, match).hint("merge"), "_form").where(F.levenshtein(column, match) == 1).select(column, match).distinct()
     return left.join(pairs, column)
 
 

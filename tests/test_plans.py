@@ -51,6 +51,15 @@ def test_no_python_in_built_in_jobs(spark, job):
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "MapInPandas" not in plan
 
 
+def test_shortened_names_are_shuffled_however_small_their_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "names")
+    spark.createDataFrame([("Nofi",), ("Nofu",)], "name string").write.parquet(path)
+    names = spark.read.parquet(path)
+    pairs = people.one_edit_apart(names, names, "name", "other")
+    assert "SortMergeJoin [_form" in plan_of(pairs)
+    assert sorted(map(tuple, pairs.collect())) == [("Nofi", "Nofu"), ("Nofu", "Nofi")]
+
+
 def test_scans_read_only_needed_columns(spark):
     plan = plan_of(people.high_scores(spark, ODD()))
     assert "ReadSchema: struct<name:string,score:int>" in plan
