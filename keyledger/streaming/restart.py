@@ -1,8 +1,9 @@
 """The daily-metrics stream stopped part-way and resumed from its checkpoint.
 
-The stream reads the access log file by file.  It is stopped twice, after one and then two
-more batches (possibly in the middle of the next one), and a last run with the same checkpoint
-and output processes the rest.  A log that ends sooner ends the run at once.
+The stream first reads the access log file by file.  It is stopped twice, after one and then two
+more batches (possibly in the middle of the next one).  A last run with the same checkpoint and
+output processes the rest in batches of the usual size, so that a log of very many files does not
+need as many batches.  A log that ends sooner ends the run at once.
 """
 
 from __future__ import annotations
@@ -34,5 +35,5 @@ def restart_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = f"{root}/checkpoint"
     _run_until_batches(spark, source, root, checkpoint, batches=1)
     _run_until_batches(spark, source, root, checkpoint, batches=2)
-    run_until_done(start_daily_metrics(spark, source, root, checkpoint, max_files_per_trigger=1))
+    run_until_done(start_daily_metrics(spark, source, root, checkpoint))
     return daily_metrics_result(spark, root)

@@ -1,12 +1,13 @@
 """Streaming jobs: equal to their batch counterparts, across several batches and a restart."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from keyledger.plans import enrich, scores, visits, words
-from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, word_count
+from keyledger.streaming import daily_metrics, dedup, json_enrich, leaderboard, restart, word_count
 from keyledger.streaming.common import run_until_done
 from tests.conftest import assert_matches_sql, normalise
 
@@ -88,6 +89,16 @@ def test_dedup_over_many_batches(spark, scratch_dir):
     assert got.count() == got.distinct().count() == spark.read.parquet(f"{ODD()}/visit_log.parquet").distinct().count()
 
 
+def test_restarted_job_takes_the_rest_of_many_files_in_few_batches(spark, scratch_dir):
+    # Made-up log lines: repeated lines, visitors who come back in other files, and one bad line a file.
+    lines = [line for i in range(20) for line in (f"2023-1-{i % 3},{i % 7},http://a.test/x,{i}", "2023-1-1,001,http://a.test/x,5", f"bad {i}")]
+    spark.createDataFrame([(line,) for line in lines], "line string").repartition(20).write.parquet(f"{scratch_dir}/visit_log.parquet")
+    got = restart.restart_daily_metrics(spark, scratch_dir)
+    assert same_rows(got, visits.daily_metrics(spark, scratch_dir))
+    batches = {re.search(r"batch_id=(\d+)", path)[1] for path in got.inputFiles()}
+    assert 3 < len(batches) < 12
+
+
 def test_daily_metrics_batch_failing_after_its_writes_is_replayed_once(spark, scratch_dir):
     src = os.path.join(scratch_dir, "src")
     split_into_files(spark, "visit_log", src, files=4)
