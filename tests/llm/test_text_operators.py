@@ -150,6 +150,12 @@ def test_removed_repeats_leave_whole_characters_and_columns(docs, texts):
     assert got[0].text == texts[0] and [k for k in texts if got[k].text is None] == [k for k in texts if texts[k] is None]
 
 
+def test_repeats_are_searched_and_texts_joined_once(docs, capsys):
+    suffix_dedup.remove_repeats(docs).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("MapInArrow search(") == plan.count("MapInArrow clean(") == 1
+
+
 def test_bpe_equals_the_library_and_decodes_back(docs, texts):
     import tiktoken
 
