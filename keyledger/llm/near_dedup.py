@@ -6,21 +6,19 @@ threshold, and linked documents form components.
 1.  One pass over the texts gives each document a digest of its shingle set and a signature
     of minwise tokens.  Documents with equal sets collapse into one representative, so
     thousands of copies cost as much as one.
-2.  Crowds are linked first.  Where very many representatives share a minwise token, they are
-    compared in blocks that all hold one of them, which joins a family of thousands of near
-    copies at once.  From then on its members need not be compared with each other, only with
-    documents outside the family.
-3.  The representatives enter several independent trees.  A node of a tree picks minwise
-    tokens at random, about 1/threshold of them, and its documents branch by their values.
-    Similar documents keep sharing nodes while others part.  A node that has become small is
-    a leaf; only large nodes branch on, so the work follows the crowded places.  Each level can
-    part a similar pair, so documents in large nodes enter more trees: as many as it takes to
-    find a pair exactly at the threshold with probability ``RECALL`` at the greatest depth.
-4.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
+2.  Documents with the same values in a few minwise tokens share a node.  There are as many
+    nodes a document as it takes for a pair exactly at the threshold to share one with
+    probability ``RECALL``.
+3.  Crowds are linked first.  Where very many representatives share a node, they are compared
+    in blocks that all hold one of them, which joins a family of thousands of near copies at
+    once.  From then on its members need not be compared with each other, only with documents
+    outside the family.
+4.  A node up to ``LEAF_SIZE`` is a leaf.  In a larger one that is nearly one family, the family
+    is dealt over leaves and the few others meet all of them.  Documents in other large nodes
+    enter more nodes, of twice as many tokens each, which part all but the most similar.  What
+    is still large then is compared block by block, which is exhaustive.
+5.  Within a leaf all pairs are compared by signature, and what could reach the threshold is
     compared again on full shingle sets, fetched for those documents alone.
-
-A node that stays large after ``MAX_DEPTH`` levels (long texts that differ in a word or two)
-is compared block by block instead, which is exhaustive as well.
 """
 
 from __future__ import annotations
@@ -30,7 +28,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keyledger.llm.arrays import (
@@ -40,14 +38,11 @@ from keyledger.llm.components import connected_components
 from keyledger.sources.tables import read_table
 
 TOKENS = 64
-TREES = 16
-RECALL = 0.999
+RECALL = 0.9999
 LEAF_SIZE = 1024
-MAX_DEPTH = 12
 SLACK = 0.2
-#: A crowd is a first node of one of these trees with over so many leaves' worth of documents.
-CROWD_TREES = 2
-CROWD_LEAVES = 4
+#: Crowds are looked for among so many of a document's first nodes.
+CROWD_NODES = 4
 _HASH_BITS = 52
 #: A task holds about a hundred bytes for each byte of a run of texts.
 _RUN_BYTES = 1 << 19
@@ -111,89 +106,68 @@ def _profiles(docs: DataFrame, width: int) -> DataFrame:
         profile, "doc_id long, n_shingles long, set_a long, set_b long, tokens array<int>")
 
 
-def _trees(threshold: float, depth: int) -> int:
-    """How many trees bring a pair at the threshold, if its signatures are near enough, into one leaf with probability RECALL, ``depth`` levels down."""
-    whole, part = divmod(1 / threshold, 1)
-    equal = np.arange(1, TOKENS + 1)
-    chance = np.array([comb(TOKENS, int(k)) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in equal])
-    chance[equal < (threshold - SLACK) * TOKENS] = 0
-    together = np.ones(TOKENS)
-    for _ in range(depth):
-        stays = together * equal / TOKENS
-        together = 1 - (1 - stays) ** whole * (1 - part * stays)
-    trees = TREES
-    while chance @ (1 - together) ** trees > 1 - RECALL:
-        trees += 1
-    return trees
-
+def _width(threshold: float) -> int:
+    """How many tokens a node takes: as many as a pair at the threshold shares in two cases of five."""
+    return max(n for n in range(1, TOKENS // 4 + 1) if n == 1 or threshold**n >= 0.4)
 
-def _branch(members: DataFrame, threshold: float) -> DataFrame:
-    """The children (node, id) of each (node, id, tokens): 1/threshold tokens by lot, rounded up or down by lot."""
-    def child(k: int):
-        pick = F.pmod(F.xxhash64("node", F.lit(k)), F.lit(TOKENS)).cast("int")
-        return F.xxhash64("node", pick, F.get("tokens", pick))
 
-    whole, part = divmod(1 / threshold, 1)
-    one_more = F.pmod(F.xxhash64("node", F.lit(-1)), F.lit(1_000_000)) < int(1_000_000 * part)
-    fewer = [child(k) for k in range(int(whole))]
-    children = F.when(one_more, F.array(*fewer, child(int(whole)))).otherwise(F.array(*fewer))
-    return members.select("id", "family", F.explode(children).alias("node")).distinct()
+def _picks(threshold: float, width: int) -> np.ndarray:
+    """Sets of ``width`` tokens, enough for a pair at the threshold, if its signatures are near enough, to agree on one with probability RECALL."""
+    equal = np.arange(TOKENS + 1)
+    chance = np.array([comb(TOKENS, int(k)) * threshold**k * (1 - threshold) ** (TOKENS - k) for k in equal])
+    chance[equal < (threshold - SLACK) * TOKENS] = 0
+    apart = np.array([1 - comb(int(k), width) / comb(TOKENS, width) for k in equal])
+    count = 1
+    while chance @ apart**count > 1 - RECALL:
+        count += 1
+    # Sets cut from one shuffled row of all tokens have none in common.
+    lots, each = np.random.default_rng(width), TOKENS // width
+    return np.concatenate([lots.permutation(TOKENS)[: each * width].reshape(each, width) for _ in range(0, count, each)])[:count]
 
 
-def _roots(documents: DataFrame, first: int, last: int) -> DataFrame:
-    """Every document (id, family, tokens) as a member of the trees ``first`` to ``last``."""
-    trees = F.sequence(F.lit(first).cast("long"), F.lit(last).cast("long"))
-    return documents.select("id", "family", "tokens", F.explode(trees).alias("node"))
+def _nodes(documents: DataFrame, picks: np.ndarray) -> DataFrame:
+    """(node, id, family) for documents (id, family, tokens), all rows of a node in one partition."""
+    nodes = [F.xxhash64(F.lit(k), *(F.get("tokens", F.lit(int(t))) for t in pick)) for k, pick in enumerate(picks)]
+    return documents.select("id", "family", F.explode(F.array(*nodes)).alias("node")).repartition("node")
 
 
 def _crowds(documents: DataFrame, threshold: float) -> DataFrame:
     """(node, id): documents of crowds in blocks, each block with its crowd's least id; a document takes part in its largest crowd."""
-    members = materialise(_branch(_roots(documents, 1, CROWD_TREES), threshold), "near-dedup-crowds")
-    crowds = members.groupBy("node").agg(F.count("*").alias("size"), F.min("id").alias("least")).where(F.col("size") > CROWD_LEAVES * LEAF_SIZE)
-    blocks = F.ceil(F.col("size") / LEAF_SIZE).cast("int")
-    own = members.join(crowds, "node").groupBy("id").agg(F.max(F.struct("size", "node", F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))).alias("own"))
-    least = crowds.select(F.col("least").alias("id"), "node", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
-    placed = own.select("id", "own.node", "own.block").union(least).distinct()
-    return placed.select(F.xxhash64("node", "block").alias("node"), "id")
-
-
-def _leaves(tokens: DataFrame, threshold: float) -> DataFrame:
-    """(node, id) of all leaves with two families or more, over all trees of documents (id, family, tokens)."""
-    trees, half = _trees(threshold, MAX_DEPTH), LEAF_SIZE // 2
-    # Down to this level the first trees are enough, so only documents still in large nodes there enter more.
-    shallow = max(d for d in (1, 2, 3) if d == 1 or _trees(threshold, d) == TREES)
-    large, leaves = _roots(tokens, 1, TREES), None
-    for depth in range(MAX_DEPTH):
-        members = materialise(_branch(large, threshold), "near-dedup-nodes")
-        sizes = materialise(
-            members.groupBy("node").agg(F.count("*").alias("size"), (F.min("family") < F.max("family")).alias("mixed"))
-            .where("mixed").drop("mixed"), "near-dedup-sizes")
-        sized = members.join(sizes, "node")
-        small = sized.where(F.col("size") <= LEAF_SIZE).select("node", "id")
-        leaves = small if leaves is None else leaves.union(small)
-        if sizes.where(F.col("size") > LEAF_SIZE).isEmpty():
-            return leaves
-        crowded = sized.where(F.col("size") > LEAF_SIZE)
-        heads = materialise(
-            crowded.groupBy("node", "family").agg(F.count("*").alias("n")).groupBy("node")
-            .agg(F.max_by("family", "n").alias("head"), F.max("n").alias("alike"), (F.sum("n") - F.max("n") > half).alias("parts")), "near-dedup-heads")
-        crowded = crowded.join(heads, "node")
-        # Nearly one family: its members are dealt over blocks, and the few others meet every block.
-        blocks = F.ceil(F.col("alike") / half).cast("int")
-        block = F.when(F.col("family") == F.col("head"), F.array(F.pmod(F.xxhash64("id"), blocks).cast("int"))).otherwise(F.sequence(F.lit(0), blocks - 1))
-        dealt = crowded.where("not parts").select("node", "id", F.explode(block).alias("block"))
-        leaves = leaves.union(dealt.select(F.xxhash64("node", "block").alias("node"), "id"))
-        if heads.where("parts").isEmpty():
-            return leaves
-        rest = crowded.where("parts")
-        large = rest.select("id", "node").join(tokens, "id").select("id", "family", "tokens", "node")
-        if depth + 1 == shallow and trees > TREES:
-            large = large.union(_roots(tokens.join(rest.select("id"), "id", "left_semi"), TREES + 1, trees))
-    # Every pair of blocks is a leaf: a block takes part once for each block of its node.
-    blocks = F.ceil(F.col("size") / half).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    pairs = rest.select("id", "node", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    return leaves.union(pairs.select(F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other")).alias("node"), "id"))
+    node = Window.partitionBy("node")
+    members = _nodes(documents, _picks(threshold, _width(threshold))[:CROWD_NODES]).select(
+        "node", "id", F.count("*").over(node).alias("size"), F.min("id").over(node).alias("least")).where(F.col("size") > LEAF_SIZE)
+    own = members.groupBy("id").agg(F.max(F.struct("size", "node", "least")).alias("own")).select("id", "own.*")
+    blocks = F.ceil(F.col("size") / LEAF_SIZE)
+    block = F.xxhash64("node", F.pmod(F.xxhash64("id"), blocks))
+    return own.select(block.alias("node"), F.explode(F.array("id", "least")).alias("id")).distinct()
+
+
+def _leaves(documents: DataFrame, threshold: float) -> DataFrame:
+    """(node, id) of all leaves with two families or more, for documents (id, family, tokens)."""
+    half, node = LEAF_SIZE // 2, Window.partitionBy("node")
+    others = F.col("size") - F.col("head.n")
+    crowded = (F.col("size") > LEAF_SIZE) & (others > half)
+
+    def sized(entering: DataFrame, width: int) -> DataFrame:
+        nodes = _nodes(entering, _picks(threshold, width)).withColumn("n", F.count("*").over(Window.partitionBy("node", "family")))
+        return materialise(nodes.select(
+            "node", "id", "family", F.count("*").over(node).alias("size"), F.max(F.struct("n", "family")).over(node).alias("head"),
+            F.bit_xor(F.xxhash64("id")).over(node).alias("members")).where(others > 0), "near-dedup-nodes")
+
+    nodes = sized(documents, _width(threshold))
+    rest = nodes.where(crowded)
+    if not rest.isEmpty():
+        entering = documents.join(rest.select("id").distinct(), "id", "left_semi")
+        nodes = nodes.where(~crowded).union(sized(entering, 2 * _width(threshold)))
+    blocks = F.ceil(F.col("size") / half)
+    every, own = F.sequence(F.lit(0).cast("long"), blocks - 1), F.pmod(F.xxhash64("id"), blocks)
+    # Leaves are named after a node's members, because the same documents often share several nodes.
+    leaves = (
+        F.when(F.col("size") <= LEAF_SIZE, F.array("members"))
+        .when(crowded, F.transform(every, lambda other: F.xxhash64("members", F.least(own, other), F.greatest(own, other))))
+        .when(F.col("family") == F.col("head.family"), F.array(F.xxhash64("members", own)))
+        .otherwise(F.transform(every, lambda block: F.xxhash64("members", block))))
+    return nodes.select(F.explode(leaves).alias("node"), "id").distinct()
 
 
 def _likely(leaves: DataFrame, documents: DataFrame, threshold: float) -> DataFrame:
@@ -276,7 +250,8 @@ def _links(likely: DataFrame, docs: DataFrame, width: int, threshold: Fraction)
             if a_s:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a_s)), pa.array(np.concatenate(b_s))], ["a", "b"])
 
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    # Candidates grow with the corpus, and their compressed files look small enough to broadcast long before they are.
+    texts = docs.select(F.col("doc_id").alias("id"), "text").hint("merge")
     return (
         likely.join(texts, "id").mapInArrow(attach, "leaf long, id long, shingles array<long>")
         .repartition("leaf").sortWithinPartitions("leaf").mapInArrow(confirm, "a long, b long")
@@ -311,15 +286,20 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int
         profiles.where("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
         .agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens")), "near-dedup-representatives")
 
-    def links(find, documents: DataFrame) -> DataFrame:
-        likely = materialise(_likely(find(documents, threshold), documents, threshold), "near-dedup-likely")
+    def links(nodes: DataFrame, documents: DataFrame) -> DataFrame:
+        likely = materialise(_likely(nodes, documents, threshold), "near-dedup-likely")
         return materialise(_links(likely, docs, shingle_words, Fraction(str(threshold))), "near-dedup-links")
 
-    families = connected_components(links(_crowds, representatives.select("id", F.col("id").alias("family"), "tokens")))
-    documents = materialise(
-        representatives.select("id", "tokens").join(families, "id", "left").select("id", F.coalesce("component", "id").alias("family"), "tokens"),
-        "near-dedup-families")
-    components = connected_components(links(_leaves, documents).union(families.toDF("a", "b")))
+    documents = representatives.select("id", F.col("id").alias("family"), "tokens")
+    crowds = materialise(_crowds(documents, threshold), "near-dedup-crowds")
+    if crowds.isEmpty():
+        components = connected_components(links(_leaves(documents, threshold), documents))
+    else:
+        families = connected_components(links(crowds, documents))
+        documents = materialise(
+            representatives.select("id", "tokens").join(families, "id", "left").select("id", F.coalesce("component", "id").alias("family"), "tokens"),
+            "near-dedup-families")
+        components = connected_components(links(_leaves(documents, threshold), documents).union(families.toDF("a", "b")))
     component = F.coalesce("component", "id", "doc_id")
     return (
         profiles.select("doc_id", "n_shingles", "set_a", "set_b")

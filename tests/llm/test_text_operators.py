@@ -83,6 +83,15 @@ def test_a_family_of_thousands_is_one_component(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {k: 0 for k in range(3000)} | {5000: 0, 5001: 5001}
 
 
+def test_documents_that_share_all_nodes_meet_once(spark, monkeypatch):
+    """One document of its own family among 499 of another, all with the same signature."""
+    rows = [(k, min(k, 1), list(range(near_dedup.TOKENS))) for k in range(500)]
+    documents = spark.createDataFrame(rows, "id long, family long, tokens array<int>")
+    assert near_dedup._leaves(documents, 0.85).count() == 500
+    monkeypatch.setattr(near_dedup, "LEAF_SIZE", 100)
+    assert near_dedup._leaves(documents, 0.85).count() == 499 + 10
+
+
 def covered(found, size):
     out = np.zeros(size, bool)
     for s in found:
