@@ -31,7 +31,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the passages that occur more than once in the corpus."""
+    """All documents; of passages that occur more than once in the corpus, only the first copy stays."""
     return remove_repeats(docs)
 
 

@@ -63,9 +63,9 @@ def test_shared_passages_go_and_all_documents_stay(spark, planted):
     _, texts, passage = planted
     got = after(corpus_pipeline.cut_repeats, spark, planted)
     assert got.keys() == texts.keys()
-    for k in SHARED:
-        assert got[k] == texts[k].replace("\n" + passage + "\n", "")
-    assert all(got[k] == t for k, t in texts.items() if k not in {1000, *COPIES, *SHARED})
+    first, later = SHARED
+    assert got[first] == texts[first] and got[later] == texts[later].replace("\n" + passage + "\n", "")
+    assert all(got[k] == t for k, t in texts.items() if k not in {*COPIES, later})
 
 
 def test_documents_with_benchmark_passages_go(spark, planted):

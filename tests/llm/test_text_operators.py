@@ -112,6 +112,21 @@ def test_repeated_bytes_equal_brute_force(docs, texts, shard, settle_copies):
         assert covered(got.get(k, []), len(b)) == want.tolist(), k
 
 
+@pytest.mark.parametrize("shard,settle_copies", [(4096, True), (6, True), (4096, False), (6, False)])
+def test_the_first_copy_of_repeated_bytes_stays(docs, texts, shard, settle_copies):
+    n, seen = 400, set()
+    got = {r.doc_id: r.spans for r in suffix_dedup.repeated_spans(
+        docs, n, shard_segments=shard, settle_copies=settle_copies, keep_first=True).collect()}
+    for k in sorted(texts):
+        b = (texts[k] or "").encode()
+        want = np.zeros(len(b), bool)
+        for i in range(len(b) - n + 1):
+            if b[i : i + n] in seen:
+                want[i : i + n] = True
+            seen.add(b[i : i + n])
+        assert covered(got.get(k, []), len(b)) == want.tolist(), k
+
+
 @pytest.mark.parametrize("block,settle_copies", [(8192, True), (6, True), (8192, False), (6, False)])
 def test_repeated_passages_equal_brute_force(docs, texts, block, settle_copies):
     words, n, first = {k: WORD.findall(t or "") for k, t in texts.items()}, 50, {}
