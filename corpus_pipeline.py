@@ -14,6 +14,7 @@ from keyledger.llm.arrays import materialise
 from keyledger.llm.bpe import decode, encode, read_ranks
 from keyledger.llm.decontamination import benchmark_leaks
 from keyledger.llm.near_dedup import near_duplicates
+from keyledger.llm.substring_dedup import LENGTH as PASSAGE_WORDS
 from keyledger.llm.suffix_dedup import remove_repeats
 from keyledger.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
 from keyledger.sources.tables import read_table
@@ -31,8 +32,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents; of passages that occur more than once in the corpus, only the first copy stays."""
-    return remove_repeats(docs)
+    """All documents; of passages that occur more than once in the corpus, only the first copy stays.
+
+    A passage has 400 bytes, or 50 words: those are often shorter.
+    """
+    return remove_repeats(docs, passage_words=PASSAGE_WORDS)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

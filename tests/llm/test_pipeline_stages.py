@@ -68,6 +68,18 @@ def test_shared_passages_go_and_all_documents_stay(spark, planted):
     assert all(got[k] == t for k, t in texts.items() if k not in {*COPIES, later})
 
 
+def test_shared_passages_of_few_bytes_go(spark):
+    """60 words in under 400 bytes, once with other white space; 49 shared words are no passage. All made up."""
+    r = random.Random(9)
+    passage, few = " ".join("".join(r.choices("aeiounrst", k=4)) for _ in range(60)), prose(r, 49)
+    own = [prose(r, 80) for _ in range(10)]
+    texts = {k: f"{own[2 * k]} é{k}\n{p}\n{k}日 {own[2 * k + 1]}" for k, p in enumerate([passage, passage, passage.replace(" ", "\n "), few, few])}
+    docs = spark.createDataFrame([(k, t, "en", None, len(t)) for k, t in texts.items()] + [(9, None, "en", None, 0)], SCHEMA)
+    got = {row.doc_id: row.text for row in corpus_pipeline.cut_repeats(spark, docs.repartition(3), "").collect()}
+    assert len(passage) < 400
+    assert got == texts | {k: f"{own[2 * k]} é{k}\n\n{k}日 {own[2 * k + 1]}" for k in (1, 2)} | {9: None}
+
+
 def test_documents_with_benchmark_passages_go(spark, planted):
     assert after(corpus_pipeline.drop_leaks, spark, planted) == {k: t for k, t in planted[1].items() if k not in LEAKS}
 
